@@ -2,7 +2,7 @@ WITH d AS (SELECT DISTINCT response_id, run_id, object_id, http_status, body FRO
 c AS (
   SELECT *, CASE
     WHEN http_status IS NULL THEN 'transport_error'
-    WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' THEN 'ok'
+    WHEN http_status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT' THEN 'ok'
     WHEN http_status = 200 THEN 'invalid_body'
     WHEN http_status = 404 THEN 'not_found'
     ELSE 'http_error' END AS outcome

@@ -18,7 +18,7 @@ WITH run AS (
   GROUP BY r.run_id, p.object_id
 ), ok AS (
   SELECT DISTINCT run_id, object_id FROM api_responses
-  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+  WHERE http_status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT'
 )
 SELECT s.run_id, s.object_id, s.pos FROM sample s
 WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.run_id = s.run_id AND ok.object_id = s.object_id)
