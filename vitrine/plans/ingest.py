@@ -32,10 +32,14 @@ def listing_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return listing.listing_positions(read_table(spark, base_dir, "listing_pages"))
 
 
-def listing_report(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Rejected listings and failed page fetch attempts, the side report of ``listing_ids``."""
-    pages = read_table(spark, base_dir, "listing_pages")
-    return listing.rejected_listings(pages), listing.failed_attempts(pages)
+def listing_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings rejected by ``listing_ids``: a page without any successful fetch."""
+    return listing.rejected_listings(read_table(spark, base_dir, "listing_pages"))
+
+
+def failed_page_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every failed page fetch attempt of the listing snapshots."""
+    return listing.failed_attempts(read_table(spark, base_dir, "listing_pages"))
 
 
 def first_listed_ids(spark: SparkSession, base_dir: str, listing_id: int | None = None,
