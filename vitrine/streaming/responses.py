@@ -38,19 +38,21 @@ def response_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def _start(stream: DataFrame, writer_fn, checkpoint: str, output_mode: str = "append",
-           available_now: bool = True, name: str | None = None) -> StreamingQuery:
+           available_now: bool = True, name: str | None = None,
+           interval: str = "1 minute") -> StreamingQuery:
     w = stream.writeStream.foreachBatch(writer_fn).option("checkpointLocation", checkpoint) \
         .outputMode(output_mode)
     if name:
         w = w.queryName(name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
 
 # ----------------------------------------------------------------------------- parse
 
 def start_parse_stream(stream: DataFrame, records_path: str, rejects_path: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Parse the log continuously (or until caught up with ``available_now``)."""
     deduped = stream.dropDuplicates(["response_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -62,7 +64,7 @@ def start_parse_stream(stream: DataFrame, records_path: str, rejects_path: str,
         rej.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
         batch.unpersist()
 
-    return _start(deduped, write_batch, checkpoint, available_now=available_now, name=None)
+    return _start(deduped, write_batch, checkpoint, available_now=available_now, interval=interval)
 
 
 def read_batches(spark: SparkSession, path: str, schema_from: DataFrame | None = None) -> DataFrame:
