@@ -48,14 +48,31 @@ _RECORD_PARSE_SCHEMA = T.StructType([
     for name, kind in OBJECT_FIELDS])
 
 
-def parse_object_record(body: str | Column) -> Column:
-    """Struct of the 57 object columns from a JSON object body, keys matched by exact name.
+def object_record_struct(body: str | Column) -> Column:
+    """The body parsed once against the object parse schema (booleans typed, the rest text)."""
+    return F.from_json(_c(body), _RECORD_PARSE_SCHEMA)
+
+
+def typed_record_fields(parsed: str) -> list[Column]:
+    """The 57 typed object columns from a struct column made by :func:`object_record_struct`.
 
     Absent keys and JSON null give NULL.  bigint columns take JSON integers or text
     holding an integer; boolean columns only JSON booleans; string columns take strings,
     other values as their JSON text.
     """
-    parsed = F.from_json(_c(body), _RECORD_PARSE_SCHEMA)
+    out = []
+    for name, kind in OBJECT_FIELDS:
+        value = F.col(parsed).getField(name)
+        if kind == "bigint":
+            value = value.try_cast("bigint")
+        out.append(value.alias(name))
+    return out
+
+
+def parse_object_record(body: str | Column) -> Column:
+    """Struct of the 57 typed object columns (for use on small frames; jobs should call
+    :func:`vitrine.sources.responses.parse_records`, which parses each body once)."""
+    parsed = object_record_struct(body)
     fields = []
     for name, kind in OBJECT_FIELDS:
         value = parsed.getField(name)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.jsontext import is_json_object, parse_object_record
+from vitrine.functions.jsontext import is_json_object, object_record_struct, typed_record_fields
 from vitrine.schemas import OBJECT_COLUMNS
 
 OUTCOMES = ("ok", "invalid_body", "not_found", "http_error", "transport_error")
@@ -61,8 +61,14 @@ def ok_responses(responses: DataFrame) -> DataFrame:
 
 
 def parse_records(ok: DataFrame, keep: tuple[str, ...] = ("response_id", "run_id", "requested_at")) -> DataFrame:
-    """``keep`` columns plus the 57 typed object columns parsed from ``body``."""
-    return ok.select(*keep, parse_object_record("body").alias("_r")).select(*keep, "_r.*")
+    """``keep`` columns plus the 57 typed object columns parsed from ``body``.
+
+    The body is parsed once into a struct column and the typed columns are projected
+    from it; a single expression reading 57 fields of ``from_json`` would be split by
+    the optimizer into one parse per field.
+    """
+    parsed = ok.select(*keep, object_record_struct("body").alias("_p"))
+    return parsed.select(*keep, *typed_record_fields("_p"))
 
 
 def parsed_ok_records(responses: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def start_parse_stream(stream: DataFrame, records_path: str, rejects_path: str,
     return _start(deduped, write_batch, checkpoint, available_now=available_now, interval=interval)
 
 
-def read_batches(spark: SparkSession, path: str, schema_from: DataFrame | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All batch folders appended under ``path`` (without the batch column)."""
     return spark.read.parquet(path).drop("batch_id")
 
