@@ -1,9 +1,10 @@
 """Auditing raw JSON records against a declared schema before a load.
 
-Each record's keys (in order) and value kinds are read from the JSON text itself,
-so the audit sees what a typed parse would silently hide: missing, extra and
-reordered keys, and values of the wrong JSON kind.  Names compare case-folded.
-The contract is a list of (name, type) pairs; it is tiny and broadcast.
+Each record is parsed once into an ordered ``map<string, variant>``, which keeps
+every key in body order (repeated keys included) with its value, so the audit sees
+what a typed parse would hide: missing, extra and reordered keys, and values of
+the wrong JSON kind.  Names compare case-folded.  The contract is a list of
+(name, type) pairs; it is tiny and broadcast.
 """
 
 from __future__ import annotations
@@ -28,51 +29,47 @@ def audit_json_records(records: DataFrame, contract: Sequence[tuple[str, str]],
     contract), ``order`` (present contract keys out of contract order), ``type``
     (present value of another JSON kind) and ``column_count`` (key count differs from
     the contract's).  ``contract`` types are ``bigint``, ``boolean``, ``string`` or
-    ``json_array`` (array or null).
+    ``json_array`` (array or null).  ``records`` should hold JSON objects only.
     """
     spark = records.sparkSession
     folded = [n.lower() for n, _ in contract]
     contract_df = spark.createDataFrame(
-        [(n, n.lower(), t, i) for i, (n, t) in enumerate(contract)], "name string, key string, type string, idx int")
-    recs = records.select(record_id, F.json_object_keys(body).alias("_keys"), F.col(body).alias("_body"))
+        [(n.lower(), n, t) for n, t in contract], "_k string, name string, type string")
+    recs = records.select(record_id, F.from_json(body, "map<string, variant>").alias("_m")) \
+        .where(F.col("_m").isNotNull())
+    keys = F.map_keys("_m")
+
+    # Row rules need only the key sequence of each record.
     position = F.create_map(*[x for i, k in enumerate(folded) for x in (F.lit(k), F.lit(i))])
-    positions = F.filter(F.transform("_keys", lambda k: F.element_at(position, F.lower(k))),
+    positions = F.filter(F.transform(keys, lambda k: F.element_at(position, F.lower(k))),
                          lambda p: p.isNotNull())
-    row_flags = recs.select(
-        (F.size("_keys") != F.lit(len(contract))).alias("_bad_count"),
-        (F.array_sort(positions) != positions).alias("_bad_order"))
-    row_rules = row_flags.agg(F.count_if("_bad_order").alias("order"),
-                              F.count_if("_bad_count").alias("column_count"))
-    row_part = row_rules.select(F.explode(F.array(
-        F.struct(F.lit("order").alias("rule"), F.lit(None).cast("string").alias("column_name"),
-                 F.col("order").alias("failures")),
-        F.struct(F.lit("column_count").alias("rule"), F.lit(None).cast("string").alias("column_name"),
-                 F.col("column_count").alias("failures")))).alias("r")).select("r.*")
+    row_rules = recs.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.array_sort(positions) != positions).alias("order"),
+        F.count_if(F.size(keys) != F.lit(len(contract))).alias("column_count"))
+    null_name = F.lit(None).cast("string")
+    row_part = row_rules.select(F.inline(F.array(
+        F.struct(F.lit("order").alias("rule"), null_name.alias("column_name"), F.col("order").alias("failures")),
+        F.struct(F.lit("column_count").alias("rule"), null_name.alias("column_name"),
+                 F.col("column_count").alias("failures")))))
 
-    # missing / extra: one row per (record, key), matched case-folded to the broadcast contract.
-    keys = recs.select(record_id, F.explode("_keys").alias("key")).select(
-        record_id, "key", F.lower("key").alias("_k"))
-    matched = keys.join(F.broadcast(contract_df.select(F.col("key").alias("_k"), "name")), "_k", "left")
-    extra = (matched.where(F.col("name").isNull()).groupBy("key")
-             .agg(F.count_distinct(record_id).alias("failures"))
-             .select(F.lit("extra_column").alias("rule"), F.col("key").alias("column_name"), "failures"))
-    total = recs.agg(F.count(F.lit(1)).alias("_n"))
-    present = (matched.where(F.col("name").isNotNull()).groupBy("name")
-               .agg(F.count_distinct(record_id).alias("_present")))
-    missing = (contract_df.select("name").join(present, "name", "left").crossJoin(total)
+    # Key rules: one row per (record, key) with its kind, matched to the broadcast contract.
+    entries = recs.select(record_id, F.explode("_m").alias("key", "value")).select(
+        record_id, "key", F.lower("key").alias("_k"), json_kind(F.col("value")).alias("kind"))
+    matched = entries.join(F.broadcast(contract_df), "_k", "left")
+    accepted = F.create_map(*[x for t, ks in _ACCEPTED.items() for x in (F.lit(t), F.array(*map(F.lit, ks)))])
+    bad_kind = (F.col("kind") != "null") & ~F.array_contains(F.element_at(accepted, F.col("type")), F.col("kind"))
+    events = matched.select(record_id, F.explode(F.array_compact(F.array(
+        F.when(F.col("name").isNull(), F.struct(F.lit("extra_column").alias("rule"), F.col("key").alias("column"))),
+        F.when(F.col("name").isNotNull(), F.struct(F.lit("present").alias("rule"), F.col("name").alias("column"))),
+        F.when(F.col("name").isNotNull() & bad_kind,
+               F.struct(F.lit("type").alias("rule"), F.col("name").alias("column")))))).alias("e"))
+    per_rule = events.groupBy(F.col("e.rule").alias("rule"), F.col("e.column").alias("column_name")).agg(
+        F.count_distinct(record_id).alias("failures"))
+    present = per_rule.where(F.col("rule") == "present").select(F.col("column_name").alias("name"),
+                                                                 F.col("failures").alias("_present"))
+    missing = (contract_df.select("name").join(present, "name", "left").crossJoin(row_rules.select("_n"))
                .select(F.lit("missing_column").alias("rule"), F.col("name").alias("column_name"),
                        (F.col("_n") - F.coalesce(F.col("_present"), F.lit(0))).alias("failures")))
-
-    # type: value kinds from a map<string, variant> parse (only texts that parse cleanly).
-    values = recs.select(record_id, F.when(F.try_parse_json("_body").isNotNull(),
-                                           F.from_json("_body", "map<string, variant>")).alias("_m"))
-    kinds = values.select(record_id, F.explode("_m").alias("key", "value")).select(
-        record_id, F.lower("key").alias("_k"), json_kind(F.col("value")).alias("kind"))
-    accepted = F.create_map(*[x for t, ks in _ACCEPTED.items() for x in (F.lit(t), F.array(*map(F.lit, ks)))])
-    typed = kinds.join(F.broadcast(contract_df.select(F.col("key").alias("_k"), "name", "type")), "_k")
-    bad_type = typed.where((F.col("kind") != "null")
-                           & ~F.array_contains(F.element_at(accepted, F.col("type")), F.col("kind")))
-    types = (bad_type.groupBy("name").agg(F.count_distinct(record_id).alias("failures"))
-             .select(F.lit("type").alias("rule"), F.col("name").alias("column_name"), "failures"))
-    out = row_part.unionByName(extra).unionByName(missing).unionByName(types)
+    out = row_part.unionByName(per_rule.where(F.col("rule") != "present")).unionByName(missing)
     return out.where(F.col("failures") > 0).select("rule", "column_name", F.col("failures").cast("bigint"))

@@ -53,15 +53,23 @@ def full_refresh(df: DataFrame, *, table: str | None = None, path: str | None =
                  staging_root: str | None = None) -> DataFrame:
     """Replace a table's contents with ``df``; create it when absent.
 
-    The new contents are completely written to a staging folder before the target
-    is touched, so a failed job never leaves a half-written table behind.
+    When the table exists, the new contents are completely written to a staging folder
+    before the target is touched, so a failed job never leaves a half-written table
+    behind; a new table is written in place.
     Returns the table as stored.
     """
     if (table is None) == (path is None):
         raise ValueError("give exactly one of table= and path=")
     spark = df.sparkSession
     schema = _existing_schema(spark, table, path)
-    data = align_to_schema(df, schema) if schema is not None else df
+    if schema is None:
+        # A new table: the commit protocol publishes the files only when the job succeeds.
+        if table is not None:
+            df.write.saveAsTable(table)
+            return spark.table(table)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+    data = align_to_schema(df, schema)
     root = staging_root or (path.rstrip("/") + "__staging" if path else None)
     if root is None:
         from vitrine.session import new_run_dir
@@ -70,10 +78,7 @@ def full_refresh(df: DataFrame, *, table: str | None = None, path: str | None =
     data.write.mode("errorifexists").parquet(stage)
     staged = spark.read.parquet(stage)
     if table is not None:
-        if schema is None:
-            staged.write.saveAsTable(table)
-        else:
-            staged.write.insertInto(table, overwrite=True)
+        staged.write.insertInto(table, overwrite=True)
         return spark.table(table)
     staged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
