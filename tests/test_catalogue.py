@@ -316,3 +316,52 @@ def test_reshaping_laws(spark, base):
                 "linkResource"} & set(kept.columns)
     flags = catalogue.unpivot_object_flags(spark, base)
     assert flags.count() == 3 * len(raw)
+
+
+def test_department_catalogue_summary(spark, base):
+    from tests.reference_records import ok_records
+    got = {r.department: r for r in catalogue.department_catalogue_summary(spark, base).collect()}
+    best = {}
+    for rid, (run_id, oid, ts, rec) in ok_records(base).items():
+        key = (pd.Timestamp(ts), rid)
+        if oid not in best or key > best[oid][0]:
+            best[oid] = (key, rec)
+    groups = defaultdict(list)
+    for _, rec in best.values():
+        dep = rec["department"]
+        groups[None if dep is None else dep.strip(" ")].append(rec)
+    assert set(got) == set(groups)
+    for dep, recs in groups.items():
+        r = got[dep]
+        assert r.objects == len(recs)
+        assert r.public_domain_share == pytest.approx(sum(1 for x in recs if x["isPublicDomain"] is True) / len(recs))
+        assert r.highlights == sum(1 for x in recs if x["isHighlight"] is True)
+        assert r.with_image == sum(1 for x in recs if x["primaryImage"] not in (None, ""))
+
+
+def test_check_department_rowcounts(spark, base):
+    from tests.reference_records import ok_records
+    got = {r.department: (r.count_a, r.count_b, r.diff)
+           for r in quality.check_department_rowcounts(spark, base).collect()}
+    best = {}
+    for rid, (run_id, oid, ts, rec) in ok_records(base).items():
+        key = (pd.Timestamp(ts), rid)
+        if oid not in best or key > best[oid][0]:
+            best[oid] = (key, rec["department"])
+    a = Counter(_none(d) for d in objects(base).department)
+    b = Counter(d for _, d in best.values())
+    expected = {d: (a.get(d, 0), b.get(d, 0), abs(a.get(d, 0) - b.get(d, 0))) for d in set(a) | set(b)}
+    assert got == expected
+
+
+def test_model_key_tests_count_failures(spark, base):
+    report = {(r.model, r.test): (r.failures, r.status) for r in models.model_key_tests(spark, base).collect()}
+    assert len(report) == 8
+    built = models.build_models(spark.read.parquet(f"{base}/departments.parquet"),
+                                spark.read.parquet(f"{base}/objects.parquet"))
+    for model, column in models.KEY_TESTS:
+        values = [r[0] for r in built[model].select(column).collect()]
+        nulls = sum(1 for v in values if v is None)
+        dup = sum(1 for v, c in Counter(v for v in values if v is not None).items() if c > 1)
+        assert report[(model, "not_null")] == (nulls, "pass" if nulls == 0 else "fail")
+        assert report[(model, "unique")] == (dup, "pass" if dup == 0 else "fail")

@@ -96,9 +96,16 @@ def pending_fetch_ids(spark: SparkSession, base_dir: str, run_id: int | None = N
     return sample.join(ok, ["run_id", "object_id"], "left_anti").select("run_id", "object_id", "pos")
 
 
-def fetch_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Responses and objects per (run, outcome) over distinct logged responses."""
-    return responses.outcome_counts(read_table(spark, base_dir, "api_responses"))
+def fetch_outcomes(spark: SparkSession, base_dir: str, rejects_target: str | None = None) -> DataFrame:
+    """Responses and objects per (run, outcome) over distinct logged responses.
+
+    The rejects table of the fetch (every non-OK response with its outcome and error)
+    is written to ``rejects_target`` (default: ``fetch_rejects`` in the catalogue folder).
+    """
+    resp = read_table(spark, base_dir, "api_responses")
+    target = rejects_target or f"{catalogue_dir(spark, base_dir)}/fetch_rejects"
+    responses.rejects(resp).write.mode("overwrite").parquet(target)
+    return responses.outcome_counts(resp)
 
 
 def fetch_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,9 +113,19 @@ def fetch_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.rejects(read_table(spark, base_dir, "api_responses"))
 
 
-def parse_object_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed object records of every distinct OK response."""
-    return responses.parsed_ok_records(read_table(spark, base_dir, "api_responses"))
+def parse_object_responses(spark: SparkSession, base_dir: str, side_dir: str | None = None) -> DataFrame:
+    """Typed object records of every distinct OK response, parsed against the declared schema.
+
+    Side outputs go to ``side_dir`` (default: the catalogue folder): ``parse_rejects``
+    (response_id, reason) for every non-OK response, and ``unknown_keys_per_run`` with
+    the count of records carrying each key outside the schema per run.
+    """
+    resp = read_table(spark, base_dir, "api_responses")
+    side = side_dir or catalogue_dir(spark, base_dir)
+    responses.rejects(resp).select("response_id", F.col("outcome").alias("reason")) \
+        .write.mode("overwrite").parquet(f"{side}/parse_rejects")
+    responses.extra_keys_per_run(resp).write.mode("overwrite").parquet(f"{side}/unknown_keys_per_run")
+    return responses.parsed_ok_records(resp)
 
 
 def parse_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

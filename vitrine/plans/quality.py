@@ -409,8 +409,12 @@ def check_daily_request_anomalies(spark: SparkSession, base_dir: str) -> DataFra
 
 # ----------------------------------------------------------------------------- suites and audits
 
-def object_quality_suite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Seven object checks in one job with failure counts and pass/warn/error verdicts."""
+def object_quality_suite(spark: SparkSession, base_dir: str, failing_rows_dir: str | None = None) -> DataFrame:
+    """Seven object checks in one job with failure counts and pass/warn/error verdicts.
+
+    With ``failing_rows_dir`` the violating rows of each check are stored there, one
+    folder per check.
+    """
     t = F.col("title")
     suite = CheckSuite(
         row_checks=[
@@ -427,7 +431,11 @@ def object_quality_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     order = ["objectid_not_null", "objectid_unique", "title_not_empty", "date_order",
              "department_not_empty", "metadata_date_format", "measurements_json"]
-    report = suite.run(_objects(spark, base_dir))
+    objects = _objects(spark, base_dir)
+    if failing_rows_dir:
+        for name, rows in suite.failing_rows(objects).items():
+            rows.write.mode("overwrite").parquet(f"{failing_rows_dir}/{name}")
+    report = suite.run(objects)
     rank = F.create_map(*[x for i, n in enumerate(order) for x in (F.lit(n), F.lit(i))])
     return report.orderBy(F.element_at(rank, F.col("check_name")))
 
