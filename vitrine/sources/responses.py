@@ -18,8 +18,14 @@ OUTCOMES = ("ok", "invalid_body", "not_found", "http_error", "transport_error")
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``response_id`` (logged copies are identical, so any copy will do)."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per ``response_id``.
+
+    Rows sharing a ``response_id`` are identical copies, so removing exact duplicates
+    of the projected columns leaves one row per id.  This plans as a hash aggregate
+    that also combines copies map-side, unlike a keyed de-duplication, which keeps
+    the first value of every other column in a sort-based aggregate.
+    """
+    return responses.distinct()
 
 
 def is_ok(status: str | Column = "http_status", body: str | Column = "body") -> Column:
