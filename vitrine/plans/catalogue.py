@@ -228,7 +228,8 @@ def department_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(F.col("departmentId").alias("department_id"),
                     F.col("displayName").alias("department_name"),
                     _normal_name(F.col("displayName")).alias("_norm")))
-    matched = current.join(deps, "_norm", "left")
+    # The department listing is small and does not grow with the collection.
+    matched = current.join(F.broadcast(deps), "_norm", "left")
     counts = matched.groupBy("department_id", "department_name").agg(
         F.count_distinct("objectID").alias("objects"))
     present = deps.select("department_id", "department_name").join(

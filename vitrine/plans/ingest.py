@@ -91,8 +91,10 @@ def pending_fetch_ids(spark: SparkSession, base_dir: str, run_id: int | None = N
     sample = (positions.join(run, "listing_id")
               .where(F.col("sample_size").isNull() | (F.col("pos") < F.col("sample_size")))
               .groupBy("run_id", "object_id").agg(F.min("pos").alias("pos")))
+    # distinct() combines map-side, so an object requested on every run (a canary id)
+    # reaches the join as one row per run instead of one per request.
     ok = (responses.ok_responses(resp.select("run_id", "object_id", "http_status", "body"))
-          .select("run_id", "object_id"))
+          .select("run_id", "object_id").distinct())
     return sample.join(ok, ["run_id", "object_id"], "left_anti").select("run_id", "object_id", "pos")
 
 

@@ -270,9 +270,10 @@ def check_declared_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_department_relationship(spark: SparkSession, base_dir: str) -> DataFrame:
     """Object rows whose non-empty department is no department display name."""
-    return X.relationships_where(_objects(spark, base_dir), "department", read_table(spark, base_dir, "departments"),
-                                 "displayName", from_condition=F.col("department") != "") \
-        .select("objectID", "department")
+    # The department listing is small and does not grow with the collection.
+    parents = F.broadcast(read_table(spark, base_dir, "departments"))
+    return X.relationships_where(_objects(spark, base_dir), "department", parents, "displayName",
+                                 from_condition=F.col("department") != "").select("objectID", "department")
 
 
 def _listing_one_positions(spark, base_dir, listing_id=1):
