@@ -200,3 +200,28 @@ def test_nested_constituent_cases(spark):
         "objects_base": spark.createDataFrame([(1,)], "object_id bigint"),
         "constituents": out, "object_measurements": spark.createDataFrame([("k",)], "unique_id string")}).collect()}
     assert report[("constituents", "unique")] == 1 and report[("departments_base", "unique")] == 1
+
+
+def test_survey_helpers(spark):
+    from vitrine.checks import rows as R2
+    from vitrine.checks.schema_audit import audit_table_schema
+    from vitrine.functions import dates as D
+    from vitrine.operators import calendars
+    from vitrine.sources.listing import ids_from_listing_body
+    body = spark.createDataFrame([('{"total": 3, "objectIDs": [5, 3, 9]}',)], "body string")
+    assert [tuple(r) for r in ids_from_listing_body(body).collect()] == [(0, 5), (1, 3), (2, 9)]
+    r = spark.range(1).select(
+        D.from_unixtimestamp(F.lit(1623076520000), "milliseconds").alias("ms"),
+        D.n_days_ago(2, as_of="2024-01-31").alias("ago"), D.tomorrow(as_of="2024-01-31").alias("tm"),
+        D.periods_since(F.lit("2024-01-31 10:00:00"), "month", as_of="2024-03-01 00:00:00").alias("m"),
+        D.periods_since(F.lit("2024-01-31 23:00:00"), "day", as_of="2024-02-01 01:00:00").alias("d")).first()
+    assert r.ms == dt.datetime(2021, 6, 7, 14, 35, 20)
+    assert (r.ago, r.tm, r.m, r.d) == (dt.date(2024, 1, 29), dt.date(2024, 2, 1), 2, 1)
+    spine = calendars.base_dates(spark, n_dateparts=3, as_of="2024-01-31")
+    assert [x[0] for x in spine.collect()] == [dt.datetime(2024, 1, d) for d in (28, 29, 30, 31)]
+    df = spark.createDataFrame([("a", 1), ("a", -3), ("b", 2)], "g string, v int")
+    assert [x.g for x in R2.grouped_expression_is_true(df, "sum(v) > 0", ["g"]).collect()] == ["a"]
+    assert sorted(x.g for x in R2.grouped_expression_between(df, "sum(v)", ["g"], 0, 1).collect()) == ["a", "b"]
+    got = {tuple(x) for x in audit_table_schema(df, column_list=["G", "v", "w"], ordered=True, column_count=2,
+                                                types={"v": "bigint"}, forbidden=["g"]).collect()}
+    assert got == {("missing_column", "w"), ("order", None), ("forbidden_column", "g"), ("type", "v")}

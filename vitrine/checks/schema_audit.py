@@ -73,3 +73,33 @@ def audit_json_records(records: DataFrame, contract: Sequence[tuple[str, str]],
                        (F.col("_n") - F.coalesce(F.col("_present"), F.lit(0))).alias("failures")))
     out = row_part.unionByName(per_rule.where(F.col("rule") != "present")).unionByName(missing)
     return out.where(F.col("failures") > 0).select("rule", "column_name", F.col("failures").cast("bigint"))
+
+
+def audit_table_schema(df: DataFrame, column_list=None, ordered: bool = False, column_count=None,
+                       types: dict[str, str] | None = None, forbidden=None, transform: str = "upper") -> DataFrame:
+    """Schema rules on a typed table's own definition, as (rule, column_name) violations.
+
+    ``column_list``: required columns (``ordered`` also requires that order, and with
+    ``ordered`` the set must match exactly); ``forbidden``: columns that must be absent;
+    ``column_count``: exact count; ``types``: column -> Spark simple type name (a
+    missing column passes the type rule).  Names compare after ``transform``.
+    """
+    norm = (lambda s: s.upper()) if transform == "upper" else (lambda s: s.lower()) if transform == "lower" else (
+        lambda s: s)
+    cols = [norm(c) for c in df.columns]
+    found: list[tuple[str, str | None]] = []
+    for c in column_list or []:
+        if norm(c) not in cols:
+            found.append(("missing_column", c))
+    if ordered and column_list is not None and [norm(c) for c in column_list] != cols:
+        found.append(("order", None))
+    for c in forbidden or []:
+        if norm(c) in cols:
+            found.append(("forbidden_column", c))
+    if column_count is not None and len(cols) != column_count:
+        found.append(("column_count", None))
+    actual = {norm(f.name): f.dataType.simpleString() for f in df.schema.fields}
+    for c, t in (types or {}).items():
+        if norm(c) in actual and actual[norm(c)] != t.lower():
+            found.append(("type", c))
+    return df.sparkSession.createDataFrame(found, "rule string, column_name string")

@@ -141,6 +141,21 @@ def from_epoch_seconds(seconds) -> Column:
     return F.timestamp_add("SECOND", _c(seconds).cast("bigint"), epoch)
 
 
+_EPOCH_UNITS = {"seconds": ("SECOND", 1), "milliseconds": ("MILLISECOND", 1),
+                "microseconds": ("MICROSECOND", 1), "nanoseconds": ("MICROSECOND", 1000)}
+
+
+def from_unixtimestamp(epochs, format: str = "seconds") -> Column:
+    """UTC wall-clock timestamp of epoch counts in seconds, milliseconds, microseconds or
+    nanoseconds (nanoseconds are truncated to microseconds)."""
+    if format not in _EPOCH_UNITS:
+        raise ValueError(f"format must be one of {sorted(_EPOCH_UNITS)}")
+    unit, divisor = _EPOCH_UNITS[format]
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    count = F.floor(_c(epochs) / F.lit(divisor)) if divisor > 1 else _c(epochs)
+    return F.timestamp_add(unit, count.cast("bigint"), epoch)
+
+
 # ----------------------------------------------------------------------------- relative periods
 
 def days_between(start, end) -> Column:
@@ -170,6 +185,40 @@ def start_of_month_n_months_from(as_of, n: int) -> Column:
     return F.trunc(F.add_months(_lit_date(as_of), n), "month")
 
 
+def n_days_ago(n: int, date=None, as_of=None) -> Column:
+    """``date`` (or ``as_of``) minus ``n`` days."""
+    return F.date_sub(_c(date).cast("date") if date is not None else _lit_date(as_of), n)
+
+
+def n_days_away(n: int, date=None, as_of=None) -> Column:
+    """``date`` (or ``as_of``) plus ``n`` days."""
+    return F.date_add(_c(date).cast("date") if date is not None else _lit_date(as_of), n)
+
+
+def yesterday(date=None, as_of=None) -> Column:
+    return n_days_ago(1, date, as_of)
+
+
+def tomorrow(date=None, as_of=None) -> Column:
+    return n_days_away(1, date, as_of)
+
+
+_TRUNC_UNITS = ("YEAR", "QUARTER", "MONTH", "WEEK", "DAY", "HOUR", "MINUTE", "SECOND")
+
+
+def periods_since(col, period: str = "day", as_of=None) -> Column:
+    """Period boundaries crossed from ``col`` to ``as_of``: the difference of both values
+    truncated to the period (weeks start on Monday), counted in that period."""
+    unit = period.upper()
+    if unit not in _TRUNC_UNITS:
+        raise ValueError(f"unsupported period {period!r}")
+    start = F.date_trunc(unit, _c(col).cast("timestamp_ntz")).cast("timestamp_ntz")
+    end = F.date_trunc(unit, _lit_ts(as_of)).cast("timestamp_ntz")
+    if unit == "QUARTER":
+        return (F.timestamp_diff("MONTH", start, end) / 3).cast("int")
+    return F.timestamp_diff(unit, start, end).cast("int")
+
+
 def lit_date(value) -> Column:
     return _lit_date(value)
 

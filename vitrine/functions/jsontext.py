@@ -43,14 +43,14 @@ def json_array_elements(c: str | Column, element: T.DataType) -> Column:
 # Parse schema of an object record.  Booleans are typed so that only JSON booleans
 # are accepted; everything else is read as text (strings as their value, other
 # scalars and nested values as their JSON text) and typed afterwards.
-_RECORD_PARSE_SCHEMA = T.StructType([
+RECORD_PARSE_SCHEMA = T.StructType([
     T.StructField(name, T.BooleanType() if kind == "boolean" else T.StringType())
     for name, kind in OBJECT_FIELDS])
 
 
 def object_record_struct(body: str | Column) -> Column:
     """The body parsed once against the object parse schema (booleans typed, the rest text)."""
-    return F.from_json(_c(body), _RECORD_PARSE_SCHEMA)
+    return F.from_json(_c(body), RECORD_PARSE_SCHEMA)
 
 
 def typed_record_fields(parsed: str) -> list[Column]:

@@ -44,6 +44,24 @@ def date_spine(spark: SparkSession, datepart: str, start_date, end_date) -> Data
     return date_spine_between(bounds, "s", "e", datepart)
 
 
+def base_dates(spark: SparkSession, start_date=None, end_date=None, n_dateparts: int | None = None,
+               datepart: str = "day", as_of=None) -> DataFrame:
+    """Timestamp spine between two dates, or from ``as_of`` - n parts up to the day after ``as_of``."""
+    if start_date is not None and end_date is not None:
+        bounds = spark.range(1).select(D.lit_ts(start_date).alias("s"), D.lit_ts(end_date).alias("e"))
+    elif n_dateparts and as_of is not None:
+        today = D.lit_date(as_of).cast("timestamp_ntz")
+        unit = "DAY" if datepart == "week" else datepart.upper()
+        count = -7 * n_dateparts if datepart == "week" else -n_dateparts
+        bounds = spark.range(1).select(F.timestamp_add(unit, F.lit(count), today).alias("s"),
+                                       F.timestamp_add("DAY", F.lit(1), today).alias("e"))
+    else:
+        raise ValueError("give start_date and end_date, or n_dateparts with as_of")
+    spine = date_spine_between(bounds, "s", "e", datepart)
+    name = f"date_{datepart}"
+    return spine.select(F.col(name).cast("timestamp_ntz").alias(name))
+
+
 def date_dimension(days: DataFrame, date_col: str = "date_day") -> DataFrame:
     """One row per day with 35 calendar attributes.
 

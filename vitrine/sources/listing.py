@@ -112,3 +112,14 @@ def listing_changes(pages: DataFrame, old_listing: int = 1, new_listing: int = 2
         F.max((F.col("listing_id") == new_listing).cast("int")).alias("in_new"))
     return (flags.where(F.col("in_old") != F.col("in_new"))
             .select("object_id", F.when(F.col("in_new") == 1, "added").otherwise("removed").alias("change")))
+
+
+def ids_from_listing_body(bodies: DataFrame, column: str = "body") -> DataFrame:
+    """(pos, object_id) from raw bodies of the listing endpoint (``{"total": n, "objectIDs": [...]}``).
+
+    A body without an ``objectIDs`` array raises at run time instead of silently
+    yielding an empty listing.
+    """
+    ids = F.from_json(column, "struct<total: bigint, objectIDs: array<bigint>>").getField("objectIDs")
+    checked = F.when(ids.isNotNull(), ids).otherwise(F.raise_error(F.lit("listing body has no objectIDs array")))
+    return bodies.select(F.posexplode(checked).alias("pos", "object_id"))

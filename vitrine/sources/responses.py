@@ -114,3 +114,20 @@ def extra_keys_per_run(responses: DataFrame) -> DataFrame:
     keys = ok.select("run_id", "response_id", F.explode(F.json_object_keys("body")).alias("key"))
     return (keys.where(~F.col("key").isin(OBJECT_COLUMNS))
             .groupBy("run_id", "key").agg(F.count_distinct("response_id").alias("records")))
+
+
+def records_from_json_files(spark, path: str) -> DataFrame:
+    """Object records from landed JSON-lines files (one API record per line).
+
+    The declared parse schema is used (no inference pass); nested fields stay JSON text.
+    """
+    from vitrine.functions.jsontext import RECORD_PARSE_SCHEMA
+    raw = spark.read.schema(RECORD_PARSE_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    return raw.select(*[F.col(f"`{f.name}`").alias(f.name) for f in RECORD_PARSE_SCHEMA.fields]) \
+        .select(*typed_fields_of_columns())
+
+
+def typed_fields_of_columns() -> list[Column]:
+    """The 57 typed object columns from a frame already holding the parse-schema columns."""
+    from vitrine.schemas import OBJECT_FIELDS
+    return [(F.col(n).try_cast("bigint") if k == "bigint" else F.col(n)).alias(n) for n, k in OBJECT_FIELDS]
