@@ -50,9 +50,9 @@ def test_stream_upsert_matches_latest_records(spark, small_dir, tmp_path):
     src = _split_log(spark, small_dir, str(tmp_path / "log"), parts=3)
     run = str(tmp_path / "run")
     stream = spark.readStream.schema(API_RESPONSES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
-    q = streaming.start_upsert_stream(stream, f"{run}/changes", f"{run}/_cp")
+    q = streaming.start_upsert_stream(stream, f"{run}/current", f"{run}/_cp", buckets=8)
     q.awaitTermination()
-    got = streaming.current_records(spark, f"{run}/changes")
+    got = streaming.current_records(spark, f"{run}/current")
     expected = ingest.latest_object_records(spark, small_dir)
     assert _rows(got.select(*expected.columns)) == _rows(expected)
 

@@ -89,3 +89,39 @@ def merge_latest(existing: DataFrame, updates: DataFrame, key: str) -> DataFrame
     keys only in ``existing`` keep their row.  Nothing is deleted."""
     kept = existing.join(updates.select(key).distinct(), key, "left_anti")
     return updates.unionByName(kept.select(*updates.columns))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:  # a missing folder means the table does not exist yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+
+
+def merge_newest_into_buckets(updates: DataFrame, target: str, staging: str, key: str,
+                              order_by: list, buckets: int = 64) -> None:
+    """Merge ``updates`` into the Parquet table at ``target``, keeping the newest row per ``key``.
+
+    The table is partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.  Only the
+    buckets that ``updates`` touch are read (dynamic partition pruning through a
+    semi-join with the touched bucket list), merged and rewritten with dynamic partition
+    overwrite; the merged buckets are first staged completely at ``staging``.  Rerunning
+    with the same updates gives the same table, so a replayed batch is harmless.
+    """
+    from vitrine.operators.reshape import deduplicate
+    spark = updates.sparkSession
+    upd = updates.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    if _exists(spark, target):
+        touched = upd.select("_bucket").distinct()
+        old = spark.read.parquet(target).join(F.broadcast(touched), "_bucket", "left_semi")
+        combined = old.unionByName(upd)
+    else:
+        combined = upd
+    newest = deduplicate(combined, [key], order_by)
+    newest.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
+    staged = spark.read.parquet(staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(target))

@@ -7,10 +7,10 @@ folder, so it can stop and restart at any point:
   state (RocksDB, spread over shuffle partitions) and appends parsed records and
   rejects per batch.  Batch outputs go to ``batch_id=<n>`` folders written in
   overwrite mode, so a replayed batch rewrites its own folder: exactly-once output.
-* :func:`start_upsert_stream` - keeps the newest OK response per object in the
-  state store (newest by ``requested_at``, then ``response_id``) and appends the
-  changed records per batch; :func:`current_records` merges the change log on read.
-  A late, older response never replaces a newer one because the state keeps the max.
+* :func:`start_upsert_stream` - merges each batch's newest OK response per object into a
+  current-record table partitioned by a hash bucket of the object id; only touched
+  buckets are rewritten, and a record is replaced only by a newer one (by
+  ``requested_at``, then ``response_id``), so late, older responses never win.
 * :func:`start_error_rate_stream` - request and error counts per ten-minute window of
   request time; late rows update their own window (no watermark, so none is
   dropped; window state is bounded by the time span, 144 windows a day).
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.schemas import API_RESPONSES_SCHEMA, OBJECT_COLUMNS
-from vitrine.sources import responses
+from vitrine.sources import responses, sinks
 from vitrine.session import new_run_dir
 
 WINDOW = "10 minutes"
@@ -74,27 +74,31 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- upsert
 
-def start_upsert_stream(stream: DataFrame, changes_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+def start_upsert_stream(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True,
+                        buckets: int = 64, interval: str = "1 minute") -> StreamingQuery:
+    """Merge each batch's OK responses into the current-record table at ``target``.
+
+    Per batch the newest OK response per object (by ``requested_at``, then
+    ``response_id``) is parsed and merged into the bucket-partitioned target, where it
+    replaces an existing record only if it is newer, so late, older responses never win.
+    """
     ok = responses.ok_responses(stream.select("response_id", "run_id", "object_id", "requested_at",
                                               "http_status", "body"))
-    newest = ok.groupBy("object_id").agg(
-        F.max(F.struct("requested_at", "response_id", "run_id", "body")).alias("_w"))
+    order = [F.col("requested_at").desc(), F.col("response_id").desc()]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        winners = batch.select(F.col("_w.response_id").alias("response_id"), F.col("_w.run_id").alias("run_id"),
-                               F.col("_w.requested_at").alias("requested_at"), F.col("_w.body").alias("body"))
-        responses.parse_records(winners).write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
+        w = Window.partitionBy("object_id").orderBy(*order)
+        newest = batch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+        records = responses.parse_records(newest)
+        sinks.merge_newest_into_buckets(records, target, f"{checkpoint}/_staging/batch_id={batch_id}",
+                                        "objectID", order, buckets)
 
-    return _start(newest, write_batch, checkpoint, output_mode="update", available_now=available_now)
+    return _start(ok, write_batch, checkpoint, available_now=available_now, interval=interval)
 
 
-def current_records(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The current record per object: the newest change (by request time, then id)."""
-    changes = spark.read.parquet(changes_path)
-    w = Window.partitionBy("objectID").orderBy(F.col("requested_at").desc(), F.col("response_id").desc())
-    latest = changes.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return latest.select("response_id", "run_id", "requested_at", *OBJECT_COLUMNS)
+def current_records(spark: SparkSession, target: str) -> DataFrame:
+    """The current-record table kept by :func:`start_upsert_stream`."""
+    return spark.read.parquet(target).select("response_id", "run_id", "requested_at", *OBJECT_COLUMNS)
 
 
 # ----------------------------------------------------------------------------- error-rate windows
@@ -146,10 +150,10 @@ def stream_parse_responses(spark: SparkSession, base_dir: str, run_dir: str | No
 def stream_upsert_objects(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Run the upsert stream until caught up; return the current record per object."""
     run_dir = run_dir or new_run_dir(spark, "stream-upsert")
-    q = start_upsert_stream(response_stream(spark, _log_path(base_dir)), f"{run_dir}/changes",
+    q = start_upsert_stream(response_stream(spark, _log_path(base_dir)), f"{run_dir}/current",
                             f"{run_dir}/_checkpoint")
     q.awaitTermination()
-    return current_records(spark, f"{run_dir}/changes")
+    return current_records(spark, f"{run_dir}/current")
 
 
 def stream_error_rate_windows(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
