@@ -52,3 +52,13 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_filters_reach_the_scan(spark, small_dir):
     plan = plan_text(quality.check_status_not_in_set(spark, small_dir))
     assert "PushedFilters: [In(http_status" in plan
+
+
+def test_top_one_per_key_is_limited_before_the_shuffle(spark, small_dir):
+    """A hot key (an object requested on every run) reaches the final task as one row per partition."""
+    from vitrine.sources import responses
+    from vitrine.tables import read_table
+    plan = plan_text(responses.latest_ok_responses(read_table(spark, small_dir, "api_responses")))
+    partial = plan.index("WindowGroupLimit [object_id")
+    assert "Partial" in plan[plan.index("Exchange hashpartitioning(object_id"):]
+    assert partial < plan.index("Exchange hashpartitioning(object_id")
