@@ -365,3 +365,17 @@ def test_model_key_tests_count_failures(spark, base):
         dup = sum(1 for v, c in Counter(v for v in values if v is not None).items() if c > 1)
         assert report[(model, "not_null")] == (nulls, "pass" if nulls == 0 else "fail")
         assert report[(model, "unique")] == (dup, "pass" if dup == 0 else "fail")
+
+
+def test_object_version_history(spark, base):
+    got = catalogue.object_version_history(spark, base).toPandas()
+    raw = objects(base)
+    distinct_rows = raw.astype(object).where(raw.notna(), None).drop_duplicates()
+    assert len(got) == len(distinct_rows)
+    for oid, grp in got.groupby("objectID"):
+        grp = grp.sort_values("version_no")
+        assert list(grp.version_no) == list(range(1, len(grp) + 1))
+        assert grp.is_current.sum() == 1 and bool(grp.is_current.iloc[-1])
+        nxt = list(grp.valid_from.iloc[1:]) + [None]
+        for a, b in zip(grp.valid_to, nxt):
+            assert (pd.isna(a) and pd.isna(b)) or a == b

@@ -7,17 +7,18 @@ related-object grouping, approximate monitoring aggregates and run reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import numeric, urls
 from vitrine.functions.dates import parse_metadata_ts
+from vitrine.functions.keys import surrogate_key
 from vitrine.operators import reshape, sketches
 from vitrine.operators.graph import connected_components
 from vitrine.operators.nested import flatten_json_array
 from vitrine.plans.ingest import dedupe_versions
 from vitrine.plans.models import build_object_measurements
-from vitrine.schemas import CONSTITUENT_ELEMENT, TAG_ELEMENT
+from vitrine.schemas import CONSTITUENT_ELEMENT, OBJECT_COLUMNS, TAG_ELEMENT
 from vitrine.sources import responses
 from vitrine.tables import read_table
 
@@ -43,6 +44,24 @@ def dedupe_object_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedupe_versions(_objects(spark, base_dir))
 
 
+def object_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct version of each object with the metadata-time range it was current for.
+
+    Exact repeat rows are one version.  Versions are ordered by their metadata time
+    (unreadable times first, ties by the version key); ``valid_to`` is the next
+    version's time and NULL for the current one.  The window is per object, whose
+    versions are few.
+    """
+    versions = _objects(spark, base_dir).distinct().select(
+        "objectID", "metadataDate", surrogate_key(*[c for c in OBJECT_COLUMNS]).alias("version_key"),
+        parse_metadata_ts("metadataDate").alias("valid_from"))
+    w = Window.partitionBy("objectID").orderBy(F.col("valid_from").asc_nulls_first(), "version_key")
+    return versions.select(
+        "objectID", F.row_number().over(w).cast("int").alias("version_no"), "version_key", "metadataDate",
+        "valid_from", F.lead("valid_from").over(w).alias("valid_to"),
+        F.lead("version_key").over(w).isNull().alias("is_current"))
+
+
 def union_tables_by_pattern(spark: SparkSession, base_dir: str, table_pattern: str = "%OBJECT%",
                             exclude: str = "%_base") -> DataFrame:
     """Union by name the raw tables of ``base_dir`` whose names match a pattern.
