@@ -71,7 +71,3 @@ def group_violations(df: DataFrame, group_by: Sequence[str] | None, aggregates:
     pred = predicate(grouped) if callable(predicate) else predicate
     return grouped.where(fails(pred, null_passes))
 
-
-def count_rows(df: DataFrame, name: str = "failures") -> DataFrame:
-    """One-row frame with the row count of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias(name))

@@ -69,19 +69,6 @@ def typed_record_fields(parsed: str) -> list[Column]:
     return out
 
 
-def parse_object_record(body: str | Column) -> Column:
-    """Struct of the 57 typed object columns (for use on small frames; jobs should call
-    :func:`vitrine.sources.responses.parse_records`, which parses each body once)."""
-    parsed = object_record_struct(body)
-    fields = []
-    for name, kind in OBJECT_FIELDS:
-        value = parsed.getField(name)
-        if kind == "bigint":
-            value = value.try_cast("bigint")
-        fields.append(value.alias(name))
-    return F.struct(*fields)
-
-
 def json_kind(v: Column) -> Column:
     """Kind of a VARIANT value: object, array, string, integer, number, boolean or null."""
     schema = F.schema_of_variant(v)

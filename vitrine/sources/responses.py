@@ -8,11 +8,12 @@ as a JSON object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.jsontext import is_json_object, object_record_struct, typed_record_fields
-from vitrine.schemas import OBJECT_COLUMNS
+from vitrine.functions.jsontext import (RECORD_PARSE_SCHEMA, is_json_object, object_record_struct,
+                                       typed_record_fields)
+from vitrine.schemas import OBJECT_COLUMNS, OBJECT_FIELDS
 
 OUTCOMES = ("ok", "invalid_body", "not_found", "http_error", "transport_error")
 
@@ -116,12 +117,11 @@ def extra_keys_per_run(responses: DataFrame) -> DataFrame:
             .groupBy("run_id", "key").agg(F.count_distinct("response_id").alias("records")))
 
 
-def records_from_json_files(spark, path: str) -> DataFrame:
+def records_from_json_files(spark: SparkSession, path: str) -> DataFrame:
     """Object records from landed JSON-lines files (one API record per line).
 
     The declared parse schema is used (no inference pass); nested fields stay JSON text.
     """
-    from vitrine.functions.jsontext import RECORD_PARSE_SCHEMA
     raw = spark.read.schema(RECORD_PARSE_SCHEMA).option("mode", "PERMISSIVE").json(path)
     return raw.select(*[F.col(f"`{f.name}`").alias(f.name) for f in RECORD_PARSE_SCHEMA.fields]) \
         .select(*typed_fields_of_columns())
@@ -129,5 +129,4 @@ def records_from_json_files(spark, path: str) -> DataFrame:
 
 def typed_fields_of_columns() -> list[Column]:
     """The 57 typed object columns from a frame already holding the parse-schema columns."""
-    from vitrine.schemas import OBJECT_FIELDS
     return [(F.col(n).try_cast("bigint") if k == "bigint" else F.col(n)).alias(n) for n, k in OBJECT_FIELDS]
