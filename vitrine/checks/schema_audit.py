@@ -43,10 +43,12 @@ def audit_json_records(records: DataFrame, contract: Sequence[tuple[str, str]],
     position = F.create_map(*[x for i, k in enumerate(folded) for x in (F.lit(k), F.lit(i))])
     positions = F.filter(F.transform(keys, lambda k: F.element_at(position, F.lower(k))),
                          lambda p: p.isNotNull())
+    lowered = F.transform(keys, lambda k: F.lower(k))
     row_rules = recs.agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.array_sort(positions) != positions).alias("order"),
-        F.count_if(F.size(keys) != F.lit(len(contract))).alias("column_count"))
+        F.count_if(F.size(keys) != F.lit(len(contract))).alias("column_count"),
+        *[F.count_if(F.array_contains(lowered, F.lit(k))).alias(f"_p{i}") for i, k in enumerate(folded)])
     null_name = F.lit(None).cast("string")
     row_part = row_rules.select(F.inline(F.array(
         F.struct(F.lit("order").alias("rule"), null_name.alias("column_name"), F.col("order").alias("failures")),
@@ -59,19 +61,16 @@ def audit_json_records(records: DataFrame, contract: Sequence[tuple[str, str]],
     matched = entries.join(F.broadcast(contract_df), "_k", "left")
     accepted = F.create_map(*[x for t, ks in _ACCEPTED.items() for x in (F.lit(t), F.array(*map(F.lit, ks)))])
     bad_kind = (F.col("kind") != "null") & ~F.array_contains(F.element_at(accepted, F.col("type")), F.col("kind"))
-    events = matched.select(record_id, F.explode(F.array_compact(F.array(
-        F.when(F.col("name").isNull(), F.struct(F.lit("extra_column").alias("rule"), F.col("key").alias("column"))),
-        F.when(F.col("name").isNotNull(), F.struct(F.lit("present").alias("rule"), F.col("name").alias("column"))),
-        F.when(F.col("name").isNotNull() & bad_kind,
-               F.struct(F.lit("type").alias("rule"), F.col("name").alias("column")))))).alias("e"))
-    per_rule = events.groupBy(F.col("e.rule").alias("rule"), F.col("e.column").alias("column_name")).agg(
-        F.count_distinct(record_id).alias("failures"))
-    present = per_rule.where(F.col("rule") == "present").select(F.col("column_name").alias("name"),
-                                                                 F.col("failures").alias("_present"))
-    missing = (contract_df.select("name").join(present, "name", "left").crossJoin(row_rules.select("_n"))
-               .select(F.lit("missing_column").alias("rule"), F.col("name").alias("column_name"),
-                       (F.col("_n") - F.coalesce(F.col("_present"), F.lit(0))).alias("failures")))
-    out = row_part.unionByName(per_rule.where(F.col("rule") != "present")).unionByName(missing)
+    # Only the rare violating entries reach the grouped count.
+    events = matched.where(F.col("name").isNull() | bad_kind).select(
+        record_id, F.when(F.col("name").isNull(), "extra_column").otherwise("type").alias("rule"),
+        F.coalesce(F.col("name"), F.col("key")).alias("column_name"))
+    per_rule = events.groupBy("rule", "column_name").agg(F.count_distinct(record_id).alias("failures"))
+    missing = row_rules.select(F.inline(F.array(*[
+        F.struct(F.lit("missing_column").alias("rule"), F.lit(name).alias("column_name"),
+                 (F.col("_n") - F.col(f"_p{i}")).alias("failures"))
+        for i, (name, _) in enumerate(contract)])))
+    out = row_part.unionByName(per_rule).unionByName(missing)
     return out.where(F.col("failures") > 0).select("rule", "column_name", F.col("failures").cast("bigint"))
 
 
