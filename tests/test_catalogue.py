@@ -228,7 +228,7 @@ def test_schema_drift_audit(spark, base):
     got = {(r.rule, _none(r.column_name)): int(r.failures)
            for r in quality.schema_drift_audit(spark, base).toPandas().itertuples()}
     resp = pd.read_parquet(f"{base}/api_responses.parquet").drop_duplicates("response_id")
-    contract = {n.lower(): (i, n, "json_array" if n in NESTED_JSON_COLUMNS else t)
+    declared = {n.lower(): (i, n, "json_array" if n in NESTED_JSON_COLUMNS else t)
                 for i, (n, t) in enumerate(OBJECT_FIELDS)}
     accepted = {"bigint": {"integer"}, "boolean": {"boolean"}, "string": {"string"}, "json_array": {"array"}}
     counts = Counter()
@@ -243,20 +243,20 @@ def test_schema_drift_audit(spark, base):
             continue
         keys = [k for k, _ in pairs]
         folded = {k.lower() for k in keys}
-        for name_l, (_, name, _) in contract.items():
+        for name_l, (_, name, _) in declared.items():
             if name_l not in folded:
                 counts[("missing_column", name)] += 1
-        for k in sorted({k for k in keys if k.lower() not in contract}):
+        for k in sorted({k for k in keys if k.lower() not in declared}):
             counts[("extra_column", k)] += 1
-        pos = [contract[k.lower()][0] for k in keys if k.lower() in contract]
+        pos = [declared[k.lower()][0] for k in keys if k.lower() in declared]
         if pos != sorted(pos):
             counts[("order", None)] += 1
-        if len(keys) != len(contract):
+        if len(keys) != len(declared):
             counts[("column_count", None)] += 1
         bad = set()
         for k, v in pairs:
-            if k.lower() in contract:
-                _, name, t = contract[k.lower()]
+            if k.lower() in declared:
+                _, name, t = declared[k.lower()]
                 kind = json_kind(v)
                 if kind != "null" and kind not in accepted[t]:
                     bad.add(name)

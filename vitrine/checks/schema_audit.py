@@ -3,8 +3,8 @@
 Each record is parsed once into an ordered ``map<string, variant>``, which keeps
 every key in body order (repeated keys included) with its value, so the audit sees
 what a typed parse would hide: missing, extra and reordered keys, and values of
-the wrong JSON kind.  Names compare case-folded.  The contract is a list of
-(name, type) pairs; it is tiny and broadcast.
+the wrong JSON kind.  Names compare case-folded.  The declared schema is a list
+of (name, type) pairs; it is tiny and broadcast.
 """
 
 from __future__ import annotations
@@ -21,20 +21,20 @@ _ACCEPTED = {"bigint": ("integer",), "boolean": ("boolean",), "string": ("string
              "json_array": ("array",)}
 
 
-def audit_json_records(records: DataFrame, contract: Sequence[tuple[str, str]], body: str = "body",
+def audit_json_records(records: DataFrame, declared: Sequence[tuple[str, str]], body: str = "body",
                        record_id: str = "response_id") -> DataFrame:
     """(rule, column_name, failures) for rules with failures.
 
-    Rules: ``missing_column`` (contract name absent), ``extra_column`` (key outside the
-    contract), ``order`` (present contract keys out of contract order), ``type``
+    Rules: ``missing_column`` (declared name absent), ``extra_column`` (key outside the
+    declared schema), ``order`` (present declared keys out of declared order), ``type``
     (present value of another JSON kind) and ``column_count`` (key count differs from
-    the contract's).  ``contract`` types are ``bigint``, ``boolean``, ``string`` or
+    the declared count).  ``declared`` types are ``bigint``, ``boolean``, ``string`` or
     ``json_array`` (array or null).  ``records`` should hold JSON objects only.
     """
     spark = records.sparkSession
-    folded = [n.lower() for n, _ in contract]
-    contract_df = spark.createDataFrame(
-        [(n.lower(), n, t) for n, t in contract], "_k string, name string, type string")
+    folded = [n.lower() for n, _ in declared]
+    declared_df = spark.createDataFrame(
+        [(n.lower(), n, t) for n, t in declared], "_k string, name string, type string")
     recs = records.select(record_id, F.from_json(body, "map<string, variant>").alias("_m")) \
         .where(F.col("_m").isNotNull())
     keys = F.map_keys("_m")
@@ -47,7 +47,7 @@ def audit_json_records(records: DataFrame, contract: Sequence[tuple[str, str]],
     row_rules = recs.agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.array_sort(positions) != positions).alias("order"),
-        F.count_if(F.size(keys) != F.lit(len(contract))).alias("column_count"),
+        F.count_if(F.size(keys) != F.lit(len(declared))).alias("column_count"),
         *[F.count_if(F.array_contains(lowered, F.lit(k))).alias(f"_p{i}") for i, k in enumerate(folded)])
     null_name = F.lit(None).cast("string")
     row_part = row_rules.select(F.inline(F.array(
@@ -55,10 +55,10 @@ def audit_json_records(records: DataFrame, contract: Sequence[tuple[str, str]],
         F.struct(F.lit("column_count").alias("rule"), null_name.alias("column_name"),
                  F.col("column_count").alias("failures")))))
 
-    # Key rules: one row per (record, key) with its kind, matched to the broadcast contract.
+    # Key rules: one row per (record, key) with its kind, matched to the broadcast declared schema.
     entries = recs.select(record_id, F.explode("_m").alias("key", "value")).select(
         record_id, "key", F.lower("key").alias("_k"), json_kind(F.col("value")).alias("kind"))
-    matched = entries.join(F.broadcast(contract_df), "_k", "left")
+    matched = entries.join(F.broadcast(declared_df), "_k", "left")
     accepted = F.create_map(*[x for t, ks in _ACCEPTED.items() for x in (F.lit(t), F.array(*map(F.lit, ks)))])
     bad_kind = (F.col("kind") != "null") & ~F.array_contains(F.element_at(accepted, F.col("type")), F.col("kind"))
     # Only the rare violating entries reach the grouped count.
@@ -69,7 +69,7 @@ def audit_json_records(records: DataFrame, contract: Sequence[tuple[str, str]],
     missing = row_rules.select(F.inline(F.array(*[
         F.struct(F.lit("missing_column").alias("rule"), F.lit(name).alias("column_name"),
                  (F.col("_n") - F.col(f"_p{i}")).alias("failures"))
-        for i, (name, _) in enumerate(contract)])))
+        for i, (name, _) in enumerate(declared)])))
     out = row_part.unionByName(per_rule).unionByName(missing)
     return out.where(F.col("failures") > 0).select("rule", "column_name", F.col("failures").cast("bigint"))
 

@@ -445,5 +445,5 @@ def schema_drift_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of OK response bodies breaking each rule of the declared object schema."""
     ok = responses.distinct_responses(responses.ok_responses(
         _responses(spark, base_dir).select("response_id", "http_status", "body")))
-    contract = [(n, "json_array" if n in NESTED_JSON_COLUMNS else t) for n, t in OBJECT_FIELDS]
-    return audit_json_records(ok, contract)
+    declared = [(n, "json_array" if n in NESTED_JSON_COLUMNS else t) for n, t in OBJECT_FIELDS]
+    return audit_json_records(ok, declared)
