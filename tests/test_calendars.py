@@ -90,3 +90,20 @@ def test_surrogate_key_golden_hashes(spark):
             b=surrogate_key(F.lit("a"), F.lit(None).cast("string"), F.lit("c")))
     assert r.a == "7b193b3d33184464106f41ddf733783b"
     assert r.b == "4f32a73dc87b7bbb7a654d8898d58c7e"
+
+
+def test_date_jobs_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from vitrine.plans import calendar_jobs, quality
+    jobs = [calendar_jobs.request_day_spine, calendar_jobs.request_date_parts, calendar_jobs.request_times_local,
+            calendar_jobs.request_epoch_seconds, calendar_jobs.periods_since_update, calendar_jobs.date_dimension,
+            quality.check_missing_request_days, quality.check_daily_request_anomalies, quality.check_recent_requests]
+    utc = {fn.__name__: sorted(tuple(r) for r in fn(spark, small_dir).collect()) for fn in jobs}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for fn in jobs:
+            assert sorted(tuple(r) for r in fn(spark, small_dir).collect()) == utc[fn.__name__], fn.__name__
+        r = spark.range(1).select(D.periods_since(F.lit("2024-01-31 23:50:00"), "hour",
+                                                  as_of="2024-02-01 00:10:00").alias("h")).first()
+        assert r.h == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -166,9 +166,9 @@ def data_for_every_n_datepart(df: DataFrame, date_col: str, date_part: str = "da
             bounds = bounds.withColumn("start", D.lit_date(test_start_date))
         if test_end_date is not None:
             bounds = bounds.withColumn("end", D.lit_date(test_end_date))
-    bounds = bounds.withColumn("start", F.date_trunc(trunc_unit, "start").cast("date"))
+    bounds = bounds.withColumn("start", D.truncate_date("start", trunc_unit))
     spine = date_spine_between(bounds, "start", "end", part).withColumnRenamed(f"date_{part}", "period_start")
-    periods = data.select(F.date_trunc(trunc_unit, "_d").cast("date").alias("period_start")).distinct()
+    periods = data.select(D.truncate_date("_d", trunc_unit).alias("period_start")).distinct()
     if interval and interval > 1:
         start = bounds.select("start")
         def bucket(frame):
@@ -214,7 +214,7 @@ def within_n_moving_stdevs(df: DataFrame, column: str, date_column: str, group_b
     """
     upper = sigma_threshold_upper if sigma_threshold_upper is not None else sigma_threshold
     lower = sigma_threshold_lower if sigma_threshold_lower is not None else -sigma_threshold
-    p = F.date_trunc(period, col(date_column)).cast("date").alias("period_start")
+    p = D.truncate_date(col(date_column), period).alias("period_start")
     sums = df.groupBy(*group_by, p).agg(F.sum(col(column)).alias("_sum"))
     metric = log_natural("_sum") if take_logs else F.col("_sum").cast("double")
     # The window runs over per-period sums (one row per period and group), not raw rows.

@@ -206,14 +206,38 @@ def tomorrow(date=None, as_of=None) -> Column:
 _TRUNC_UNITS = ("YEAR", "QUARTER", "MONTH", "WEEK", "DAY", "HOUR", "MINUTE", "SECOND")
 
 
+def truncate(ts, unit: str) -> Column:
+    """Start of the period holding a wall-clock timestamp or date, as ``timestamp_ntz``.
+
+    Unlike ``date_trunc``, whose result is zoned, this is independent of the session
+    time zone.  Weeks start on Monday.
+    """
+    unit = unit.upper()
+    if unit not in _TRUNC_UNITS:
+        raise ValueError(f"unsupported unit {unit!r}")
+    t = _c(ts).cast("timestamp_ntz")
+    if unit in ("YEAR", "QUARTER", "MONTH", "WEEK"):
+        return F.trunc(t.cast("date"), unit).cast("timestamp_ntz")
+    if unit == "DAY":
+        return t.cast("date").cast("timestamp_ntz")
+    zero = F.lit(0)
+    hour = F.hour(t)
+    minute = F.minute(t) if unit in ("MINUTE", "SECOND") else zero
+    second = F.floor(F.second(t)) if unit == "SECOND" else zero
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), hour, minute, second)
+
+
+def truncate_date(d, unit: str) -> Column:
+    """Start of the day, week (Monday), month, quarter or year holding a date, as a date."""
+    return truncate(d, unit).cast("date")
+
+
 def periods_since(col, period: str = "day", as_of=None) -> Column:
     """Period boundaries crossed from ``col`` to ``as_of``: the difference of both values
     truncated to the period (weeks start on Monday), counted in that period."""
     unit = period.upper()
-    if unit not in _TRUNC_UNITS:
-        raise ValueError(f"unsupported period {period!r}")
-    start = F.date_trunc(unit, _c(col).cast("timestamp_ntz")).cast("timestamp_ntz")
-    end = F.date_trunc(unit, _lit_ts(as_of)).cast("timestamp_ntz")
+    start = truncate(col, unit)
+    end = truncate(_lit_ts(as_of), unit)
     if unit == "QUARTER":
         return (F.timestamp_diff("MONTH", start, end) / 3).cast("int")
     return F.timestamp_diff(unit, start, end).cast("int")
