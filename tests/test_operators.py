@@ -165,6 +165,15 @@ def test_connected_components_through_a_hub(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1), 6: (6, 1), 7: (7, 1)}
 
 
+def test_connected_components_converge_fast_on_a_chain(spark):
+    n = 200
+    nodes = spark.range(1, n + 1).select(F.col("id").cast("int").alias("node"))
+    links = spark.range(1, n).selectExpr("cast(id as int) as node", "cast(id as string) as via").union(
+        spark.range(1, n).selectExpr("cast(id + 1 as int) as node", "cast(id as string) as via"))
+    got = connected_components(nodes, links, max_iterations=20).collect()
+    assert len(got) == n and all(r.group_id == 1 and r.group_size == n for r in got)
+
+
 def test_nested_measurement_cases(spark):
     data = [(1, '[{"elementName":"Overall","elementDescription":null,"elementMeasurements":{"Height":10.5,"Width":4}}]'),
             (2, '[{"elementName":"Frame","elementMeasurements":{"Height":3,"Depth":2}},'

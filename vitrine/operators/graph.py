@@ -5,8 +5,10 @@ Instead of materialising item-item edges, which explodes for attributes shared b
 many items, labels flow item -> attribute -> item: each attribute takes the
 smallest label of its items and each item the smallest label of its attributes.
 Both steps are aggregations with map-side combining, so a hub attribute shared by
-a third of all items costs one partial row per partition.  Lineage is cut with
-reliable checkpoints every iteration.
+a third of all items costs one partial row per partition.  After each propagation
+step every item also takes the label of its label (pointer jumping), which shortens
+long chains geometrically, so chains converge in about log2(n) rounds rather than n.
+Lineage is cut with reliable checkpoints.
 """
 
 from __future__ import annotations
@@ -30,9 +32,14 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
     for i in range(max_iterations):
         via_label = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
         proposed = edges.join(via_label, "v").groupBy("n").agg(F.min("vlabel").alias("proposed"))
-        updated = (labels.join(proposed, "n", "left")
-                   .select("n", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("_changed")))
+        stepped = (labels.join(proposed, "n", "left")
+                   .select("n", F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("proposed", "label")).alias("label")))
+        # Pointer jumping: a label is itself a node of the same component; take its label.
+        hop = stepped.select(F.col("n").alias("_l"), F.col("label").alias("_ll"))
+        updated = (stepped.join(hop, stepped["label"] == hop["_l"], "left")
+                   .select("n", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
+                   .withColumn("_changed", F.col("label") < F.col("_old")).drop("_old"))
         if (i + 1) % checkpoint_every == 0:
             updated = updated.checkpoint()
         changed = updated.where("_changed").limit(1).count()
