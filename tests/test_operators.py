@@ -234,3 +234,59 @@ def test_survey_helpers(spark):
     got = {tuple(x) for x in audit_table_schema(df, column_list=["G", "v", "w"], ordered=True, column_count=2,
                                                 types={"v": "bigint"}, forbidden=["g"]).collect()}
     assert got == {("missing_column", "w"), ("order", None), ("forbidden_column", "g"), ("type", "v")}
+
+
+def test_listing_positions_choose_pages_and_reject_incomplete_listings(spark):
+    from vitrine.sources import listing
+    t = dt.datetime
+    pages = spark.createDataFrame([
+        (1, 0, t(2026, 1, 1, 1), 200, [5, 3]),
+        (1, 1, t(2026, 1, 1, 2), 503, None),          # page 1 of listing 1 never succeeded
+        (2, 1, t(2026, 1, 2, 1), 200, [9, 9, 4]),     # page order differs from row order
+        (2, 0, t(2026, 1, 2, 1), 200, [7]),
+        (2, 0, t(2026, 1, 2, 3), 200, [8, 1]),        # a later good fetch of the same page wins
+        (2, 0, t(2026, 1, 2, 3), 200, [8, 1]),        # an exact repeat
+        (2, 2, t(2026, 1, 2, 0), 429, None),          # a failed attempt next to the good one
+        (2, 2, t(2026, 1, 2, 4), 200, [2]),
+    ], "listing_id bigint, page_no bigint, fetched_at timestamp_ntz, http_status int, object_ids array<bigint>")
+    got = sorted(tuple(r) for r in listing.listing_positions(pages).collect())
+    assert got == [(2, 0, 8), (2, 1, 1), (2, 2, 9), (2, 3, 9), (2, 4, 4), (2, 5, 2)]
+    assert [tuple(r) for r in listing.rejected_listings(pages).collect()] == [(1, 1, 1)]
+    assert listing.failed_attempts(pages).count() == 2
+    first = sorted(tuple(r) for r in listing.first_listed_ids(pages, n=3).collect())
+    assert first == [(2, 0, 8), (2, 1, 1), (2, 2, 9)]
+    kept = sorted(tuple(r) for r in listing.listing_positions(pages, reject_invalid=False, listing_id=1).collect())
+    assert kept == [(1, 0, 5), (1, 1, 3)]
+    changes = sorted(tuple(r) for r in listing.listing_changes(pages, 1, 2).collect())
+    assert changes == [(1, "added"), (2, "added"), (3, "removed"), (4, "added"), (5, "removed"), (8, "added"),
+                       (9, "added")]
+
+
+def test_response_outcomes_and_record_parsing(spark):
+    from vitrine.sources import responses
+    t = dt.datetime(2026, 1, 1)
+    # Bodies made up for the test: an old API shape, escaped and raw accents, a cut-off body.
+    old_shape = '{"objectID": 7, "objectBeginDate": "1890", "galleryNumber": "12", "audioGuideId": 3, "title": "Caf\\u00e9"}'
+    raw = '{"objectID": 7, "objectBeginDate": 1890, "GalleryNumber": "12", "title": "Café", "isHighlight": "true",' \
+          ' "tags": [{"term": "Cats"}], "measurements": {"elementName": "Lone"}, "dimensions": 12.5}'
+    rows = [(1, 1, 7, t, 200, old_shape), (2, 1, 7, t, 200, raw), (2, 1, 7, t, 200, raw),
+            (3, 1, 8, t, 200, '{"objectID": 8, "title": "Cut'), (4, 1, 9, t, 404, '{"message": "Not Found"}'),
+            (5, 1, 9, t, 503, "<html>busy</html>"), (6, 1, 9, t, None, None)]
+    df = spark.createDataFrame(rows, "response_id bigint, run_id bigint, object_id bigint, requested_at timestamp_ntz,"
+                                     " http_status int, body string")
+    outcomes = {r.response_id: r.outcome for r in responses.with_outcome(responses.distinct_responses(df)).collect()}
+    assert outcomes == {1: "ok", 2: "ok", 3: "invalid_body", 4: "not_found", 5: "http_error", 6: "transport_error"}
+    recs = {r.response_id: r for r in responses.parsed_ok_records(df).collect()}
+    assert sorted(recs) == [1, 2]
+    a, b = recs[1], recs[2]
+    assert (a.objectBeginDate, b.objectBeginDate) == (1890, 1890)
+    assert a.GalleryNumber is None and b.GalleryNumber == "12"
+    assert a.title == b.title == "Café"
+    assert b.isHighlight is None
+    assert b.dimensions == "12.5"
+    assert json_loads(b.tags) == [{"term": "Cats"}] and json_loads(b.measurements) == {"elementName": "Lone"}
+
+
+def json_loads(text):
+    import json
+    return json.loads(text)
