@@ -43,12 +43,14 @@ def audit_json_records(records: DataFrame, declared: Sequence[tuple[str, str]],
     position = F.create_map(*[x for i, k in enumerate(folded) for x in (F.lit(k), F.lit(i))])
     positions = F.filter(F.transform(keys, lambda k: F.element_at(position, F.lower(k))),
                          lambda p: p.isNotNull())
-    lowered = F.transform(keys, lambda k: F.lower(k))
-    row_rules = recs.agg(
+    # Per-record arrays are computed once, then read by every aggregate.
+    per_record = recs.select(F.transform(keys, lambda k: F.lower(k)).alias("_lk"),
+                             positions.alias("_pos"), F.size(keys).alias("_nk"))
+    row_rules = per_record.agg(
         F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.array_sort(positions) != positions).alias("order"),
-        F.count_if(F.size(keys) != F.lit(len(declared))).alias("column_count"),
-        *[F.count_if(F.array_contains(lowered, F.lit(k))).alias(f"_p{i}") for i, k in enumerate(folded)])
+        F.count_if(F.array_sort("_pos") != F.col("_pos")).alias("order"),
+        F.count_if(F.col("_nk") != F.lit(len(declared))).alias("column_count"),
+        *[F.count_if(F.array_contains("_lk", F.lit(k))).alias(f"_p{i}") for i, k in enumerate(folded)])
     null_name = F.lit(None).cast("string")
     row_part = row_rules.select(F.inline(F.array(
         F.struct(F.lit("order").alias("rule"), null_name.alias("column_name"), F.col("order").alias("failures")),

@@ -75,9 +75,12 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 # ----------------------------------------------------------------------------- upsert
 
 def start_upsert_stream(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True,
-                        buckets: int = 64, interval: str = "1 minute") -> StreamingQuery:
+                        buckets: int = 16, interval: str = "1 minute") -> StreamingQuery:
     """Merge each batch's OK responses into the current-record table at ``target``.
 
+    Size ``buckets`` to the table (about one bucket per gigabyte of records): a batch
+    rewrites only the buckets its objects fall into.
+
     Per batch the newest OK response per object (by ``requested_at``, then
     ``response_id``) is parsed and merged into the bucket-partitioned target, where it
     replaces an existing record only if it is newer, so late, older responses never win.
