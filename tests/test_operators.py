@@ -290,3 +290,17 @@ def test_response_outcomes_and_record_parsing(spark):
 def json_loads(text):
     import json
     return json.loads(text)
+
+
+def test_distinct_sketch_exact_for_small_groups(spark):
+    from vitrine.operators.sketches import approx_distinct
+    sizes = [1, 2, 10, 500, 999, 1000, 1500, 20000]
+    g = spark.createDataFrame([(s,) for s in sizes], "g int")
+    df = g.select("g", F.explode(F.sequence(F.lit(1), F.col("g"))).alias("i")).select(
+        "g", F.concat(F.lit("c"), (F.col("i") * 7919 + F.col("g")).cast("string")).alias("cid"))
+    est = {r.g: r.est for r in approx_distinct(df.union(df), ["g"], "cid", "est").collect()}
+    for s in sizes:
+        if s < 1000:
+            assert est[s] == s
+        else:
+            assert abs(est[s] - s) <= 0.05 * s
