@@ -107,3 +107,46 @@ def test_date_jobs_do_not_depend_on_the_session_time_zone(spark, small_dir):
         assert r.h == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_date_dimension_job_against_python_dates(spark, small_dir):
+    from vitrine.plans import calendar_jobs
+    rows = calendar_jobs.date_dimension(spark, small_dir).collect()
+    assert rows
+    days = [r.date_day for r in rows]
+    assert sorted(days) == [min(days) + dt.timedelta(i) for i in range(len(days))]
+    for r in rows:
+        d = r.date_day
+        sunday = d - dt.timedelta((d.weekday() + 1) % 7)
+        monday = d - dt.timedelta(d.weekday())
+        q0 = dt.date(d.year, 3 * ((d.month - 1) // 3) + 1, 1)
+        q_end = (dt.date(d.year + (q0.month + 3 > 12), (q0.month + 2) % 12 + 1, 1) - dt.timedelta(1))
+        m_end = (dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1) - dt.timedelta(1))
+        assert (r.prior_date_day, r.next_date_day) == (d - dt.timedelta(1), d + dt.timedelta(1))
+        assert r.prior_year_over_year_date_day == d - dt.timedelta(364)
+        assert r.day_of_week == d.isoweekday() and r.day_of_week_name == d.strftime("%A")
+        assert r.day_of_week_name_short == d.strftime("%a") and r.day_of_month == d.day
+        assert r.day_of_year == d.timetuple().tm_yday
+        assert (r.week_start_date, r.week_end_date) == (sunday, sunday + dt.timedelta(6))
+        assert r.week_of_year == (d.timetuple().tm_yday - 1) // 7 + 1
+        assert (r.iso_week_start_date, r.iso_week_end_date) == (monday, monday + dt.timedelta(6))
+        assert r.iso_week_of_year == d.isocalendar()[1]
+        assert (r.month_of_year, r.month_name, r.month_name_short) == (d.month, d.strftime("%B"), d.strftime("%b"))
+        assert (r.month_start_date, r.month_end_date) == (d.replace(day=1), m_end)
+        assert (r.quarter_of_year, r.quarter_start_date, r.quarter_end_date) == ((d.month - 1) // 3 + 1, q0, q_end)
+        assert (r.year_number, r.year_start_date, r.year_end_date) == (d.year, dt.date(d.year, 1, 1),
+                                                                        dt.date(d.year, 12, 31))
+
+
+def test_fiscal_jobs_cover_each_request_day_once(spark, small_dir):
+    from vitrine.plans import calendar_jobs
+    spine = {r.date_day for r in calendar_jobs.request_day_spine(spark, small_dir).collect()}
+    fy = calendar_jobs.fiscal_year_dates(spark, small_dir).collect()
+    assert sorted(r.date_day for r in fy) == sorted(spine)
+    for r in fy:
+        assert r.fiscal_year_start_date <= r.date_day <= r.fiscal_year_end_date
+        assert r.week_start_date <= r.date_day <= r.week_end_date and r.week_start_date.weekday() == 0
+        assert 1 <= r.fiscal_week_of_year <= 53
+    fp = calendar_jobs.fiscal_periods(spark, small_dir).collect()
+    assert sorted(r.date_day for r in fp) == sorted(spine)
+    assert all(1 <= r.fiscal_period_number <= 12 and 1 <= r.fiscal_week_of_period <= 5 for r in fp)

@@ -379,3 +379,22 @@ def test_object_version_history(spark, base):
         nxt = list(grp.valid_from.iloc[1:]) + [None]
         for a, b in zip(grp.valid_to, nxt):
             assert (pd.isna(a) and pd.isna(b)) or a == b
+
+
+def test_union_tables_by_pattern_keeps_every_row(spark, base):
+    from tests.reference_records import ok_records
+    out = catalogue.union_tables_by_pattern(spark, base)
+    counts = {r[0]: r[1] for r in out.groupBy("_source_relation").count().collect()}
+    assert counts == {"objects": len(objects(base)),
+                      "latest_objects": len({oid for _, oid, _, _ in ok_records(base).values()})}
+    assert out.columns == ["_source_relation", *OBJECT_COLUMNS]
+
+
+def test_collection_refresh_run_reports_eight_key_tests(spark, base):
+    from vitrine.plans import ingest
+    report = {(r.model, r.test): (r.failures, r.status) for r in ingest.collection_refresh_run(spark, base).collect()}
+    assert len(report) == 8
+    assert all((f == 0) == (s == "pass") for f, s in report.values())
+    deps = {(r.model, r.test): r.failures for r in models.model_key_tests(spark, base).collect()
+            if r.model == "departments_base"}
+    assert {k: v[0] for k, v in report.items() if k[0] == "departments_base"} == deps
