@@ -29,12 +29,16 @@ from vitrine.session import new_run_dir
 WINDOW = "10 minutes"
 
 
-def response_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch: a backlog is worked off in bounded batches (also under the
+# available-now trigger), so a batch that is cached for its two outputs stays small.
+MAX_FILES_PER_TRIGGER = 256
+
+
+def response_stream(spark: SparkSession, path: str,
+                    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The response log at ``path`` (a folder or file glob of Parquet files) as a stream."""
-    reader = spark.readStream.schema(API_RESPONSES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return (spark.readStream.schema(API_RESPONSES_SCHEMA)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
 
 
 def _start(stream: DataFrame, writer_fn, checkpoint: str, output_mode: str = "append",
