@@ -304,3 +304,19 @@ def test_distinct_sketch_exact_for_small_groups(spark):
             assert est[s] == s
         else:
             assert abs(est[s] - s) <= 0.05 * s
+
+
+def test_check_suite_thresholds_and_where(spark):
+    from vitrine.checks.suite import CheckSuite, FrameCheck, RowCheck, Thresholds
+    df = spark.createDataFrame([(i, None if i % 4 == 0 else i, i % 3) for i in range(1, 101)], "id int, v int, g int")
+    suite = CheckSuite(row_checks=[
+        RowCheck("v_not_null", F.col("v").isNull()),
+        RowCheck("v_not_null_in_g0", F.col("v").isNull(), where=F.col("g") == 0),
+        RowCheck("v_small", F.col("v") > 90, thresholds=Thresholds(warn_if=">5", error_if=">20")),
+        RowCheck("v_tiny", F.col("v") > 10, thresholds=Thresholds(severity="warn")),
+    ], frame_checks=[FrameCheck("g_unique", lambda d: R.unique(d, "g"), thresholds=Thresholds(error_if=">100"))])
+    got = {r.check_name: (r.failures, r.status) for r in suite.run(df).collect()}
+    assert got == {"v_not_null": (25, "error"), "v_not_null_in_g0": (8, "error"), "v_small": (7, "warn"),
+                   "v_tiny": (67, "warn"), "g_unique": (3, "warn")}
+    rows_ = suite.failing_rows(df)
+    assert rows_["v_not_null_in_g0"].count() == 8
