@@ -320,3 +320,18 @@ def test_check_suite_thresholds_and_where(spark):
                    "v_tiny": (67, "warn"), "g_unique": (3, "warn")}
     rows_ = suite.failing_rows(df)
     assert rows_["v_not_null_in_g0"].count() == 8
+
+
+def test_completeness_exclusion_casing_summary_and_clock(spark):
+    from vitrine.functions import dates as D
+    days = spark.createDataFrame([(dt.date(2024, 1, d),) for d in (1, 2, 5, 8)], "d date")
+    missing = [r[0] for r in S.data_for_every_n_datepart(days, "d").collect()]
+    assert sorted(missing) == [dt.date(2024, 1, 3), dt.date(2024, 1, 4), dt.date(2024, 1, 6), dt.date(2024, 1, 7)]
+    weekdays = S.data_for_every_n_datepart(days, "d", exclusion_condition="dayofweek(period_start) NOT IN (1, 7)")
+    assert sorted(r[0] for r in weekdays.collect()) == [dt.date(2024, 1, 3), dt.date(2024, 1, 4)]
+    cult = spark.createDataFrame([("Dutch",), (None,)], "c string")
+    assert A.consistent_casing(cult, "c", display_inconsistent_columns=False).count() == 1
+    assert A.consistent_casing(cult.where("c is not null"), "c", display_inconsistent_columns=False).count() == 0
+    r = spark.range(1).select(D.now(as_of="2021-06-07 14:35:20").alias("n"),
+                              D.today(as_of="2021-06-07 05:00:00").alias("t")).first()
+    assert r.n == dt.datetime(2021, 6, 7, 7, 35, 20) and r.t == dt.date(2021, 6, 6)

@@ -196,11 +196,14 @@ def consistent_casing(df: DataFrame, column: str, display_inconsistent_columns:
     """Values that occur in more than one letter case.
 
     With ``display_inconsistent_columns`` one row per lower-cased value with its number
-    of distinct spellings; otherwise one summary row when any exists.
+    of distinct spellings.  Otherwise one summary row when any value is inconsistent or
+    any value is NULL.
     """
-    distinct = df.where(col(column).isNotNull()).select(col(column).alias("value")).distinct()
-    per_lower = (distinct.groupBy(F.lower("value").alias("value_lower"))
+    distinct = df.select(col(column).alias("value")).distinct()
+    per_lower = (distinct.where(F.col("value").isNotNull()).groupBy(F.lower("value").alias("value_lower"))
                  .agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") > 1))
     if display_inconsistent_columns:
         return per_lower
-    return per_lower.agg(F.count(F.lit(1)).alias("inconsistent_values")).where("inconsistent_values > 0")
+    inconsistent = per_lower.agg(F.count(F.lit(1)).alias("inconsistent_values"))
+    nulls = distinct.agg(F.count_if(F.col("value").isNull()).alias("null_values"))
+    return inconsistent.crossJoin(nulls).where("inconsistent_values > 0 OR null_values > 0")

@@ -148,12 +148,19 @@ def grouped_recent_data(df: DataFrame, group_by: Sequence[str], timestamp_column
 # ----------------------------------------------------------------------------- completeness
 
 def data_for_every_n_datepart(df: DataFrame, date_col: str, date_part: str = "day", interval: int | None = None,
-                              test_start_date=None, test_end_date=None, row_condition=None) -> DataFrame:
+                              test_start_date=None, test_end_date=None, row_condition=None,
+                              exclusion_condition: str | None = None) -> DataFrame:
     """Periods (of ``interval`` x ``date_part`` from the start) with no rows.
 
     Bounds default to the data's first and last date, the end exclusive; the start is
-    truncated to the period.
+    truncated to the period.  ``exclusion_condition`` (SQL over ``period_start``) keeps
+    only the missing periods for which it is true, e.g. to ignore weekends.
     """
+    missing = _missing_periods(df, date_col, date_part, interval, test_start_date, test_end_date, row_condition)
+    return missing.where(exclusion_condition) if exclusion_condition else missing
+
+
+def _missing_periods(df, date_col, date_part, interval, test_start_date, test_end_date, row_condition):
     data = where(df, row_condition).select(F.to_date(col(date_col)).alias("_d")).where("_d is not null")
     part = date_part
     trunc_unit = {"day": "day", "week": "week", "month": "month", "quarter": "quarter", "year": "year"}[part]

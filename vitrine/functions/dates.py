@@ -243,6 +243,18 @@ def periods_since(col, period: str = "day", as_of=None) -> Column:
     return F.timestamp_diff(unit, start, end).cast("int")
 
 
+def now(tz: str = DEFAULT_TZ, as_of=None) -> Column:
+    """Wall-clock time in ``tz`` of the UTC instant ``as_of`` (default: the query's start time)."""
+    utc = _lit_ts(as_of) if as_of is not None else F.convert_timezone(
+        F.lit("UTC"), F.current_timestamp()).cast("timestamp_ntz")
+    return convert_timezone(utc, tz, "UTC")
+
+
+def today(tz: str = DEFAULT_TZ, as_of=None) -> Column:
+    """Date in ``tz`` of the UTC instant ``as_of`` (default: the query's start time)."""
+    return now(tz, as_of).cast("date")
+
+
 def lit_date(value) -> Column:
     return _lit_date(value)
 
