@@ -121,7 +121,8 @@ def merge_newest_into_buckets(updates: DataFrame, target: str, staging: str, key
         combined = old.unionByName(upd)
     else:
         combined = upd
-    newest = deduplicate(combined, [key], order_by)
+    # One writer task per bucket: each touched bucket is rewritten as one file set.
+    newest = deduplicate(combined, [key], order_by).repartition("_bucket")
     newest.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
     staged = spark.read.parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
