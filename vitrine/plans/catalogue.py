@@ -171,6 +171,18 @@ def latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("_q")[2].alias("p99"))
 
 
+# Latency histogram: 20 buckets of 100 ms over [0, 2000) ms.
+LATENCY_HISTOGRAM_RANGE = (0, 2000, 20)
+
+
+def latency_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Responses per run and 100 ms latency bucket (0 below 0 ms, 21 from 2000 ms)."""
+    lo, hi, n = LATENCY_HISTOGRAM_RANGE
+    return (_latencies(spark, base_dir)
+            .select("run_id", numeric.width_bucket("latency_ms", lo, hi, n).alias("bucket"))
+            .groupBy("run_id", "bucket").agg(F.count(F.lit(1)).alias("responses")))
+
+
 def approx_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate q50, q95, q99 latency per run (observed values, rank error << 1%)."""
     out = sketches.approx_quantiles(_latencies(spark, base_dir), ["run_id"], "latency_ms",

@@ -216,3 +216,30 @@ def collection_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
                                      path=f"{run_dir}/departments")
     raw_departments = departments.select("departmentId", F.col("departmentName").alias("displayName"))
     return models.build_key_test_report(models.build_models(raw_departments, objects))
+
+
+# ----------------------------------------------------------------------------- refetch planning
+
+# Fixed reference time and age limit of the staleness report.
+STALE_AS_OF = "2026-07-01 00:00:00"
+STALE_AFTER_DAYS = 90
+
+
+def never_fetched_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of the latest valid listing that no run has fetched successfully, with their first position."""
+    pages = read_table(spark, base_dir, "listing_pages")
+    listed = (listing.first_listed_ids(pages, n=None)
+              .groupBy("listing_id", "object_id").agg(F.min("pos").alias("pos")))
+    ok = (responses.ok_responses(read_table(spark, base_dir, "api_responses")
+                                 .select("object_id", "http_status", "body"))
+          .select("object_id").distinct())
+    return listed.join(ok, "object_id", "left_anti").select("listing_id", "object_id", "pos")
+
+
+def stale_object_records(spark: SparkSession, base_dir: str, as_of: str = STALE_AS_OF,
+                         max_age_days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Objects whose newest OK response was requested more than ``max_age_days`` before ``as_of``."""
+    latest = responses.latest_ok_responses(read_table(spark, base_dir, "api_responses"))
+    limit = F.timestamp_add("DAY", F.lit(-max_age_days), F.lit(as_of).cast("timestamp_ntz"))
+    return (latest.where(F.col("requested_at") < limit)
+            .select("object_id", F.col("requested_at").alias("last_ok_requested_at"), "run_id"))
