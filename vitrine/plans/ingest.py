@@ -85,7 +85,8 @@ def pending_fetch_ids(spark: SparkSession, base_dir: str, run_id: int | None = N
         run = _select_run(runs.where(F.col("status") != "succeeded"), None)
     else:
         run = _select_run(runs, run_id)
-    run = run.select("run_id", "listing_id", "sample_size")
+    # The chosen run is one row; broadcasting it keeps the listing's rows (all one key) spread.
+    run = F.broadcast(run.select("run_id", "listing_id", "sample_size"))
     positions = listing.listing_positions(pages.join(run.select("listing_id"), "listing_id", "left_semi"),
                                           reject_invalid=False)
     sample = (positions.join(run, "listing_id")
@@ -158,7 +159,7 @@ def load_departments(spark: SparkSession, base_dir: str, target: str | None = No
 def run_records(resp: DataFrame, runs: DataFrame, run_id: int | None = None) -> DataFrame:
     """Parsed records of one run's distinct OK responses (default: latest started run with one)."""
     ok = responses.ok_responses(resp.select("response_id", "run_id", "requested_at", "http_status", "body"))
-    run = _select_run(runs, run_id, candidates=ok.select("run_id").distinct()).select("run_id")
+    run = F.broadcast(_select_run(runs, run_id, candidates=ok.select("run_id").distinct()).select("run_id"))
     return responses.parse_records(responses.distinct_responses(ok.join(run, "run_id", "left_semi")))
 
 
@@ -204,7 +205,7 @@ def collection_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "listing_pages")
     runs = read_table(spark, base_dir, "fetch_runs")
     resp = read_table(spark, base_dir, "api_responses")
-    run = _select_run(runs, None).select("run_id", "listing_id", "sample_size")
+    run = F.broadcast(_select_run(runs, None).select("run_id", "listing_id", "sample_size"))
     positions = listing.listing_positions(pages.join(run.select("listing_id"), "listing_id", "left_semi"))
     sample = (positions.join(run, "listing_id")
               .where(F.col("sample_size").isNull() | (F.col("pos") < F.col("sample_size")))

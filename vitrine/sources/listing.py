@@ -74,7 +74,9 @@ def listing_positions(pages: DataFrame, reject_invalid: bool = True,
     with_ids = chosen.join(offsets.select("listing_id", "page_no", "offset"),
                            ["listing_id", "page_no"])
     if reject_invalid:
-        with_ids = with_ids.join(rejected_listings(pages).select("listing_id"), "listing_id", "left_anti")
+        # One row per rejected snapshot: broadcast, since every page of a listing shares its key.
+        rejected = F.broadcast(rejected_listings(pages).select("listing_id"))
+        with_ids = with_ids.join(rejected, "listing_id", "left_anti")
     exploded = with_ids.select(
         "listing_id", "offset", F.posexplode("object_ids").alias("idx", "object_id"))
     out = exploded.select("listing_id", (F.col("offset") + F.col("idx")).cast("bigint").alias("pos"),
@@ -92,7 +94,7 @@ def first_listed_ids(pages: DataFrame, listing_id: int | None = None, n: int | N
     """
     if listing_id is not None:
         return listing_positions(pages, listing_id=listing_id, limit=n)
-    latest = pages.agg(F.max("listing_id").alias("listing_id"))
+    latest = F.broadcast(pages.agg(F.max("listing_id").alias("listing_id")))
     scoped = pages.join(latest, "listing_id", "left_semi")
     return listing_positions(scoped, limit=n)
 
