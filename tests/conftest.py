@@ -19,6 +19,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", f"{work}/checkpoints")
+               .config("spark.sql.warehouse.dir", f"{work}/warehouse")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .getOrCreate())

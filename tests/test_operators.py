@@ -335,3 +335,21 @@ def test_completeness_exclusion_casing_summary_and_clock(spark):
     r = spark.range(1).select(D.now(as_of="2021-06-07 14:35:20").alias("n"),
                               D.today(as_of="2021-06-07 05:00:00").alias("t")).first()
     assert r.n == dt.datetime(2021, 6, 7, 7, 35, 20) and r.t == dt.date(2021, 6, 6)
+
+
+def test_full_refresh_keeps_the_table_definition(spark, tmp_path):
+    from vitrine.sources import sinks
+    spark.sql("CREATE DATABASE IF NOT EXISTS refresh_test")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "departmentId bigint, departmentName string")
+    out = sinks.full_refresh(first, table="refresh_test.departments")
+    assert out.count() == 2
+    second = spark.createDataFrame([("c", 3)], "DEPARTMENTNAME string, departmentid int")
+    out = sinks.full_refresh(second, table="refresh_test.departments")
+    assert out.columns == ["departmentId", "departmentName"] and dict(out.dtypes)["departmentId"] == "bigint"
+    assert [tuple(r) for r in out.collect()] == [(3, "c")]
+    with pytest.raises(sinks.SchemaMismatch):
+        sinks.full_refresh(spark.createDataFrame([(1,)], "departmentId bigint"), table="refresh_test.departments")
+    assert [tuple(r) for r in spark.table("refresh_test.departments").collect()] == [(3, "c")]
+    path = str(tmp_path / "t")
+    sinks.full_refresh(first, path=path)
+    assert sorted(tuple(r) for r in sinks.full_refresh(second, path=path).collect()) == [(3, "c")]
