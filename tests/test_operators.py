@@ -353,3 +353,46 @@ def test_full_refresh_keeps_the_table_definition(spark, tmp_path):
     path = str(tmp_path / "t")
     sinks.full_refresh(first, path=path)
     assert sorted(tuple(r) for r in sinks.full_refresh(second, path=path).collect()) == [(3, "c")]
+
+
+def test_records_from_landed_json_files(spark, tmp_path):
+    from vitrine.sources import responses
+    from vitrine.schemas import OBJECT_COLUMNS
+    # Records made up for the test, one JSON object per line as landed by a fetch.
+    lines = ['{"objectID": 1, "title": "A", "isHighlight": true, "tags": [{"term": "x"}], "objectBeginDate": "1900"}',
+             '{"objectID": 2, "title": "B", "extra": 1}']
+    (tmp_path / "landed.json").write_text("\n".join(lines) + "\n")
+    out = responses.records_from_json_files(spark, str(tmp_path / "landed.json"))
+    assert out.columns == OBJECT_COLUMNS
+    rows_ = {r.objectID: r for r in out.collect()}
+    assert rows_[1].isHighlight is True and rows_[1].objectBeginDate == 1900
+    assert json_loads(rows_[1].tags) == [{"term": "x"}] and rows_[2].title == "B"
+
+
+def test_declared_checks(spark, small_dir):
+    from vitrine.checks.declared import failing_rows, run_declared
+    objects = spark.read.parquet(f"{small_dir}/objects.parquet")
+    specs = [
+        {"check": "not_null", "column": "objectID"},
+        {"check": "unique", "column": "objectID", "severity": "warn"},
+        {"check": "accepted_values", "column": "classification", "values": ["Prints", "Drawings"],
+         "where": "department = 'Works on Paper'", "error_if": ">100000"},
+        {"check": "values_between", "column": "objectBeginDate", "min_value": -5000, "max_value": 2100},
+        {"check": "statistic_between", "column": "objectBeginDate", "statistic": "mean", "min_value": 1400,
+         "max_value": 1900, "group_by": ["classification"], "name": "begin_year_mean"},
+    ]
+    report = [tuple(r) for r in run_declared(objects, specs).collect()]
+    names = [r[0] for r in report]
+    assert names == ["not_null_objectID", "unique_objectID", "accepted_values_classification",
+                     "values_between_objectBeginDate", "begin_year_mean"]
+    by = {r[0]: r for r in report}
+    assert by["not_null_objectID"][1:] == (0, "pass")
+    dup = objects.groupBy("objectID").count().where("count > 1").count()
+    assert by["unique_objectID"][1:] == (dup, "warn" if dup else "pass")
+    wop = objects.where("department = 'Works on Paper'")
+    bad = wop.where("classification IS NULL OR classification NOT IN ('Prints', 'Drawings')").count()
+    assert by["accepted_values_classification"][1] == bad
+    assert by["accepted_values_classification"][2] == ("warn" if bad else "pass")
+    assert failing_rows(objects, specs)["accepted_values_classification"].count() == bad
+    with pytest.raises(ValueError):
+        run_declared(objects, [{"check": "no_such_check", "column": "x"}])

@@ -6,5 +6,6 @@
 * ``reconcile``  - comparisons between two tables.
 * ``series``     - ordered, recency, completeness and anomaly checks.
 * ``suite``      - many checks over one table in one job, with severities.
+* ``declared``   - checks declared as data (name, column, arguments, thresholds) run as a suite.
 * ``schema_audit`` - raw JSON records against a declared schema.
 """
