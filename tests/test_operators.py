@@ -396,3 +396,15 @@ def test_declared_checks(spark, small_dir):
     assert failing_rows(objects, specs)["accepted_values_classification"].count() == bad
     with pytest.raises(ValueError):
         run_declared(objects, [{"check": "no_such_check", "column": "x"}])
+
+
+def test_recency_checks(spark):
+    df = spark.createDataFrame([("a", dt.datetime(2024, 1, 30)), ("b", dt.datetime(2023, 12, 1)), ("c", None)],
+                               "g string, ts timestamp_ntz")
+    stale = S.recency(df, "ts", "day", 7, "2024-01-31 00:00:00", group_by=["g"])
+    assert [r.g for r in stale.collect()] == ["b"]
+    assert S.recency(df.where("g = 'a'"), "ts", "day", 7, "2024-01-31 00:00:00").count() == 0
+    assert S.recency(df.limit(0), "ts", "day", 7, "2024-01-31 00:00:00").count() == 0
+    assert S.recent_data(df.limit(0), "ts", "day", 1, "2024-01-31 00:00:00").count() == 1
+    future = spark.createDataFrame([(dt.datetime(2025, 1, 1),)], "ts timestamp_ntz")
+    assert S.recent_data(future, "ts", "day", 1, "2024-01-31 00:00:00").count() == 1

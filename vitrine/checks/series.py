@@ -110,7 +110,10 @@ def _with_next(data: DataFrame, order: Sequence[str], value: str, partition_by:
 
 def recency(df: DataFrame, field: str, datepart: str, interval: int, as_of, group_by: Sequence[str] = (),
             ignore_time_component: bool = False) -> DataFrame:
-    """Groups whose latest ``field`` is older than ``as_of`` minus the interval.  Empty input passes."""
+    """Groups whose latest ``field`` is older than ``as_of`` minus the interval.
+
+    Empty input passes, and so does a group whose values are all NULL.
+    """
     now = D.lit_ts(as_of)
     threshold = _minus(now, datepart, interval)
     latest = F.max(col(field))
@@ -119,8 +122,8 @@ def recency(df: DataFrame, field: str, datepart: str, interval: int, as_of, grou
     else:
         cond = F.col("most_recent") < threshold
     agg = df.groupBy(*group_by).agg(latest.alias("most_recent")) if group_by else \
-        df.agg(latest.alias("most_recent")).where(F.col("most_recent").isNotNull())
-    return agg.where(cond | F.col("most_recent").isNull())
+        df.agg(latest.alias("most_recent"))
+    return agg.where(cond)
 
 
 def recent_data(df: DataFrame, column: str, datepart: str, interval: int, as_of, row_condition=None) -> DataFrame:
