@@ -56,6 +56,19 @@ def page_offsets(chosen: DataFrame) -> DataFrame:
     return sized.withColumn("offset", F.sum("n").over(w) - F.col("n"))
 
 
+def page_summary(pages: DataFrame) -> DataFrame:
+    """One row per (listing_id, page_no): the chosen successful attempt's ids (NULL if none)
+    and whether the page ever succeeded, from a single aggregation.
+
+    The chosen attempt is the successful one with the latest ``fetched_at`` (then the
+    longer, then larger, id array), as in :func:`chosen_pages`.
+    """
+    good = (F.col("http_status") == 200) & F.col("object_ids").isNotNull()
+    rank = F.when(good, F.struct("fetched_at", F.size("object_ids"), "object_ids"))
+    return pages.groupBy("listing_id", "page_no").agg(
+        F.max(good.cast("int")).alias("ok"), F.max_by("object_ids", rank).alias("object_ids"))
+
+
 def listing_positions(pages: DataFrame, reject_invalid: bool = True,
                       listing_id: int | None = None, limit: int | None = None) -> DataFrame:
     """One row per listed position: (listing_id, pos, object_id).
@@ -64,23 +77,29 @@ def listing_positions(pages: DataFrame, reject_invalid: bool = True,
     keep every position.  With ``reject_invalid`` a listing with a page lacking any
     successful fetch yields no rows.  ``limit`` keeps positions ``pos < limit`` and
     skips pages that start at or after it before their ids are expanded.
+
+    Plan: one aggregation per page, a window over the narrow page rows (page offset
+    and listing validity; never over ids), a join back by page, and a parallel
+    explode of each page's ids.
     """
     if listing_id is not None:
         pages = pages.where(F.col("listing_id") == F.lit(listing_id))
-    chosen = chosen_pages(pages)
-    offsets = page_offsets(chosen)
-    if limit is not None:
-        offsets = offsets.where(F.col("offset") < F.lit(limit))
-    with_ids = chosen.join(offsets.select("listing_id", "page_no", "offset"),
-                           ["listing_id", "page_no"])
+    summary = page_summary(pages)
+    n = F.coalesce(F.size("object_ids"), F.lit(0))
+    cumulative = (Window.partitionBy("listing_id").orderBy("page_no")
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    narrow = summary.select("listing_id", "page_no", n.alias("n"), "ok").select(
+        "listing_id", "page_no",
+        (F.sum("n").over(cumulative) - F.col("n")).alias("offset"),
+        F.min("ok").over(Window.partitionBy("listing_id")).alias("listing_ok"))
     if reject_invalid:
-        # One row per rejected snapshot: broadcast, since every page of a listing shares its key.
-        rejected = F.broadcast(rejected_listings(pages).select("listing_id"))
-        with_ids = with_ids.join(rejected, "listing_id", "left_anti")
-    exploded = with_ids.select(
-        "listing_id", "offset", F.posexplode("object_ids").alias("idx", "object_id"))
-    out = exploded.select("listing_id", (F.col("offset") + F.col("idx")).cast("bigint").alias("pos"),
-                          "object_id")
+        narrow = narrow.where(F.col("listing_ok") == 1)
+    if limit is not None:
+        narrow = narrow.where(F.col("offset") < F.lit(limit))
+    with_ids = summary.where(F.col("ok") == 1).join(narrow.select("listing_id", "page_no", "offset"),
+                                                    ["listing_id", "page_no"])
+    exploded = with_ids.select("listing_id", "offset", F.posexplode("object_ids").alias("idx", "object_id"))
+    out = exploded.select("listing_id", (F.col("offset") + F.col("idx")).cast("bigint").alias("pos"), "object_id")
     if limit is not None:
         out = out.where(F.col("pos") < F.lit(limit))
     return out
