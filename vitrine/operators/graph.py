@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.session import work_root
+
 
 def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node", via: str = "via",
                          max_iterations: int = 100, checkpoint_every: int = 1) -> DataFrame:
@@ -26,6 +28,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
     singleton groups.  Iterates until no label changes (at most ``max_iterations``,
     after which it raises rather than return a partial answer).
     """
+    work_root(nodes.sparkSession)  # makes sure the session has a checkpoint folder
     edges = links.select(F.col(node).alias("n"), F.col(via).alias("v")).where(
         F.col("n").isNotNull() & F.col("v").isNotNull()).distinct().checkpoint()
     labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()

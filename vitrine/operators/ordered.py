@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import work_root
+
 
 def with_previous(df: DataFrame, order_by: Sequence[str], values: Sequence[str],
                   partition_by: Sequence[str] = (), buckets: int | None = None,
@@ -32,6 +34,7 @@ def with_previous(df: DataFrame, order_by: Sequence[str], values: Sequence[str],
             out = out.withColumn("_has_next", F.lead(F.lit(True)).over(w).isNotNull())
         return out
     spark = df.sparkSession
+    work_root(spark)  # makes sure the session has a checkpoint folder
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range buckets are materialised once so that both uses see the same assignment.
     ranged = df.repartitionByRange(n, *order_by).withColumn("_b", F.spark_partition_id()).checkpoint()
