@@ -66,7 +66,10 @@ def page_summary(pages: DataFrame) -> DataFrame:
     good = (F.col("http_status") == 200) & F.col("object_ids").isNotNull()
     rank = F.when(good, F.struct("fetched_at", F.size("object_ids"), "object_ids"))
     return pages.groupBy("listing_id", "page_no").agg(
-        F.max(good.cast("int")).alias("ok"), F.max_by("object_ids", rank).alias("object_ids"))
+        F.max(good.cast("int")).alias("ok"), F.max_by("object_ids", rank).alias("object_ids"),
+        # Attempts tied on time and size have equal sizes, so the size needs no array in its order.
+        F.coalesce(F.max(F.when(good, F.struct("fetched_at", F.size("object_ids"))))
+                   .getField("col2"), F.lit(0)).alias("n"))
 
 
 def listing_positions(pages: DataFrame, reject_invalid: bool = True,
@@ -85,10 +88,10 @@ def listing_positions(pages: DataFrame, reject_invalid: bool = True,
     if listing_id is not None:
         pages = pages.where(F.col("listing_id") == F.lit(listing_id))
     summary = page_summary(pages)
-    n = F.coalesce(F.size("object_ids"), F.lit(0))
     cumulative = (Window.partitionBy("listing_id").orderBy("page_no")
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    narrow = summary.select("listing_id", "page_no", n.alias("n"), "ok").select(
+    # The narrow branch reads only the sizes, so the id arrays are pruned from its aggregation.
+    narrow = summary.select("listing_id", "page_no", "n", "ok").select(
         "listing_id", "page_no",
         (F.sum("n").over(cumulative) - F.col("n")).alias("offset"),
         F.min("ok").over(Window.partitionBy("listing_id")).alias("listing_ok"))
@@ -96,8 +99,8 @@ def listing_positions(pages: DataFrame, reject_invalid: bool = True,
         narrow = narrow.where(F.col("listing_ok") == 1)
     if limit is not None:
         narrow = narrow.where(F.col("offset") < F.lit(limit))
-    with_ids = summary.where(F.col("ok") == 1).join(narrow.select("listing_id", "page_no", "offset"),
-                                                    ["listing_id", "page_no"])
+    ids = summary.where(F.col("ok") == 1).select("listing_id", "page_no", "object_ids")
+    with_ids = ids.join(narrow.select("listing_id", "page_no", "offset"), ["listing_id", "page_no"])
     exploded = with_ids.select("listing_id", "offset", F.posexplode("object_ids").alias("idx", "object_id"))
     out = exploded.select("listing_id", (F.col("offset") + F.col("idx")).cast("bigint").alias("pos"), "object_id")
     if limit is not None:
