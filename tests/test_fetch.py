@@ -52,3 +52,14 @@ def test_fetch_twice_gives_identical_tables(spark, tmp_path):
     assert outcome == {1: "ok", 2: "ok", 3: "ok", 4: "not_found", 5: "invalid_body", 6: "ok",
                        7: "transport_error", 8: "ok"}
     assert first.where(F.col("requested_at") > F.col("received_at")).count() == 0
+
+
+def test_fetch_respects_a_request_rate_cap(spark, tmp_path):
+    import time
+    cloudpickle.register_pickle_by_value(__import__(__name__))
+    ids = spark.createDataFrame([(i,) for i in range(100, 140)], "object_id bigint")
+    start = time.monotonic()
+    out = fetch.fetch_objects(ids, FakeTransport, partitions=2, max_workers=8, retries=0, backoff=0.0,
+                              max_requests_per_second=20).collect()
+    assert len(out) == 40 and all(r.http_status == 200 for r in out)
+    assert time.monotonic() - start >= 1.5  # 40 requests at 20 per second take about two seconds

@@ -15,6 +15,7 @@ and downstream steps read the saved copy.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 import urllib.error
 import urllib.request
@@ -57,11 +58,16 @@ def _now() -> dt.datetime:
 
 
 def fetch_one(transport: Transport, object_id: int, timeout: float, retries: int,
-              backoff: float) -> dict:
-    """One logical request with bounded retries; the last attempt is reported."""
+              backoff: float, pacer: "_Pacer | None" = None) -> dict:
+    """One logical request with bounded retries; the last attempt is reported.
+
+    A pacer, when given, is waited on before each attempt, outside the latency timing.
+    """
     attempt = 0
     while True:
         attempt += 1
+        if pacer is not None:
+            pacer.wait()
         started = _now()
         t0 = time.monotonic()
         try:
@@ -78,19 +84,45 @@ def fetch_one(transport: Transport, object_id: int, timeout: float, retries: int
         time.sleep(backoff * (2 ** (attempt - 1)))
 
 
+class _Pacer:
+    """Spaces request starts so one task issues at most ``rate`` requests per second."""
+
+    def __init__(self, rate: float | None):
+        self.interval = 1.0 / rate if rate else 0.0
+        self.lock = threading.Lock()
+        self.next_at = time.monotonic()
+
+    def wait(self) -> None:
+        if not self.interval:
+            return
+        with self.lock:
+            now = time.monotonic()
+            start = max(now, self.next_at)
+            self.next_at = start + self.interval
+        if start > now:
+            time.sleep(start - now)
+
+
 def fetch_objects(ids: DataFrame, transport_factory: Callable[[], Transport], id_column: str = "object_id",
                   partitions: int | None = None, max_workers: int = 16, timeout: float = 10.0,
-                  retries: int = 2, backoff: float = 0.5) -> DataFrame:
+                  retries: int = 2, backoff: float = 0.5,
+                  max_requests_per_second: float | None = None) -> DataFrame:
     """One response row per id, fetched in parallel across executors.
 
     Concurrency against the API is ``partitions x max_workers``; size both to the
-    API's rate limit, not to the cluster.
+    API's rate limit, not to the cluster.  ``max_requests_per_second`` caps the total
+    request rate: each of the ``partitions`` tasks paces itself to its share.
     """
+    if max_requests_per_second is not None and not partitions:
+        raise ValueError("a request-rate cap needs an explicit partition count")
+    task_rate = max_requests_per_second / partitions if max_requests_per_second else None
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
+        pacer = _Pacer(task_rate)
         with ThreadPoolExecutor(max_workers=max_workers) as pool:
             for pdf in batches:
-                rows = list(pool.map(lambda i: fetch_one(transport, i, timeout, retries, backoff),
+                rows = list(pool.map(lambda i: fetch_one(transport, i, timeout, retries, backoff, pacer),
                                      pdf[id_column].tolist()))
                 out = pd.DataFrame(rows, columns=["object_id", "requested_at", "received_at", "http_status",
                                                   "latency_ms", "body", "error", "attempts"])
