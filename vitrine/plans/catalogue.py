@@ -219,6 +219,19 @@ def constituent_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("objectEndDate").alias("last_year"))
 
 
+def constituent_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Constituent ids recorded under more than one name across objects, for authority cleanup.
+
+    One row per such id: the distinct non-NULL names (sorted) and their number.
+    """
+    entries = _constituent_entries(_objects(spark, base_dir)).where(
+        F.col("constituent_id").isNotNull() & F.col("name").isNotNull())
+    names = entries.select("constituent_id", "name").distinct()
+    return (names.groupBy("constituent_id").agg(F.array_sort(F.collect_list("name")).alias("names"),
+                                                F.count(F.lit(1)).alias("n_names"))
+            .where(F.col("n_names") > 1))
+
+
 def object_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct (object, term, AAT URL, Wikidata URL) of the tags JSON."""
     flat = flatten_json_array(_objects(spark, base_dir).select("objectID", "tags"), "tags", TAG_ELEMENT,
