@@ -124,7 +124,7 @@ class Search:
         self.items = [words.hashes[a:b] for a, b in zip(words.docs, words.docs[1:])]
         answers = Words(pa.array([t for _, _, t in items], pa.string()), lower=True)
         self.answers = [answers.hashes[a:b] for a, b in zip(answers.docs, answers.docs[1:])]
-        self.weights = weights
+        self.weights, self.item_weights = weights, [weights[_buckets(x)] for x in self.items]
         self.row = np.full(BUCKETS, len(keys), np.int32)
         self.row[keys] = np.arange(len(keys))
         self.vectors = np.vstack([basis * weights[keys, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
@@ -153,22 +153,36 @@ class Search:
         known = np.add.reduceat(np.where(rows < len(self.vectors) - 1, square, 0), starts)
         pair = np.append(doc[1:] == doc[:-1], False)
         norms, known = (x + np.where(pair, np.append(x[1:], 0), 0) for x in (norms, known))
-        for i in np.flatnonzero(known >= MIN_COSINE ** 2 * np.maximum(norms, 1e-12)):
-            d, start = doc[i], starts[i]
-            end = min(start + 2 * STEP, words.docs[d + 1])
-            cosines = self.queries @ self.vectors[rows[start:end]].sum(axis=0) / np.sqrt(norms[i])
-            for q in np.flatnonzero(cosines >= MIN_COSINE):
-                item = self.owner[q]
-                reach = len(self.items[item]) + STEP
-                a, b = max(start - reach, words.docs[d]), min(end + reach, words.docs[d + 1])
-                old = matches[d].get(item)
-                if old and old["share"] >= COPIED:
-                    continue
-                near = words.hashes[a:b]
-                share, answer = (common_share(x, self.weights[_buckets(x)], near) for x in (self.items[item], self.answers[item]))
-                if (share >= COPIED or share >= PARAPHRASED and answer >= COPIED) and (not old or share > old["share"]):
-                    matches[d][item] = {"item_id": self.ids[item], "cosine": float(cosines[q]), "share": share, "answer_share": answer,
-                                        "first_word": int(a - words.docs[d]), "last_word": int(b - words.docs[d])}
+        likely = known >= MIN_COSINE ** 2 * np.maximum(norms, 1e-12)
+        likely |= np.append(False, (likely & pair)[:-1])  # a passage needs the block after its own too
+        chosen = np.flatnonzero(likely)
+        if not len(chosen):
+            return
+        lengths = np.minimum(STEP, words.docs[doc[chosen] + 1] - starts[chosen])
+        ends = np.cumsum(lengths)
+        at = np.repeat(starts[chosen] - ends + lengths, lengths) + np.arange(ends[-1])
+        folded = np.add.reduceat(self.vectors[rows[at]], ends - lengths)
+        follows = np.append((np.diff(chosen) == 1) & pair[chosen[:-1]], False)
+        folded[follows] += folded[1:][follows[:-1]]
+        cosines = folded @ self.queries.T / np.sqrt(np.maximum(norms[chosen], 1e-12))[:, None]
+        for i, q in zip(*np.nonzero(cosines >= MIN_COSINE)):
+            d, start, item = doc[chosen[i]], starts[chosen[i]], self.owner[q]
+            old = matches[d].get(item)
+            if old and old["share"] >= COPIED:
+                continue
+            sought, reach = self.items[item], len(self.items[item]) + STEP
+            a, b = max(start - reach, words.docs[d]), min(start + 2 * STEP + reach, words.docs[d + 1])
+            near, weight = words.hashes[a:b], self.item_weights[item]
+            # No subsequence can hold more than the item's words that are there at all.
+            if weight[np.isin(sought, near)].sum() < PARAPHRASED * weight.sum():
+                continue
+            share = common_share(sought, weight, near)
+            if share < PARAPHRASED or old and share <= old["share"]:
+                continue
+            answer = common_share(self.answers[item], self.weights[_buckets(self.answers[item])], near)
+            if share >= COPIED or answer >= COPIED:
+                matches[d][item] = {"item_id": self.ids[item], "cosine": float(cosines[i, q]), "share": share, "answer_share": answer,
+                                    "first_word": int(a - words.docs[d]), "last_word": int(b - words.docs[d])}
 
 
 def last_sentence(text: str) -> str:
