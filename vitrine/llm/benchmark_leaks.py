@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,15 +37,20 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
 
 
+def _lowered(column: pa.Array) -> pa.Array:
+    """Texts with all letters lower-cased, accented ones too; NULL reads as the empty text."""
+    return pc.utf8_lower(text_column(column))
+
+
 def word_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Inverse document frequency of every bucket, counted over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = np.zeros(BUCKETS, np.int64), 0
         for batch in batches:
-            texts = text_column(batch.column(0))
+            texts = _lowered(batch.column(0))
             n += len(texts)
             for first, stop in text_slices(texts):
-                words = Words(texts[first:stop], lower=True)
+                words = Words(texts[first:stop])
                 rows = np.repeat(np.arange(stop - first), words.counts)
                 found += np.bincount(np.unique(rows * BUCKETS + _buckets(words.hashes)) % BUCKETS, minlength=BUCKETS)
         some = np.flatnonzero(found)
@@ -74,7 +80,7 @@ def latent_space(items: DataFrame, weights: np.ndarray, text: str = "text", rank
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total: dict[int, np.ndarray] = {}
             for batch in batches:
-                words = Words(text_column(batch.column(0)), lower=True)
+                words = Words(_lowered(batch.column(0)))
                 for a, b in zip(words.docs, words.docs[1:]):
                     for piece in _pieces(_buckets(words.hashes[a:b])):
                         keys, n = np.unique(piece, return_counts=True)
@@ -120,9 +126,9 @@ class Search:
 
     def __init__(self, items: list[tuple[int, str, str]], weights: np.ndarray, keys: np.ndarray, basis: np.ndarray):
         self.ids = [i for i, _, _ in items]
-        words = Words(pa.array([t for _, t, _ in items], pa.string()), lower=True)
+        words = Words(_lowered(pa.array([t for _, t, _ in items], pa.string())))
         self.items = [words.hashes[a:b] for a, b in zip(words.docs, words.docs[1:])]
-        answers = Words(pa.array([t for _, _, t in items], pa.string()), lower=True)
+        answers = Words(_lowered(pa.array([t for _, _, t in items], pa.string())))
         self.answers = [answers.hashes[a:b] for a, b in zip(answers.docs, answers.docs[1:])]
         self.weights, self.item_weights = weights, [weights[_buckets(x)] for x in self.items]
         self.row = np.full(BUCKETS, len(keys), np.int32)
@@ -136,7 +142,7 @@ class Search:
     def find(self, texts: pa.Array) -> Iterator[list[dict]]:
         """Matches per text."""
         for first, stop in text_slices(texts):
-            words = Words(texts[first:stop], lower=True)
+            words = Words(texts[first:stop])
             matches: list[dict[int, dict]] = [{} for _ in range(stop - first)]
             if len(words.hashes) and len(self.owner):
                 self._search(words, matches)
@@ -159,9 +165,10 @@ class Search:
         if not len(chosen):
             return
         lengths = np.minimum(STEP, words.docs[doc[chosen] + 1] - starts[chosen])
-        ends = np.cumsum(lengths)
-        at = np.repeat(starts[chosen] - ends + lengths, lengths) + np.arange(ends[-1])
-        folded = np.add.reduceat(self.vectors[rows[at]], ends - lengths)
+        folded, nothing = np.zeros((len(chosen), self.vectors.shape[1]), np.float32), len(self.vectors) - 1
+        for k in range(STEP):
+            at = np.minimum(starts[chosen] + k, len(rows) - 1)
+            folded += self.vectors[np.where(k < lengths, rows[at], nothing)]
         follows = np.append((np.diff(chosen) == 1) & pair[chosen[:-1]], False)
         folded[follows] += folded[1:][follows[:-1]]
         cosines = folded @ self.queries.T / np.sqrt(np.maximum(norms[chosen], 1e-12))[:, None]
@@ -197,7 +204,7 @@ def _leaks_udf(search: Broadcast):
     @F.arrow_udf(_MATCH)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(list(search.value.find(text_column(texts))), kind)
+            yield pa.array(list(search.value.find(_lowered(texts))), kind)
 
     return leaks
 
@@ -208,7 +215,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
 
     Entries name the item, its latent cosine, the shares of item and answer found, and the range of
     words searched.  ``answer`` names the benchmark's answer column; without it the last sentence is
-    the answer.  Texts are compared by words, A-Z lower-cased.  NULL and empty texts hold nothing,
+    the answer.  Texts are compared by words, without regard to case.  NULL and empty texts hold nothing,
     NULL or empty items are in no document, repeated items are reported once per id, and an empty
     benchmark gives empty arrays.  An existing column of that name is replaced.
 
