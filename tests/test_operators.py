@@ -170,7 +170,7 @@ def test_connected_components_converge_fast_on_a_chain(spark):
     nodes = spark.range(1, n + 1).select(F.col("id").cast("int").alias("node"))
     links = spark.range(1, n).selectExpr("cast(id as int) as node", "cast(id as string) as via").union(
         spark.range(1, n).selectExpr("cast(id + 1 as int) as node", "cast(id as string) as via"))
-    got = connected_components(nodes, links, max_iterations=20).collect()
+    got = connected_components(nodes, links).collect()
     assert len(got) == n and all(r.group_id == 1 and r.group_size == n for r in got)
 
 
@@ -207,8 +207,8 @@ def test_nested_constituent_cases(spark):
     report = {(r.model, r.test): r.failures for r in models.build_key_test_report({
         "departments_base": spark.createDataFrame([(1, "a"), (1, "a")], "department_id bigint, department_name string"),
         "objects_base": spark.createDataFrame([(1,)], "object_id bigint"),
-        "constituents": out, "object_measurements": spark.createDataFrame([("k",)], "unique_id string")}).collect()}
-    assert report[("constituents", "unique")] == 1 and report[("departments_base", "unique")] == 1
+        "object_constituents": out, "object_measurements": spark.createDataFrame([("k",)], "unique_id string")}).collect()}
+    assert report[("object_constituents", "unique")] == 1 and report[("departments_base", "unique")] == 1
 
 
 def test_survey_helpers(spark):

@@ -177,6 +177,7 @@ def _missing_periods(df, date_col, date_part, interval, test_start_date, test_en
         if test_end_date is not None:
             bounds = bounds.withColumn("end", D.lit_date(test_end_date))
     bounds = bounds.withColumn("start", D.truncate_date("start", trunc_unit))
+    bounds = bounds.where(F.col("start") < F.col("end"))  # the end is exclusive: one day has no period to test
     spine = date_spine_between(bounds, "start", "end", part).withColumnRenamed(f"date_{part}", "period_start")
     periods = data.select(D.truncate_date("_d", trunc_unit).alias("period_start")).distinct()
     if interval and interval > 1:

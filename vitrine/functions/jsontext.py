@@ -30,14 +30,15 @@ def canonical_json(c: str | Column) -> Column:
     return F.coalesce(F.to_json(F.try_parse_json(col)), col)
 
 
-def json_array_elements(c: str | Column, element: T.DataType) -> Column:
+def json_array_elements(c: str | Column, element: T.StructType) -> Column:
     """The parsed elements of a JSON array text, or NULL when the text is not an array.
 
-    ``from_json`` alone would wrap a lone object into a one-element array; the guard
-    keeps non-arrays out.
+    Elements are parsed one by one, so an element that is not an object is NULL and leaves
+    the others as they are.
     """
     col = _c(c)
-    return F.when(is_json_array(col), F.from_json(col, T.ArrayType(element)))
+    texts = F.from_json(col, T.ArrayType(T.StringType()))
+    return F.when(is_json_array(col), F.transform(texts, lambda e: F.when(is_json_object(e), F.from_json(e, element))))
 
 
 # Parse schema of an object record.  Booleans are typed so that only JSON booleans

@@ -7,6 +7,8 @@ plan from bounds computed by an aggregate; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -155,22 +157,20 @@ def fiscal_year_dates(dim: DataFrame, year_end_month: int = 12, week_start_day:
     )
 
 
-def fiscal_periods(fiscal_dates: DataFrame) -> DataFrame:
-    """4-5-4 retail periods on a 52/53-week fiscal calendar.
+def fiscal_periods(fiscal_dates: DataFrame, weeks_per_period: tuple[int, ...] = (4, 5, 4)) -> DataFrame:
+    """Retail periods on a 52/53-week fiscal calendar.
 
-    13-week quarters split into periods of 4, 5 and 4 weeks; week 53 joins period 12.
-    Week of period is counted from the period's first week.
+    Every quarter repeats the pattern ``weeks_per_period``: (4, 5, 4) by default, (4, 4, 5) and
+    (5, 4, 4) being the other usual ones.  A 53rd week belongs to the year's last period.
     """
-    wk = F.col("fiscal_week_of_year")
-    w13 = (wk - 1) % 13
-    quarter = F.least(F.floor((wk - 1) / 13), F.lit(3)).cast("int")
-    poq = (F.when(wk == 53, 3).when(w13 <= 3, 1).when(w13 <= 8, 2).otherwise(3))
-    period = (quarter * 3 + poq).cast("int")
-    first_week_of_period = (quarter * 13 + F.when(poq == 1, 1).when(poq == 2, 5).otherwise(10))
-    return fiscal_dates.select(
+    per_quarter = len(weeks_per_period)
+    first_weeks = list(accumulate(weeks_per_period * 4, initial=1))[:-1]
+    week = F.col("fiscal_week_of_year")
+    begun = F.filter(F.lit(first_weeks), lambda first: first <= week)
+    return fiscal_dates.withColumn("_begun", begun).select(
         "date_day", "fiscal_year_number", "week_start_date", "week_end_date", "fiscal_week_of_year",
-        (wk - first_week_of_period + 1).cast("int").alias("fiscal_week_of_period"),
-        period.alias("fiscal_period_number"),
-        (quarter + 1).alias("fiscal_quarter_number"),
-        poq.cast("int").alias("fiscal_period_of_quarter"),
+        (week - F.element_at("_begun", -1) + 1).cast("int").alias("fiscal_week_of_period"),
+        F.size("_begun").alias("fiscal_period_number"),
+        F.ceil(F.size("_begun") / per_quarter).cast("int").alias("fiscal_quarter_number"),
+        ((F.size("_begun") - 1) % per_quarter + 1).cast("int").alias("fiscal_period_of_quarter"),
     )

@@ -19,38 +19,32 @@ from pyspark.sql import functions as F
 from vitrine.session import work_root
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node", via: str = "via",
-                         max_iterations: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node", via: str = "via") -> DataFrame:
     """(node, group_id, group_size) with group_id = the smallest node id in its component.
 
     ``nodes`` holds every node in column ``node``; ``links`` holds (node, via) pairs,
     two nodes being linked when they share a ``via`` value.  Nodes without links form
-    singleton groups.  Iterates until no label changes (at most ``max_iterations``,
-    after which it raises rather than return a partial answer).
+    singleton groups.  Iterates until no label changes.
     """
     work_root(nodes.sparkSession)  # makes sure the session has a checkpoint folder
     edges = links.select(F.col(node).alias("n"), F.col(via).alias("v")).where(
         F.col("n").isNotNull() & F.col("v").isNotNull()).distinct().checkpoint()
     labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()
-    for i in range(max_iterations):
+    while True:
         via_label = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
         proposed = edges.join(via_label, "v").groupBy("n").agg(F.min("vlabel").alias("proposed"))
         stepped = (labels.join(proposed, "n", "left")
                    .select("n", F.col("label").alias("_old"),
-                           F.least("label", F.coalesce("proposed", "label")).alias("label")))
+                           F.least("label", F.coalesce("proposed", "label")).alias("label")).checkpoint())
         # Pointer jumping: a label is itself a node of the same component; take its label.
         hop = stepped.select(F.col("n").alias("_l"), F.col("label").alias("_ll"))
         updated = (stepped.join(hop, stepped["label"] == hop["_l"], "left")
                    .select("n", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
-                   .withColumn("_changed", F.col("label") < F.col("_old")).drop("_old"))
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
+                   .withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint())
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} iterations")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("n").alias(node), F.col("label").alias("group_id"),
                                               "group_size")

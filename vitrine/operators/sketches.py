@@ -1,7 +1,7 @@
 """Approximate aggregates for one-pass monitoring at scale.
 
-* Distinct counts use a mergeable HLL sketch (exact while the sketch is still in its
-  coupon-list/set modes, i.e. for small groups).
+* Distinct counts use a mergeable theta sketch, which holds the values' hashes themselves
+  up to its size, so small groups are counted exactly.
 * Quantiles use Spark's ``percentile_approx`` (Greenwald-Khanna summary) whose rank
   error is bounded by ``1 / accuracy``.
 """
@@ -13,16 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# log2 of the number of HLL registers: 2**14 registers give ~0.8% relative error in
-# HLL mode, and the sketch counts exactly in its list/set modes for small groups.
-HLL_LG_K = 14
+# log2 of the number of hashes kept: groups below 2**14 distinct values are exact, larger
+# ones have a relative error of about 0.8%.
+LG_K = 14
 
 
 def approx_distinct(df: DataFrame, group_by: Sequence[str], column: str, name: str = "approx_distinct",
-                    lg_k: int = HLL_LG_K) -> DataFrame:
+                    lg_k: int = LG_K) -> DataFrame:
     """Estimated distinct non-NULL values of ``column`` per group, in one pass."""
     return (df.where(F.col(column).isNotNull()).groupBy(*group_by)
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).alias(name)))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(F.col(column), lg_k)).alias(name)))
 
 
 def approx_quantiles(df: DataFrame, group_by: Sequence[str], column: str, quantiles: Sequence[float],

@@ -268,17 +268,17 @@ def department_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     current = ranked.select("objectID", _normal_name(F.col("department")).alias("_norm"))
     deps = (read_table(spark, base_dir, "departments")
             .where(F.col("departmentId").isNotNull() & F.col("displayName").isNotNull())
-            .select("departmentId", "displayName").distinct()
-            .select(F.col("departmentId").alias("department_id"),
-                    F.col("displayName").alias("department_name"),
+            .select(F.col("departmentId").alias("department_id"), F.col("displayName").alias("department_name"),
                     _normal_name(F.col("displayName")).alias("_norm")))
+    # A listing may repeat an id under several names, or a name under several ids: each name
+    # leads to its smallest id, and an id is shown under its smallest name.
+    ids = deps.groupBy("_norm").agg(F.min("department_id").alias("department_id"))
+    names = deps.groupBy("department_id").agg(F.min("department_name").alias("department_name"))
     # The department listing is small and does not grow with the collection.
-    matched = current.join(F.broadcast(deps), "_norm", "left")
-    counts = matched.groupBy("department_id", "department_name").agg(
-        F.count_distinct("objectID").alias("objects"))
-    present = deps.select("department_id", "department_name").join(
-        counts.where(F.col("department_id").isNotNull()), ["department_id", "department_name"], "left")
-    listed = present.select("department_id", "department_name", F.coalesce("objects", F.lit(0)).alias("objects"))
+    counts = (current.join(F.broadcast(ids), "_norm", "left").groupBy("department_id")
+              .agg(F.count(F.lit(1)).alias("objects")))
+    listed = names.join(counts, "department_id", "left").select(
+        "department_id", "department_name", F.coalesce("objects", F.lit(0)).alias("objects"))
     unmatched = (counts.where(F.col("department_id").isNull()).agg(F.sum("objects").alias("objects"))
                  .select(F.lit(None).cast("bigint").alias("department_id"),
                          F.lit(None).cast("string").alias("department_name"),

@@ -57,8 +57,9 @@ def full_refresh(df: DataFrame, *, table: str | None = None, path: str | None =
     """Replace a table's contents with ``df``; create it when absent.
 
     When the table exists, the new contents are completely written to a staging folder
-    before the target is touched, so a failed job never leaves a half-written table
-    behind; a new table is written in place.
+    before the target is touched, so a failing computation never touches the table; only
+    the final copy can leave it incomplete, and the staged contents remain to repeat it.
+    A new table is written in place.
     Returns the table as stored.
     """
     if (table is None) == (path is None):
@@ -114,8 +115,13 @@ def merge_newest_into_buckets(updates: DataFrame, target: str, staging: str, key
     with the same updates gives the same table, so a replayed batch is harmless.
     """
     spark = updates.sparkSession
+    if updates.isEmpty():  # a batch without any record changes nothing
+        return
     upd = updates.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
     if _exists(spark, target):
+        placed = spark.read.parquet(target).limit(1000)
+        if placed.where(F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)) != F.col("_bucket")).limit(1).count():
+            raise ValueError(f"{target} was written with another number of buckets than {buckets}")
         touched = upd.select("_bucket").distinct()
         old = spark.read.parquet(target).join(F.broadcast(touched), "_bucket", "left_semi")
         combined = old.unionByName(upd)
@@ -124,6 +130,6 @@ def merge_newest_into_buckets(updates: DataFrame, target: str, staging: str, key
     # One writer task per bucket: each touched bucket is rewritten as one file set.
     newest = deduplicate(combined, [key], order_by).repartition("_bucket")
     newest.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(newest.schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(target))

@@ -105,7 +105,11 @@ def start_upsert_stream(stream: DataFrame, target: str, checkpoint: str, availab
 
 def current_records(spark: SparkSession, target: str) -> DataFrame:
     """The current-record table kept by :func:`start_upsert_stream`."""
-    return spark.read.parquet(target).select("response_id", "run_id", "requested_at", *OBJECT_COLUMNS)
+    columns = ["response_id", "run_id", "requested_at", *OBJECT_COLUMNS]
+    if not sinks._exists(spark, target):  # no response was OK so far
+        none = spark.createDataFrame([], API_RESPONSES_SCHEMA)
+        return responses.parse_records(none).select(columns)
+    return spark.read.parquet(target).select(columns)
 
 
 # ----------------------------------------------------------------------------- error-rate windows
