@@ -38,8 +38,13 @@ def listing_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def failed_page_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every failed page fetch attempt of the listing snapshots."""
-    return listing.failed_attempts(read_table(spark, base_dir, "listing_pages"))
+    """Every failed attempt to fetch a listing page, and whether the page was fetched at another time."""
+    pages = read_table(spark, base_dir, "listing_pages").withColumn(
+        "good", F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("object_ids").isNotNull())
+    fetched = pages.where("good").select("listing_id", "page_no").distinct().withColumn("recovered", F.lit(True))
+    failed = pages.where("not good").select("listing_id", "page_no", "fetched_at", "http_status").distinct()
+    return (failed.join(fetched, ["listing_id", "page_no"], "left")
+            .withColumn("recovered", F.coalesce("recovered", F.lit(False))))
 
 
 def first_listed_ids(spark: SparkSession, base_dir: str, listing_id: int | None = None,
