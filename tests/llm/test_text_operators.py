@@ -240,3 +240,9 @@ def test_urls_follow_the_longest_rule(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in found} == urls
     with pytest.raises(ValueError):
         url_filter.filter_urls(frame, url_filter.CRAWL_RULES, max_rules=3)
+
+
+def test_filtering_on_the_quality_verdict_plans_quickly(spark, docs):
+    labels = spark.createDataFrame([(i,) for i in range(6)], "doc_id long")
+    judged = quality.judge_quality(docs, labels)
+    assert judged.where("kept").count() == sum(r.kept for r in judged.collect())

@@ -124,7 +124,10 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, min_score: float = MI
 
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     scored = told.withColumns({"base_failed": failed, "score": (total("_h") + total("_w")) / F.greatest(F.size("_h") + F.size("_w"), F.lit(1))})
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)).drop("_h", "_w")
+    judged = scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
+    # A filter on the verdict would be pushed below and repeat the expressions above in itself, many
+    # times over; it stays above a generator.
+    return judged.select(*(c for c in docs.columns if c not in added), F.inline(F.array(F.struct(*added))))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
