@@ -206,7 +206,8 @@ def _leaks_udf(search: Broadcast):
         for texts in batches:
             yield pa.array(list(search.value.find(_lowered(texts))), kind)
 
-    return leaks
+    # A filter on the result would otherwise be pushed below it and search every text twice.
+    return leaks.asNondeterministic()
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
