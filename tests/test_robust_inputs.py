@@ -1,13 +1,14 @@
 """Inputs that must not lose data or stop a job, on small hand-built rows."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine.checks import rows, series
 from vitrine.operators import calendars, reshape, sketches
-from vitrine.plans import models
+from vitrine.plans import catalogue, ingest, models
 from vitrine.session import new_run_dir
 from vitrine.schemas import API_RESPONSES_SCHEMA
 from vitrine.streaming import responses as streaming
@@ -63,3 +64,35 @@ def test_upsert_stream_survives_a_batch_without_ok_responses(spark):
         query = streaming.start_upsert_stream(streaming.response_stream(spark, log), f"{work}/current", f"{work}/checkpoint")
         query.awaitTermination()
         assert streaming.current_records(spark, f"{work}/current").count() == expected
+
+
+def test_only_the_range_that_reaches_into_the_next_overlaps(spark):
+    ranges = spark.createDataFrame([(1, 5, 1), (1, 3, 1), (7, 9, 1), (None, 8, 1), (9, None, 1)], "a int, b int, g int")
+    for groups in ([], ["g"]):
+        found = series.mutually_exclusive_ranges(ranges, "a", "b", partition_by=groups).collect()
+        assert sorted((r.reason, r.a or 0, r.b or 0) for r in found) == [("bounds", 0, 8), ("bounds", 9, 0), ("overlap", 1, 3)]
+
+
+@pytest.mark.parametrize("period, step", [("hour", dt.timedelta(hours=1)), ("week", dt.timedelta(weeks=1))])
+def test_moving_deviations_count_in_their_own_period(spark, period, step):
+    first = dt.datetime(2026, 3, 2)
+    # One jump outside the test range, one in it, one in the period that is not over yet.
+    values = [(first + i * step, 900 if i in (10, 20, 30) else 10 + i % 2) for i in range(31)]
+    frame = spark.createDataFrame(values, "at timestamp_ntz, n int")
+    found = series.within_n_moving_stdevs(frame, "n", "at", period=period, test_periods=12, take_diffs=False, take_logs=False,
+                                          as_of=first + 30.5 * step).collect()
+    when = first + 20 * step
+    assert [r.period_start for r in found] == [when if period == "hour" else when.date()]
+
+
+def test_refresh_publishes_its_models(spark, tiny_dir, tmp_path):
+    report = ingest.collection_refresh_run(spark, tiny_dir, target=str(tmp_path / "refresh"))
+    assert report.count() == 8
+    for name, key in models.KEY_TESTS:
+        assert spark.read.parquet(f"{tmp_path}/refresh/{name}").where(f"{key} is not null").count() > 0
+
+
+def test_flags_of_responses_are_told_before_copies_are_removed(spark, tiny_dir):
+    for job in (ingest.fetch_outcomes, ingest.fetch_rejects, ingest.unknown_keys_per_run, catalogue.fetch_run_report):
+        plan = job(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert not re.search(r"Aggregate \[[^\]]*body", plan), job.__name__

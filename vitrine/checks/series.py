@@ -72,38 +72,24 @@ def mutually_exclusive_ranges(df: DataFrame, lower_bound_column: str, upper_boun
 
     ``bounds``: lower must be below upper (or equal when zero length is allowed); a NULL
     bound fails.  ``overlap``/``gap``: relative to the next range's lower bound, upper
-    must be <= (``allowed``), = (``not_allowed``) or < (``required``) it.
+    must be <= (``allowed``), = (``not_allowed``) or < (``required``) it.  Ranges with
+    equal lower bounds follow ``order_tiebreak``, or their upper bounds if none is given.
     """
     if gaps not in ("allowed", "not_allowed", "required"):
         raise ValueError("gaps must be 'allowed', 'not_allowed' or 'required'")
     lo, hi = col(lower_bound_column), col(upper_bound_column)
     cols = list(dict.fromkeys([*partition_by, lower_bound_column, upper_bound_column, *order_tiebreak, *keep]))
     data = df.select(*cols)
-    order = [lower_bound_column, *order_tiebreak]
-    nxt = _with_next(data, order, lower_bound_column, partition_by)
-    n = F.col("_next_lower")
     bound_ok = (lo <= hi) if zero_length_range_allowed else (lo < hi)
-    bad_bounds = ~F.coalesce(bound_ok, F.lit(False))
-    rel = {"allowed": hi <= n, "not_allowed": hi == n, "required": hi < n}[gaps]
-    bad_next = n.isNotNull() & F.coalesce(~rel, F.lit(False))
+    malformed = data.where(~F.coalesce(bound_ok, F.lit(False))).withColumn("reason", F.lit("bounds"))
+    # Each range is judged from the row of the one after it, which carries all its columns.
+    pairs = with_previous(data, [lower_bound_column, *(order_tiebreak or [upper_bound_column])], cols,
+                          partition_by=partition_by, prefix="_p_")
+    before, end = F.col(f"_p_{lower_bound_column}"), F.col(f"_p_{upper_bound_column}")
+    apart = {"allowed": end <= lo, "not_allowed": end == lo, "required": end < lo}[gaps]
     reason = "overlap" if gaps == "allowed" else ("gap" if gaps == "not_allowed" else "no_gap")
-    out = (nxt.where(bad_bounds).withColumn("reason", F.lit("bounds"))
-           .unionByName(nxt.where(bad_next).withColumn("reason", F.lit(reason))))
-    return out
-
-
-def _with_next(data: DataFrame, order: Sequence[str], value: str, partition_by: Sequence[str]) -> DataFrame:
-    """Add ``_next_<value>`` = the value of the following row in ``order`` (NULL for the last)."""
-    if partition_by:
-        w = Window.partitionBy(*partition_by).orderBy(*order)
-        return data.withColumn(f"_next_{value}", F.lead(value).over(w)).withColumnRenamed(
-            f"_next_{value}", "_next_lower")
-    # Global order: the next row's value is the previous-row value of the row after it,
-    # so join each row's successor through the previous-row keys.
-    prev = with_previous(data, order, list(order), prefix="_p_")
-    succ = prev.where(F.col(f"_p_{order[0]}").isNotNull()).select(
-        *[F.col(f"_p_{c}").alias(c) for c in order], F.col(value).alias("_next_lower"))
-    return data.join(succ, [*order], "left") if len(order) > 0 else data
+    return malformed.unionByName(pairs.where(before.isNotNull() & ~apart).select(
+        *(F.col(f"_p_{c}").alias(c) for c in cols), F.lit(reason).alias("reason")))
 
 
 # ----------------------------------------------------------------------------- recency
@@ -221,11 +207,13 @@ def within_n_moving_stdevs(df: DataFrame, column: str, date_column: str, group_b
     optional difference from the value ``lookback_periods`` rows back; z-score against
     the mean and sample deviation of the previous ``trend_periods`` rows.  Zero or NULL
     deviation passes.  Only periods in the test range are reported: ``report_from`` ..
-    ``report_to`` when given, else the last ``test_periods`` periods before ``as_of``.
+    ``report_to`` when given, else the last ``test_periods`` whole periods before the one
+    that holds ``as_of``.  ``period_start`` is a timestamp for periods shorter than a day, else a date.
     """
     upper = sigma_threshold_upper if sigma_threshold_upper is not None else sigma_threshold
     lower = sigma_threshold_lower if sigma_threshold_lower is not None else -sigma_threshold
-    p = D.truncate_date(col(date_column), period).alias("period_start")
+    start_of = D.truncate if period in ("hour", "minute", "second") else D.truncate_date
+    p = start_of(col(date_column), period).alias("period_start")
     sums = df.groupBy(*group_by, p).agg(F.sum(col(column)).alias("_sum"))
     metric = log_natural("_sum") if take_logs else F.col("_sum").cast("double")
     # The window runs over per-period sums (one row per period and group), not raw rows.
@@ -246,8 +234,7 @@ def within_n_moving_stdevs(df: DataFrame, column: str, date_column: str, group_b
     if report_to is not None:
         m = m.where(F.col("period_start") <= D.lit_date(report_to))
     if report_from is None and as_of is not None:
-        start = F.date_sub(D.lit_date(as_of), test_periods) if period == "day" else \
-            F.add_months(D.lit_date(as_of), -test_periods)
-        m = m.where((F.col("period_start") >= start) & (F.col("period_start") < D.lit_date(as_of)))
+        current = D.truncate(D.lit_ts(as_of), period)
+        m = m.where((F.col("period_start") >= _minus(current, period, test_periods)) & (F.col("period_start") < current))
     return m.where((F.col("z") > upper) | (F.col("z") < lower)).select(
         *group_by, "period_start", "metric", "z")

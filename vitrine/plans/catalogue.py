@@ -303,11 +303,11 @@ def fetch_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fetch run: status, duration, responses, OK, late arrivals and distinct objects."""
     runs = read_table(spark, base_dir, "fetch_runs")
     resp = responses.distinct_responses(read_table(spark, base_dir, "api_responses").select(
-        "response_id", "run_id", "object_id", "requested_at", "received_at", "http_status", "body"))
+        "response_id", "run_id", "object_id", "requested_at", "received_at", responses.is_ok().alias("is_ok")))
     late = F.col("received_at") > F.timestamp_add("HOUR", F.lit(1), F.col("requested_at"))
     stats = resp.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("responses"),
-        F.count_if(responses.is_ok()).alias("ok"),
+        F.count_if("is_ok").alias("ok"),
         F.count_if(late).alias("late"),
         F.count_distinct("object_id").alias("objects"))
     duration = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at")) / F.lit(1e6)

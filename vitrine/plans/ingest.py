@@ -99,8 +99,8 @@ def pending_fetch_ids(spark: SparkSession, base_dir: str, run_id: int | None = N
               .groupBy("run_id", "object_id").agg(F.min("pos").alias("pos")))
     # distinct() combines map-side, so an object requested on every run (a canary id)
     # reaches the join as one row per run instead of one per request.
-    ok = (responses.ok_responses(resp.select("run_id", "object_id", "http_status", "body"))
-          .select("run_id", "object_id").distinct())
+    of_run = resp.select("run_id", "object_id", "http_status", "body").join(run.select("run_id"), "run_id", "left_semi")
+    ok = responses.ok_responses(of_run).select("run_id", "object_id").distinct()
     return sample.join(ok, ["run_id", "object_id"], "left_anti").select("run_id", "object_id", "pos")
 
 
@@ -198,15 +198,18 @@ def upsert_objects(spark: SparkSession, base_dir: str, target: str | None = None
     return sinks.full_refresh(merged, path=path)
 
 
-def collection_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
+def collection_refresh_run(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """End-to-end refresh of the catalogue, reporting the models' key tests.
 
     1. list ids and cut the latest run's sample in listing order,
     2. take that run's logged responses for the sampled ids as the fetch result,
     3. load the raw objects and departments tables (full refresh),
-    4. build the four models on the loaded tables and run their key tests.
+    4. build the four models on the loaded tables, publish them and run their key tests.
+
+    The two raw tables and the four models are Parquet tables under ``target`` (default: a
+    new folder of this run), named ``objects``, ``departments`` and after the models.
     """
-    run_dir = new_run_dir(spark, "refresh")
+    target = target or new_run_dir(spark, "refresh")
     pages = read_table(spark, base_dir, "listing_pages")
     runs = read_table(spark, base_dir, "fetch_runs")
     resp = read_table(spark, base_dir, "api_responses")
@@ -215,13 +218,15 @@ def collection_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     sample = (positions.join(run, "listing_id")
               .where(F.col("sample_size").isNull() | (F.col("pos") < F.col("sample_size")))
               .select("run_id", "object_id").distinct())
-    fetched = resp.join(sample, ["run_id", "object_id"], "left_semi")
+    fetched = resp.join(run.select("run_id"), "run_id", "left_semi").join(sample, ["run_id", "object_id"], "left_semi")
     records = run_records(fetched, runs.join(run.select("run_id"), "run_id", "left_semi"))
-    objects = sinks.full_refresh(records.select(*OBJECT_COLUMNS), path=f"{run_dir}/objects")
+    objects = sinks.full_refresh(records.select(*OBJECT_COLUMNS), path=f"{target}/objects")
     departments = sinks.full_refresh(clean_departments(read_table(spark, base_dir, "departments")),
-                                     path=f"{run_dir}/departments")
+                                     path=f"{target}/departments")
     raw_departments = departments.select("departmentId", F.col("departmentName").alias("displayName"))
-    return models.build_key_test_report(models.build_models(raw_departments, objects))
+    published = {name: sinks.full_refresh(model, path=f"{target}/{name}")
+                 for name, model in models.build_models(raw_departments, objects).items()}
+    return models.build_key_test_report(published)
 
 
 # ----------------------------------------------------------------------------- refetch planning

@@ -50,17 +50,16 @@ def with_outcome(responses: DataFrame) -> DataFrame:
 
 def outcome_counts(responses: DataFrame) -> DataFrame:
     """(run_id, outcome, responses, objects) over distinct responses."""
-    classified = with_outcome(distinct_responses(
-        responses.select("response_id", "run_id", "object_id", "http_status", "body")))
+    # The outcome is told in the scan, so no body is shuffled to remove copies.
+    classified = distinct_responses(with_outcome(responses).select("response_id", "run_id", "object_id", "outcome"))
     return classified.groupBy("run_id", "outcome").agg(
         F.count("*").alias("responses"), F.count_distinct("object_id").alias("objects"))
 
 
 def rejects(responses: DataFrame) -> DataFrame:
     """Every non-OK distinct response: (response_id, object_id, outcome, error)."""
-    classified = with_outcome(distinct_responses(
-        responses.select("response_id", "object_id", "http_status", "body", "error")))
-    return classified.where(F.col("outcome") != "ok").select("response_id", "object_id", "outcome", "error")
+    classified = with_outcome(responses).where(F.col("outcome") != "ok")
+    return distinct_responses(classified.select("response_id", "object_id", "outcome", "error"))
 
 
 def ok_responses(responses: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ def record_columns(records: DataFrame) -> DataFrame:
 
 def extra_keys_per_run(responses: DataFrame) -> DataFrame:
     """Keys of OK bodies outside the declared object schema: (run_id, key, records)."""
-    ok = distinct_responses(ok_responses(responses.select("response_id", "run_id", "http_status", "body")))
+    ok = ok_responses(responses.select("response_id", "run_id", "http_status", "body"))
     keys = ok.select("run_id", "response_id", F.explode(F.json_object_keys("body")).alias("key"))
     return (keys.where(~F.col("key").isin(OBJECT_COLUMNS))
             .groupBy("run_id", "key").agg(F.count_distinct("response_id").alias("records")))
