@@ -197,6 +197,18 @@ def test_leaks_find_copies_and_paraphrases_only(spark, docs, empty):
     assert benchmark_leaks.with_leaks(texts, benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_leaks_find_every_copy_of_thousands_of_items(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(20_000)]
+    some = lambda n: " ".join(words[int(len(words) * rng.random() ** 3)] for _ in range(n))
+    items = [some(rng.randrange(15, 40)) for _ in range(4000)]
+    texts = spark.createDataFrame([(i, f"{some(rng.randrange(60))} {item} {some(60)}") for i, item in enumerate(items)],
+                                  "doc_id long, text string").repartition(4)
+    found = benchmark_leaks.with_leaks(texts, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    missed = found.where("not exists(leaks, x -> x.item_id = doc_id and x.share > 0.999)")
+    assert [r.doc_id for r in missed.select("doc_id").collect()] == []
+
+
 def test_surrogates_are_consistent_distinct_and_of_the_same_form(spark, empty):
     # Made-up personal data.
     rows = [(1, "Mail ann.5@corp1.example.com or ANN.5@CORP1.EXAMPLE.COM, call +1 (212) 555-0101 from 10.1.2.3."),

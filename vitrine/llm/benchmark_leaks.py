@@ -1,11 +1,12 @@
 """Finding benchmark items inside documents, by latent semantic retrieval.
 
 1. Words are hashed into buckets and weighted by their inverse document frequency in the corpus.
-2. A randomised singular value decomposition of the benchmark's TF-IDF passages, built up over its
-   partitions, gives a latent space of at most ``RANK`` dimensions.
-3. Document passages of 32 words, starting every 16, are folded into that space and compared with all
-   items by cosine.  Passages whose weight lies mostly on words that no item has are skipped, as
-   their cosine cannot reach the threshold.
+2. The benchmark's TF-IDF passages are dealt into groups of at most ``RANK``.  A singular value
+   decomposition gives each group a latent space with room for all of its passages, so none loses
+   weight however many items there are.
+3. Document passages of 32 words, starting every 16, are folded into each space and compared with its
+   items by cosine.  Passages whose weight lies mostly on words that no item of the space has are
+   skipped, as their cosine cannot reach the threshold.
 4. Around each candidate, the longest common subsequence of item and document, weighted like the
    words, shows how much of the item is there.  An item that is mostly there is a leak; a paraphrase
    that keeps at least half of it is one if the item's answer is there too.
@@ -29,7 +30,7 @@ from vitrine.tables import table_path
 
 BUCKETS, RANK, STEP = 1 << 18, 256, 16
 MIN_COSINE, COPIED, PARAPHRASED = 0.25, 0.8, 0.5
-ITEMS_PER_SEARCH = 20_000
+ITEMS_PER_SEARCH = 5_000
 _MATCH = "array<struct<item_id: long, cosine: double, share: double, answer_share: double, first_word: long, last_word: long>>"
 
 
@@ -68,49 +69,21 @@ def _pieces(words: np.ndarray) -> list[np.ndarray]:
     return [words] if len(words) <= 4 * STEP else [words[i:i + 3 * STEP] for i in range(0, len(words) - STEP, 2 * STEP)]
 
 
-def latent_space(items: DataFrame, weights: np.ndarray, text: str = "text", rank: int = RANK) -> tuple[np.ndarray, np.ndarray]:
-    """(buckets, right singular vectors over them) of the items' TF-IDF passages.
+class LatentSpace:
+    """The latent space of at most ``RANK`` passages, given as (item, buckets), and their vectors in it."""
 
-    Subspace iteration: each round multiplies the basis by the matrix and its transpose, summed over
-    partitions, and makes it orthogonal again.
-    """
-    sent = items.sparkSession.sparkContext.broadcast(weights)
-
-    def multiplied(basis: dict[int, np.ndarray] | None) -> dict[int, np.ndarray]:
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total: dict[int, np.ndarray] = {}
-            for batch in batches:
-                words = Words(_lowered(batch.column(0)))
-                for a, b in zip(words.docs, words.docs[1:]):
-                    for piece in _pieces(_buckets(words.hashes[a:b])):
-                        keys, n = np.unique(piece, return_counts=True)
-                        row = n * sent.value[keys]
-                        if not len(keys) or not row.any():
-                            continue
-                        row /= np.linalg.norm(row)
-                        start = (np.array([basis[k] for k in keys.tolist()]) if basis else
-                                 np.array([np.random.default_rng(k).standard_normal(rank) for k in keys.tolist()]))
-                        image = row @ start
-                        for k, x in zip(keys.tolist(), row):
-                            total[k] = total.get(k, 0) + x * image
-            for k, vector in total.items():
-                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([vector.tobytes()])], names=["bucket", "vector"])
-
-        summed: dict[int, np.ndarray] = {}
-        for k, vector in map_batches(items.select(text), multiply, "bucket long, vector binary").toLocalIterator():
-            summed[k] = summed.get(k, 0) + np.frombuffer(vector)
-        return summed
-
-    image = multiplied(None)
-    if not image:
-        return np.zeros(0, np.int64), np.zeros((0, 1))
-    keys = np.array(sorted(image))
-    for last in (False, True):
-        basis, _ = np.linalg.qr(np.array([image[k] for k in keys.tolist()]))
-        image = multiplied(dict(zip(keys.tolist(), basis)))
-        if last:  # rotate the basis to the singular vectors, strongest first
-            values, turn = np.linalg.eigh(basis.T @ np.array([image[k] for k in keys.tolist()]))
-            return keys, (basis @ turn[:, ::-1])[:, values[::-1] > 1e-9]
+    def __init__(self, passages: list[tuple[int, np.ndarray]], weights: np.ndarray):
+        self.owner = np.array([i for i, _ in passages])
+        keys = np.unique(np.concatenate([p for _, p in passages]))
+        matrix = np.array([np.bincount(np.searchsorted(keys, p), minlength=len(keys)) for _, p in passages]) * weights[keys]
+        matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+        _, values, basis = np.linalg.svd(matrix, full_matrices=False)
+        basis = basis[values > 1e-6].T
+        self.queries = (matrix @ basis).astype(np.float32)
+        self.nothing = len(keys)
+        self.row = np.full(BUCKETS, self.nothing, np.int16)  # a passage has at most 64 words
+        self.row[keys] = np.arange(len(keys))
+        self.vectors = np.vstack([basis * weights[keys, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
 
 
 def common_share(item: np.ndarray, weights: np.ndarray, words: np.ndarray) -> float:
@@ -122,58 +95,61 @@ def common_share(item: np.ndarray, weights: np.ndarray, words: np.ndarray) -> fl
 
 
 class Search:
-    """All items of one search with their latent vectors; sent to every task."""
+    """All items of one search with their latent spaces; sent to every task."""
 
-    def __init__(self, items: list[tuple[int, str, str]], weights: np.ndarray, keys: np.ndarray, basis: np.ndarray):
+    def __init__(self, items: list[tuple[int, str, str]], weights: np.ndarray):
         self.ids = [i for i, _, _ in items]
         words = Words(_lowered(pa.array([t for _, t, _ in items], pa.string())))
         self.items = [words.hashes[a:b] for a, b in zip(words.docs, words.docs[1:])]
         answers = Words(_lowered(pa.array([t for _, _, t in items], pa.string())))
         self.answers = [answers.hashes[a:b] for a, b in zip(answers.docs, answers.docs[1:])]
         self.weights, self.item_weights = weights, [weights[_buckets(x)] for x in self.items]
-        self.row = np.full(BUCKETS, len(keys), np.int32)
-        self.row[keys] = np.arange(len(keys))
-        self.vectors = np.vstack([basis * weights[keys, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
         pieces = [(i, p) for i, item in enumerate(self.items) if len(item) for p in _pieces(_buckets(item))]
-        self.owner = np.array([i for i, _ in pieces], dtype=np.int64)
-        queries = np.array([self.vectors[self.row[p]].sum(axis=0) for _, p in pieces]).reshape(len(pieces), -1)
-        self.queries = (queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+        self.spaces = [LatentSpace(pieces[i:i + RANK], weights) for i in range(0, len(pieces), RANK)]
 
     def find(self, texts: pa.Array) -> Iterator[list[dict]]:
         """Matches per text."""
         for first, stop in text_slices(texts):
             words = Words(texts[first:stop])
             matches: list[dict[int, dict]] = [{} for _ in range(stop - first)]
-            if len(words.hashes) and len(self.owner):
+            if len(words.hashes) and self.spaces:
                 self._search(words, matches)
             yield from (list(m.values()) for m in matches)
 
     def _search(self, words: Words, matches: list[dict[int, dict]]) -> None:
         buckets = _buckets(words.hashes)
-        rows, weights = self.row[buckets], self.weights[buckets]
+        square = self.weights[buckets] ** 2
         blocks = -(-words.counts // STEP)
         doc = np.repeat(np.arange(len(blocks)), blocks)
         starts = words.docs[doc] + STEP * (np.arange(len(doc)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
-        square = weights ** 2
-        norms = np.add.reduceat(square, starts)
-        known = np.add.reduceat(np.where(rows < len(self.vectors) - 1, square, 0), starts)
         pair = np.append(doc[1:] == doc[:-1], False)
-        norms, known = (x + np.where(pair, np.append(x[1:], 0), 0) for x in (norms, known))
-        likely = known >= MIN_COSINE ** 2 * np.maximum(norms, 1e-12)
-        likely |= np.append(False, (likely & pair)[:-1])  # a passage needs the block after its own too
-        chosen = np.flatnonzero(likely)
-        if not len(chosen):
-            return
-        lengths = np.minimum(STEP, words.docs[doc[chosen] + 1] - starts[chosen])
-        folded, nothing = np.zeros((len(chosen), self.vectors.shape[1]), np.float32), len(self.vectors) - 1
-        for k in range(STEP):
-            at = np.minimum(starts[chosen] + k, len(rows) - 1)
-            folded += self.vectors[np.where(k < lengths, rows[at], nothing)]
-        follows = np.append((np.diff(chosen) == 1) & pair[chosen[:-1]], False)
-        folded[follows] += folded[1:][follows[:-1]]
-        cosines = folded @ self.queries.T / np.sqrt(np.maximum(norms[chosen], 1e-12))[:, None]
-        for i, q in zip(*np.nonzero(cosines >= MIN_COSINE)):
-            d, start, item = doc[chosen[i]], starts[chosen[i]], self.owner[q]
+
+        def of_passages(values: np.ndarray) -> np.ndarray:
+            """Sums over each block of words and the one after it."""
+            sums = np.add.reduceat(values, starts)
+            return sums + np.where(pair, np.append(sums[1:], 0), 0)
+
+        norms = np.maximum(of_passages(square), 1e-12)
+        for space in self.spaces:
+            rows = space.row[buckets]
+            likely = of_passages(np.where(rows < space.nothing, square, 0)) >= MIN_COSINE ** 2 * norms
+            likely |= np.append(False, (likely & pair)[:-1])  # a passage needs the block after its own too
+            chosen = np.flatnonzero(likely)
+            if len(chosen):
+                lengths = np.minimum(STEP, words.docs[doc[chosen] + 1] - starts[chosen])
+                folded = np.zeros((len(chosen), space.vectors.shape[1]), np.float32)
+                for k in range(STEP):
+                    at = np.minimum(starts[chosen] + k, len(rows) - 1)
+                    folded += space.vectors[np.where(k < lengths, rows[at], space.nothing)]
+                follows = np.append((np.diff(chosen) == 1) & pair[chosen[:-1]], False)
+                folded[follows] += folded[1:][follows[:-1]]
+                cosines = folded @ space.queries.T / np.sqrt(norms[chosen])[:, None]
+                near = np.nonzero(cosines >= MIN_COSINE)
+                self._compare(words, matches, doc[chosen[near[0]]], starts[chosen[near[0]]], space.owner[near[1]], cosines[near])
+
+    def _compare(self, words: Words, matches: list[dict[int, dict]], *candidates: np.ndarray) -> None:
+        """Look for the items around candidates, given as documents, starts, items and cosines."""
+        for d, start, item, cosine in zip(*candidates):
             old = matches[d].get(item)
             if old and old["share"] >= COPIED:
                 continue
@@ -188,7 +164,7 @@ class Search:
                 continue
             answer = common_share(self.answers[item], self.weights[_buckets(self.answers[item])], near)
             if share >= COPIED or answer >= COPIED:
-                matches[d][item] = {"item_id": self.ids[item], "cosine": float(cosines[i, q]), "share": share, "answer_share": answer,
+                matches[d][item] = {"item_id": self.ids[item], "cosine": float(cosine), "share": share, "answer_share": answer,
                                     "first_word": int(a - words.docs[d]), "last_word": int(b - words.docs[d])}
 
 
@@ -220,7 +196,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     NULL or empty items are in no document, repeated items are reported once per id, and an empty
     benchmark gives empty arrays.  An existing column of that name is replaced.
 
-    Items are searched in blocks of 20,000, so each broadcast is bounded; every document meets
+    Items are searched in blocks of about 5,000, so each broadcast is bounded; every document meets
     every block.
     """
     ship_package(docs.sparkSession)
@@ -232,7 +208,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
         rows = [(r.id, r.text, r.answer or last_sentence(r.text)) for r in some.collect()]
-        search = docs.sparkSession.sparkContext.broadcast(Search(rows, weights, *latent_space(some, weights)))
+        search = docs.sparkSession.sparkContext.broadcast(Search(rows, weights))
         found.append(_leaks_udf(search)(F.col(text)))
     return docs.withColumn(column, F.concat(*found) if found else F.array().cast(_MATCH))
 
