@@ -125,6 +125,14 @@ def test_language_model_probabilities_add_up_and_beat_the_baseline(spark, docs,
     assert all(math.isfinite(r.score) for r in language_model.score_texts(docs.withColumn("train", F.lit(False))).collect())
 
 
+def test_language_model_scores_do_not_depend_on_what_is_broadcast(docs):
+    train = docs.withColumn("train", F.coalesce(F.col("doc_id") % 4 != 0, F.lit(False)))
+    whole, joined, mixed = (by_id(language_model.score_texts(train, share=share)) for share in (1e-9, 0.5, 2e-3))
+    for i, r in whole.items():
+        for other in (joined[i], mixed[i]):
+            assert other.score == pytest.approx(r.score) and other.base_score == pytest.approx(r.base_score) and other.n_known == r.n_known
+
+
 def test_token_files_hold_every_text(spark, docs, texts, empty):
     encoder = text_encoder(tokenizer_file())
     manifest = token_files.write_token_files(docs, token_files.new_run_dir(spark, "files-test"), tokenizer_file(), 1)

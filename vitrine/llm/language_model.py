@@ -6,17 +6,20 @@ the vocabulary, the end of text and one unknown word.
 
 A word's share of all tokens bounds how many words can be as frequent: at most 1 / ``share``.
 Words and pairs of at least that share form tables of bounded size that every task receives.
-Rarer pairs are counted for the discounts but predicted by backing off; rarer words take their
-counts from the stored table by a join.
+All others are looked up by a join.
+
+Every token is the context of one token of its text, END being that of the first.  So a text's score is
+the sum of its tokens' own log probabilities and backoff weights, corrected for each pair seen in
+training.  Lookups return such corrections; what they don't find was not seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -43,19 +46,31 @@ def _before(tokens: np.ndarray) -> np.ndarray:
     return np.concatenate(([END], tokens[:-1]))
 
 
-def _counts(keys_of) -> callable:
-    """Map texts to (key, n), summed over large chunks before they are shuffled."""
+def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (context << np.uint64(1) | context >> np.uint64(63)) ^ word
+
+
+def _pair_key_column() -> Column:
+    """``_pair_keys`` of the columns context and word."""
+    context = F.col("context")
+    return F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)).bitwiseXOR(F.col("word"))
+
+
+def _counts(pairs: bool) -> Callable:
+    """Map texts to (word, n) or (word, context, n), summed over large chunks before they are shuffled."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
 
         def summed() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+            columns = [np.concatenate(c) for c in zip(*waiting)]
+            _, first, n = np.unique(_pair_keys(columns[1], columns[0]) if pairs else columns[0], return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([*(pa.array(c[first].view(np.int64)) for c in columns), pa.array(n)],
+                                              names=["word", *["context"] * pairs, "n"])
 
         for batch in batches:
             for _, tokens, _ in _tokens(text_column(batch.column(0))):
-                waiting.append(keys_of(tokens))
-                size += len(waiting[-1])
+                waiting.append((tokens, _before(tokens)) if pairs else (tokens,))
+                size += len(tokens)
                 if size > _CHUNK:
                     yield summed()
                     waiting, size = [], 0
@@ -78,16 +93,20 @@ def discounts(count_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
+def _kept(factors: np.ndarray) -> Column:
+    """Column n after discounting."""
+    return F.col("n") * F.element_at(F.array(*(F.lit(float(x)) for x in [*factors[1:], 1])), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
+
+
 class KatzModel:
     """The part of a model that every task holds: frequent words and pairs, and the discounts."""
 
-    def __init__(self, tokens: int, types: int, word_counts: dict[int, int], pair_counts: dict[int, int],
-                 words: tuple[np.ndarray, np.ndarray], seen_mass: float):
+    def __init__(self, tokens: int, types: int, word_counts: dict[int, int], words: tuple[np.ndarray, np.ndarray]):
         self.n, self.types = tokens, types
-        self.word_factors, self.pair_factors = discounts(word_counts), discounts(pair_counts)
+        self.word_factors, self.pair_factors = discounts(word_counts), discounts({})
         order = np.argsort(words[0])
         self.words, self.counts = words[0][order], words[1][order]
-        discounted = seen_mass - sum(r * word_counts.get(r, 0) * (1 - self.word_factors[r]) for r in range(1, DISCOUNTED + 1))
+        discounted = tokens - sum(r * word_counts.get(r, 0) * (1 - self.word_factors[r]) for r in range(1, DISCOUNTED + 1))
         self.total = max(tokens, 1) if discounted < tokens or not tokens else tokens + 1
         self.unknown = np.log10(max(1 - discounted / self.total, 1e-300))
         self.pairs, self.pair_log, self.backoff = np.zeros(0, np.int64), np.zeros(0), np.zeros(len(self.words))
@@ -108,68 +127,100 @@ class KatzModel:
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
         return np.where(self.words[at] == tokens, at, -1)
 
-    def pair_keys(self, tokens: np.ndarray) -> np.ndarray:
-        """Keys of the neighbouring pairs whose words are both frequent, and -1 for other pairs."""
-        at, before = self.place(tokens), self.place(_before(tokens))
-        return np.where((at >= 0) & (before >= 0), (before << 32) | at, -1)
-
-    def set_pairs(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Probabilities of the given pairs, and each context's exactly normalised backoff weight."""
-        order = np.argsort(keys)
-        self.pairs, counts = keys[order], counts[order]
-        context, word = self.pairs >> 32, self.pairs & 0xFFFFFFFF
+    def set_pairs(self, totals: np.ndarray, backoff: np.ndarray, context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> None:
+        """Take the frequent words' totals and backoff weights as contexts, and the counts of frequent pairs."""
+        self.backoff = backoff
+        context, keys = self.place(context), self.place(context) << 32 | self.place(word)
         kept = counts * np.where(counts <= DISCOUNTED, self.pair_factors[np.minimum(counts, DISCOUNTED)], 1.0)
-        size = len(self.words)
-        given = np.bincount(context, kept, size)
-        # Where discounting left nothing for unseen words, one more occurrence makes room for them.
-        total = np.where(given >= self.counts, self.counts + 1, self.counts)
-        lower = np.bincount(context, 10 ** self.word_log(self.counts[word]), size)
-        self.pair_log = np.log10(kept / total[context])
-        self.backoff = np.log10((1 - given / total) / (1 - lower))
-
-    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(log10 probability, training count, rare) per token.
-
-        For rare tokens the first holds the backoff weight only; their own part follows from their count.
+        order = np.argsort(keys)
+        self.pairs, self.pair_log = keys[order], np.log10(kept / totals[context])[order]
+
+    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(part of the text's log10 probability, training count, rare, pair is not frequent) per token.
+
+        Rare tokens and pairs count as unseen here; looking them up gives the corrections.
         """
         at, before = self.place(tokens), self.place(_before(tokens))
         rare = at < 0
         counts = np.where(rare, 0, self.counts[at] if len(self.counts) else 0)
-        weight = np.where(before >= 0, self.backoff[before] if len(self.backoff) else 0.0, 0.0)
-        scores = weight + np.where(rare, 0.0, self.word_log(counts))
+        alone, weight = self.word_log(counts), np.append(self.backoff, 0.0)  # -1 finds the 0 at the end
+        scores, other = alone + weight[at], np.ones(len(tokens), bool)
         if len(self.pairs):
             keys = np.where(rare | (before < 0), -1, (before << 32) | at)
             found = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            scores = np.where(self.pairs[found] == keys, self.pair_log[found], scores)
-        return scores, counts, rare
+            other = self.pairs[found] != keys
+            scores += np.where(other, 0.0, self.pair_log[found] - weight[before] - alone)
+        return scores, counts, rare, other
+
+
+def _with_word(rows: DataFrame, column: str, words: DataFrame) -> DataFrame:
+    """Join rows with what ``words`` says on the word in ``column``; frequent words are broadcast, so no key is hot."""
+    words = words.withColumnRenamed("key", column)
+    often, seldom = (words.where(c).drop("often") for c in ("often", "not often"))
+    others = rows.join(F.broadcast(often.select(column)), column, "left_anti").join(seldom, column)
+    return rows.join(F.broadcast(often), column).unionByName(others)
 
 
 def learn(texts: DataFrame, folder: str, share: float = SHARE) -> KatzModel:
-    """Count the one text column of ``texts`` into ``folder``/order=1 and order=2 and fit a model."""
+    """Count the one text column of ``texts`` into ``folder``/order=1 and order=2 and fit a model.
+
+    ``folder``/contexts gets every word's count, total as a context and backoff weight, which leaves each
+    context's probabilities adding up to 1.
+    """
     spark = texts.sparkSession
 
-    def table(order: int, keys_of) -> tuple[DataFrame, dict[int, int]]:
-        counted = map_batches(texts, _counts(keys_of), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        counted.write.parquet(f"{folder}/order={order}")
+    def table(order: int, keys: list[str]) -> tuple[DataFrame, dict[int, int]]:
+        schema = "".join(f"{k} long, " for k in keys) + "n long"
+        map_batches(texts, _counts(order == 2), schema).groupBy(keys).agg(F.sum("n").alias("n")).write.parquet(f"{folder}/order={order}")
         stored = spark.read.parquet(f"{folder}/order={order}")
-        low = stored.where((F.col("n") <= DISCOUNTED + 1) & (F.col("key") != -1)).groupBy("n").count().collect()
+        low = stored.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
         return stored, {r[0]: r[1] for r in low}
 
-    def frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-        rows = counts.where((F.col("n") >= least) & (F.col("key") != -1)).toPandas()  # at most 1 / share rows
-        return rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+    def arrays(rows: DataFrame, *columns: str) -> list[np.ndarray]:
+        found = rows.select(*columns).toPandas()  # at most 1 / share rows
+        return [found[c].to_numpy() for c in columns]
 
-    words, low = table(1, lambda tokens: tokens)
+    words, low = table(1, ["word"])
     types, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    keys, counts = frequent(words, share * total)
-    model = KatzModel(total, types, low, {}, (keys.view(np.uint64), counts), float(total))
-    words_only = spark.sparkContext.broadcast(model)
-    pairs, low = table(2, lambda tokens: words_only.value.pair_keys(tokens))
+    often = F.col("n") >= share * total
+    keys, counts = arrays(words.where(often), "word", "n")
+    model = KatzModel(total, types, low, (keys.astype(np.int64).view(np.uint64), counts.astype(np.int64)))
+    pairs, low = table(2, ["word", "context"])
     model.pair_factors = discounts(low)
-    model.set_pairs(*frequent(pairs, share * total))
+
+    following = _with_word(pairs, "word", _word_chances(words.select(F.col("word").alias("key"), "n", often.alias("often")), model))
+    given = following.groupBy("context").agg(F.sum(_kept(model.pair_factors)).alias("given"), F.sum("chance").alias("lower"))
+    # Where discounting left nothing for unseen words, one more occurrence makes room for them.
+    room = F.col("n") + (F.col("given") >= F.col("n")).cast("int")
+    (given.join(words, F.col("context") == F.col("word")).withColumn("total", room)
+     .select(F.col("word").alias("key"), "n", often.alias("often"), "total",
+             F.log10((1 - F.col("given") / F.col("total")) / (1 - F.col("lower"))).alias("backoff")).write.parquet(f"{folder}/contexts"))
+    keys, totals, backoff = arrays(spark.read.parquet(f"{folder}/contexts").where("often"), "key", "total", "backoff")
+    order = np.argsort(keys.astype(np.int64).view(np.uint64))
+    context, word, counts = (x.astype(np.int64) for x in arrays(pairs.where(often), "context", "word", "n"))
+    model.set_pairs(totals[order], backoff[order].astype(float), context.view(np.uint64), word.view(np.uint64), counts)
     return model
 
 
+def _word_chances(words: DataFrame, model: KatzModel) -> DataFrame:
+    """(key, often, chance): probabilities without context."""
+    return words.select("key", "often", (_kept(model.word_factors) / float(model.total)).alias("chance"))
+
+
+def _corrections(spark: SparkSession, folder: str, model: KatzModel, share: float) -> DataFrame:
+    """(key, known, base, score) to add for each rare word or pair that was seen in training."""
+    contexts = spark.read.parquet(f"{folder}/contexts")
+    unseen = float(model.base_log(np.zeros(1))[0])
+    words = contexts.where("not often").select(
+        "key", F.lit(1).alias("known"), (F.log10((F.col("n") + 0.1) / (model.n + 0.1 * (model.types + 1))) - unseen).alias("base"),
+        (F.log10(_kept(model.word_factors) / float(model.total)) + F.col("backoff") - float(model.unknown)).alias("score"))
+    pairs = spark.read.parquet(f"{folder}/order=2").where(F.col("n") < share * model.n)
+    complete = _with_word(_with_word(pairs, "word", _word_chances(contexts, model)), "context", contexts.drop("n"))
+    return words.union(complete.select(
+        _pair_key_column(), F.lit(0), F.lit(0.0),
+        F.log10(_kept(model.pair_factors) / F.col("total")) - F.col("backoff") - F.log10("chance")))
+
+
 def score_texts(docs: DataFrame, train: str = "train", doc_id: str = "doc_id", text: str = "text",
                 share: float = SHARE) -> DataFrame:
     """Score every text by a model learned from the rows whose ``train`` column is true.
@@ -186,51 +237,37 @@ def score_texts(docs: DataFrame, train: str = "train", doc_id: str = "doc_id", t
     is_train = F.coalesce(F.col(train), F.lit(False))
     model = learn(docs.where(is_train).select(text), folder, share)
     sent = spark.sparkContext.broadcast(model)
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("version"), (~is_train).alias("held_out"),
+    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(doc_id, text).alias("row"), (~is_train).alias("held_out"),
                        F.col(text).alias("text"))
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, tokens, bounds in _tokens(text_column(batch.column(3))):
-                scores, counts, rare = sent.value.score(tokens)
-                base = np.where(rare, 0.0, sent.value.base_log(counts))
-                sums = [np.add.reduceat(x, bounds[:-1]) for x in (~rare & (counts > 0), base, scores)]
+                scores, counts, _, _ = sent.value.score(tokens)
+                sums = [np.add.reduceat(x, bounds[:-1]) for x in ((counts > 0).astype(np.int64), sent.value.base_log(counts), scores)]
                 n = len(bounds) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [*(c[first:first + n] for c in batch.columns[:3]), pa.array(np.diff(bounds)), pa.array(sums[0].astype(np.int64)),
-                     pa.array(sums[1]), pa.array(sums[2])],
-                    names=["id", "version", "held_out", "n_tokens", "known", "base", "score"])
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, tokens, bounds in _tokens(text_column(batch.column(3))):
-                rare = np.flatnonzero(sent.value.place(tokens) < 0)
-                row = pa.array(first + np.searchsorted(bounds, rare, side="right") - 1)
-                yield pa.RecordBatch.from_arrays([pa.array(tokens[rare].view(np.int64)), batch.column(0).take(row), batch.column(1).take(row)],
-                                                 names=["key", "id", "version"])
+                yield pa.RecordBatch.from_arrays([*(c[first:first + n] for c in batch.columns[:3]), pa.array(np.diff(bounds)), *map(pa.array, sums)],
+                                                 names=["id", "row", "held_out", "n_tokens", "known", "base", "score"])
 
-    def rare_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = batch.column(2).to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array((counts > 0).astype(np.int64)),
-                 pa.array(sent.value.base_log(counts)), pa.array(sent.value.word_log(counts))],
-                names=["id", "version", "known", "base", "score"])
-
-    whole = map_batches(rows, totals, "id long, version long, held_out boolean, n_tokens long, known long, base double, score double")
-    words = spark.read.parquet(f"{folder}/order=1").where(F.col("n") < share * model.n)
-    looked_up = (map_batches(rows, rare_words, "key long, id long, version long").join(words, "key", "left")
-                 .select("id", "version", F.coalesce("n", F.lit(0)).alias("n")))
-    rare = (map_batches(looked_up, rare_scores, "id long, version long, known long, base double, score double")
-            .groupBy("id", "version").agg(*(F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score"))))
-    # Repeated rows have one sum of rare words between them.
-    copies = F.count(F.lit(1)).over(Window.partitionBy("id", "version"))
-    joined = whole.withColumn("copies", copies).alias("a").join(
-        rare.alias("b"), F.expr("a.id <=> b.id and a.version = b.version"), "left").select("a.*", "rare_known", "rare_base", "rare_score")
-    part = {c: F.coalesce(F.col(f"rare_{c}") / F.col("copies"), F.lit(0.0)) for c in ("known", "base", "score")}
-    return joined.select(F.col("id").alias(doc_id), "held_out", "n_tokens", (F.col("known") + part["known"]).cast("long").alias("n_known"),
-                         F.lit(int(model.n)).cast("long").alias("train_tokens"), (F.col("base") + part["base"]).alias("base_score"),
-                         (F.col("score") + part["score"]).alias("score"))
+            for first, tokens, bounds in _tokens(text_column(batch.column(1))):
+                _, _, rare, other = sent.value.score(tokens)
+                keys = np.concatenate([tokens[rare], _pair_keys(_before(tokens), tokens)[other]])
+                row = first + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(np.concatenate([row[rare], row[other]])))],
+                                                 names=["key", "row"])
+
+    whole = map_batches(rows, totals, "id long, row long, held_out boolean, n_tokens long, known long, base double, score double")
+    parts = ("known", "base", "score")
+    found = (map_batches(rows.select("row", "text"), lookups, "key long, row long").join(_corrections(spark, folder, model, share), "key")
+             .groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in parts)))
+    # Repeated rows have one sum of corrections between them.
+    copies = F.count(F.lit(1)).over(Window.partitionBy("row"))
+    joined = whole.withColumn("copies", copies).join(found, "row", "left")
+    total = {c: F.col(c) + F.coalesce(F.col(f"rare_{c}") / F.col("copies"), F.lit(0.0)) for c in parts}
+    return joined.select(F.col("id").alias(doc_id), "held_out", "n_tokens", F.round(total["known"]).cast("long").alias("n_known"),
+                         F.lit(int(model.n)).cast("long").alias("train_tokens"), total["base"].alias("base_score"), total["score"].alias("score"))
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
