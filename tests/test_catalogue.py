@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -398,3 +399,20 @@ def test_collection_refresh_run_reports_eight_key_tests(spark, base):
     deps = {(r.model, r.test): r.failures for r in models.model_key_tests(spark, base).collect()
             if r.model == "departments_base"}
     assert {k: v[0] for k, v in report.items() if k[0] == "departments_base"} == deps
+
+
+def test_object_distances_measure_every_move_once(spark, tmp_path):
+    # Made-up moves: one place, across the date line and back, opposite points, a missing coordinate.
+    places = {1: (10.0, 20.0, 10.0, 20.0), 2: (0.0, 179.5, 0.0, -179.5), 3: (0.0, -179.5, 0.0, 179.5),
+              4: (37.3, 12.1, -37.3, -167.9), 5: (None, 20.0, 10.0, 20.0), 6: (10.0, 20.0, 10.0, None)}
+    moves = [(i, 100 + i, *p) for i, p in places.items()]
+    spark.createDataFrame([*moves, moves[1], moves[4]], "move_id long, object_id long, from_latitude double, from_longitude double, "
+                          "to_latitude double, to_longitude double").write.parquet(f"{tmp_path}/object_moves.parquet")
+    found = catalogue.object_distances(spark, str(tmp_path))
+    assert found.columns == ["move_id", "object_id", "distance_mi", "distance_km"]
+    rows = {r.move_id: r for r in found.collect()}
+    assert found.count() == 6 and all(r.object_id == 100 + i for i, r in rows.items())
+    degree = math.pi * 3961 / 180
+    assert [rows[i].distance_mi for i in (1, 2, 3, 4)] == pytest.approx([0, degree, degree, 180 * degree])
+    assert all(rows[i].distance_km == pytest.approx(rows[i].distance_mi * 1.60934) for i in (1, 2, 3, 4))
+    assert all(rows[i].distance_mi is None and rows[i].distance_km is None for i in (5, 6))

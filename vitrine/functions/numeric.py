@@ -40,7 +40,9 @@ def haversine_distance(lat1, lon1, lat2, lon2, unit: str = "mi") -> Column:
     dphi = p2 - p1
     dlmb = F.radians(_c(lon2)) - F.radians(_c(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    dist = 2 * EARTH_RADIUS_MILES * F.asin(F.least(F.sqrt(a), F.lit(1.0)))
+    half = F.sqrt(a)
+    # Rounding can lift opposite points above 1; least() would also turn a missing coordinate into 1.
+    dist = 2 * EARTH_RADIUS_MILES * F.asin(F.when(half > 1, 1.0).otherwise(half))
     return dist * KM_PER_MILE if unit == "km" else dist
 
 

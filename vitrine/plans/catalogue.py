@@ -143,6 +143,13 @@ def add_distances(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str) ->
     })
 
 
+def object_distances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Great-circle distance of every object transport; repeated rows of a move count once."""
+    moves = read_table(spark, base_dir, "object_moves").dropDuplicates(["move_id"])
+    return (add_distances(moves, "from_latitude", "from_longitude", "to_latitude", "to_longitude")
+            .select("move_id", "object_id", "distance_mi", "distance_km"))
+
+
 def object_url_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Host, path and id parameter of every distinct object page URL."""
     u = _objects(spark, base_dir).select(F.col("objectURL").alias("object_url")) \
