@@ -75,6 +75,31 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty, block):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_documents_of_one_template_are_confirmed_in_bounded_blocks(spark, monkeypatch):
+    rng = random.Random(3)
+    some = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    template = some(100)
+    texts = [f"{template} {some(40)}" for _ in range(300)]
+    texts += [f"{t} more" for t in texts[:20]]
+    real = near_duplicates._confirmed_links
+
+    def bounded(percent):
+        confirm = real(percent)
+
+        def checked(batches):
+            batches = list(batches)
+            sizes = Counter(key for b in batches for key in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
+            if max(sizes.values(), default=0) > 150:
+                raise ValueError("too many documents in one block")
+            yield from confirm(iter(batches))
+        return checked
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", bounded)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(near_duplicates.near_duplicates(docs, 3, 85, block=20))
+    assert {i: r.component_id for i, r in found.items()} == {i: i if i < 300 else i - 300 for i in range(320)}
+
+
 @pytest.mark.parametrize("shard_bytes", [500_000, 300])
 def test_repeated_passages_equal_window_sets(docs, texts, empty, shard_bytes):
     first = {}

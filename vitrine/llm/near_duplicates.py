@@ -10,8 +10,8 @@
    every possible link lies.
 4. Links are confirmed on the full sets inside each cluster.  A pair whose ends are connected
    already needs no test.  Large clusters are dealt out in blocks: each block is tested within
-   itself and against a few pivots, then the documents still outside the cluster's main component
-   are tested against all blocks.
+   itself and against a few pivots.  The documents still outside the cluster's main component are
+   compared with the cluster by signature, and tested only against blocks that hold a likely link.
 """
 
 from __future__ import annotations
@@ -164,6 +164,23 @@ def _coarse_links(close: float, loose: float) -> Callable:
     return link
 
 
+def _likely_blocks(loose: float) -> Callable:
+    """(id, cluster, at) for each stray and other block with a document that may link it to another component."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (cluster, _), rows in _groups(batches, 2):
+            members, strays = ([r for r in rows if r[0] == stray] for stray in (False, True))
+            if not members or not strays:
+                continue
+            component, block = (np.array([r[i] for r in members]) for i in (2, 3))
+            signatures = np.array([np.frombuffer(r[4], np.uint64) for r in members])
+            out = [(node, cluster, at) for _, node, own, home, signature in strays for at in np.unique(block[
+                (component != own) & (block != home) & (estimated_similarity(np.frombuffer(signature, np.uint64), signatures) >= loose)]).tolist()]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32()))],
+                                                 names=["id", "cluster", "at"])
+    return compare
+
+
 _LINK = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("bucket", pa.int64()), ("leader", pa.bool_())])
 
 
@@ -290,12 +307,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     links = stored(confirmed(inside.union(to_all_blocks(pivots))), "links")
     if large.limit(1).count():
         found = _components(links)
-        labelled = large.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        labelled = (large.select("id", "cluster", "blocks", "block").join(found, "id", "left")
+                    .withColumn("component", F.coalesce("component", "id")))
         counts = labelled.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("size"))
-        main = counts.groupBy("cluster").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
-        strays = labelled.join(main, "cluster").where("component <> main")
-        across = large.withColumn("probe", F.lit(False)).select(columns).union(to_all_blocks(strays))
-        links = links.union(stored(confirmed(across), "links-across"))
+        main = (counts.groupBy("cluster").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
+                                              (F.sum("size") - F.max("size")).alias("strays")).where("strays > 0"))
+        # Signatures are small, so four blocks of them are compared with as many strays at a time.
+        parts = {"across": F.ceil(F.col("blocks") / 4).cast("int"), "down": F.ceil(F.col("strays") / (4 * block)).cast("int")}
+        signed_rows = labelled.join(main, "cluster").join(first_rows.select("id", "signature"), "id").withColumns(parts)
+
+        def side(rows: DataFrame, stray: bool) -> DataFrame:
+            own = F.pmod(F.xxhash64("id"), F.col("down")) if stray else F.pmod("block", "across")
+            placed = rows.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("across" if stray else "down") - 1)).alias("other"))
+            pair = F.col("other") * F.col("down") + F.col("own") if stray else F.col("own") * F.col("down") + F.col("other")
+            return placed.select("cluster", pair.cast("long").alias("pair"), F.lit(stray).alias("stray"), "id", "component", "block", "signature")
+
+        pairs = side(signed_rows, False).union(side(signed_rows.where("component <> main"), True))
+        dealt = pairs.repartition("cluster", "pair").sortWithinPartitions("cluster", "pair")
+        # 0.2 below the similarity allows for the estimate's error.
+        likely = stored(map_batches(dealt, _likely_blocks(similarity - 0.2), "id long, cluster long, at int"), "likely-blocks")
+        # A block with very many probes is tested in several rounds, numbered as further blocks.
+        rounds = likely.groupBy("cluster", "at").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("rounds"))
+        probes = (large.select("id", "blocks", "shingles").join(likely, "id").join(rounds, ["cluster", "at"])
+                  .withColumn("block", F.col("at") + F.col("blocks") * F.pmod(F.xxhash64("id", "at"), F.col("rounds")))
+                  .withColumn("probe", F.lit(True)))
+        tested = (large.join(rounds.withColumnRenamed("at", "block"), ["cluster", "block"])
+                  .withColumn("round", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)))
+                  .withColumn("block", F.col("block") + F.col("blocks") * F.col("round")).withColumn("probe", F.lit(False)))
+        links = links.union(stored(confirmed(tested.select(columns).union(probes.select(columns))), "links-across"))
 
     groups = _components(links).withColumnRenamed("id", "first")
     named = classes.join(groups, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
