@@ -8,6 +8,7 @@ joins over the distinct entities and reaches the documents that hold them.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
 import secrets
@@ -39,6 +40,7 @@ _COMPILED = {kind: re.compile(p) for kind, p in PATTERNS.items()}
 _NEEDS = {"email": re.compile("@"), "name-m": re.compile(TITLES["m"]), "name-f": re.compile(TITLES["f"]),
           "secret": re.compile("(?i)token|secret|passw|api")}
 _DIGITS = re.compile(r"\d[\d ().-]{5}")
+NAME_PARTS = ("given-m", "given-f", "family")
 GIVEN_NAMES = {("m", "latin"): ("Adam", "Boris", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan", "Leo", "Martin", "Oscar", "Victor"),
                ("f", "latin"): ("Alice", "Bella", "Clara", "Diana", "Emma", "Flora", "Irene", "Julia", "Laura", "Marta", "Nora", "Vera"),
                ("m", "cyrillic"): ("Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Иван", "Лев", "Максим", "Олег", "Павел", "Роман"),
@@ -47,6 +49,28 @@ _SYLLABLES = {"latin": ("ba", "den", "fer", "gol", "ham", "kar", "lin", "mor", "
               "cyrillic": ("ба", "ден", "фер", "гол", "хам", "кар", "лин", "мор", "нел", "рос", "там", "вик")}
 
 
+def _name_parts(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Split names into given and family names, and add the other places where the text has these."""
+    parts, kinds = [], {}
+    for start, end, kind in sorted(found):
+        if not kind.startswith("name"):
+            parts.append((start, end, kind))
+            continue
+        words = list(re.finditer(r"\S+", text[start:end]))
+        for i, match in enumerate(words):
+            word, part = re.sub("['’]s?$", "", match[0]), "family" if i == len(words) - 1 else f"given-{kind[-1]}"
+            parts.append((start + match.start(), start + match.start() + len(word), part))
+            kinds.setdefault(word, part)
+            kinds.setdefault(word.upper(), part)
+    taken = sorted(parts)
+    starts = [a for a, _, _ in taken]
+    for match in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(kinds, key=len, reverse=True)))})(?!\w)", text):
+        at = bisect.bisect_left(starts, match.end())  # entities before it start ahead of the match's end
+        if not at or taken[at - 1][1] <= match.start():
+            parts.append((*match.span(), kinds[match[0]]))
+    return parts
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all entities, in order and without overlaps."""
     found: list[tuple[int, int, str]] = []
@@ -58,7 +82,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             start, end = match.span(1)
             if all(end <= a or start >= b for a, b, _ in found):
                 found.append((start, end, kind))
-    return sorted(found)
+    return sorted(_name_parts(text, found) if any(kind.startswith("name") for _, _, kind in found) else found)
 
 
 def canonical(kind: str, value: str) -> str:
@@ -104,11 +128,10 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
             local, _, domain = value.rpartition("@")
             host, _, top = domain.rpartition(".")
             new = f"{_like(local, draw)}@{_like(host, _Draw(key, 'domain', host))}.{top}"
-        elif kind.startswith("name"):
+        elif kind in NAME_PARTS:
             script = "cyrillic" if re.search("[а-яё]", value) else "latin"
-            given, parts = GIVEN_NAMES[kind[-1], script], value.split()
-            family = "".join(_SYLLABLES[script][draw.below(12)] for _ in range(3 + attempt))
-            new = " ".join([given[draw.below(12)].lower() for _ in parts[1:]] + [family])
+            given = "" if kind == "family" else GIVEN_NAMES[kind[-1], script][draw.below(12)].lower()
+            new = given + "".join(_SYLLABLES[script][draw.below(12)] for _ in range(attempt + 3 * (not given)))
         else:
             new = _like(value, draw)
         if new != value:
@@ -129,7 +152,7 @@ def _shown(kind: str, new: str, mention: str) -> str:
         return "".join(next(digits) if c.isdigit() else c for c in mention)
     if mention.isupper():
         return new.upper()
-    return new.title() if kind.startswith("name") else new
+    return new.title() if kind in NAME_PARTS else new
 
 
 def _entity_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +219,8 @@ def replace_personal_data(docs: DataFrame, key: str | None = None, text: str = "
     """Replace every detected entity in ``text`` by its surrogate and add the number of replacements.
 
     Detected are e-mail addresses, secrets assigned to a name, card numbers, IPv4 addresses, US social
-    security numbers, phone numbers, and names after a title.  The same ``key`` gives the same
+    security numbers, phone numbers, and names after a title.  Given and family names are replaced one by one,
+    also where the same text has them without a title.  The same ``key`` gives the same
     surrogates in every run; without one a random key is drawn, so nobody can undo the replacement.
 
     NULL and empty texts stay as they are.  All other columns and repeated rows are kept; an existing
