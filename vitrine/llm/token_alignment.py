@@ -3,15 +3,16 @@
 Wherever tokens of both end at the same byte, a group ends; all pairs of tokens in a group are
 linked.  An id pair counts once per document that links it.
 
-1. Every task aligns its documents and keeps the pairs it meets with their document counts.
-2. Pairs are dealt into blocks.  The distinct pairs of a block get a minimal perfect hash, which
+1. Every text is encoded once with both tokenizers; the ids are stored.
+2. Every task aligns its documents and keeps the pairs it meets with their document counts.
+3. Pairs are dealt into blocks.  The distinct pairs of a block get a minimal perfect hash, which
    numbers n pairs from 0 to n - 1 in about three bits each.
-3. The tasks' counts become dense vectors indexed by that number and are summed up in a tree.
-4. The documents are aligned again and look their pairs up in the broadcast vectors, where the pair
+4. The tasks' counts become dense vectors indexed by that number and are summed up in a tree.
+5. The documents are aligned again and look their pairs up in the broadcast vectors, where the pair
    kept at each number verifies the hit.
 
 Both tokenizers end a token before every space that follows a letter, digit or sign, so a text is
-aligned part by part between those places, and equal parts only once per worker process.
+encoded part by part between those places, and frequent parts only once per worker process.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.storage import stored
 from vitrine.llm.tokens import tokenizer_file
 from vitrine.llm.word_hashes import mix, text_column, text_slices
-from vitrine.llm.workers import map_batches, ship_package
+from vitrine.llm.workers import map_batches
 from vitrine.session import new_run_dir
 from vitrine.tables import table_path
 
@@ -37,9 +39,9 @@ BLOCKS = 256
 LOOKED_UP = 16_000_000  # pairs broadcast at a time, 16 bytes each; more are looked up in several rounds
 _LEAVES = 8             # branches of the tree that sums the tasks' counts
 _PART = re.compile(r"(?s)(?<=[\w!-~])(?= .)")
-_KEPT_PARTS = 250_000   # aligned parts in each of the two generations that a worker process remembers
+_KEPT_PARTS = 250_000   # encoded parts in each of the two generations that a worker process remembers
 _RESULT = {c: "long" for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")} | {"groups_sha256": "string"}
-_aligners: dict[tuple[str, str], Aligner] = {}
+_loaded: dict[tuple[str, str], Vocabularies] = {}
 
 
 def _byte_level_characters() -> dict[str, int]:
@@ -49,8 +51,8 @@ def _byte_level_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
-class Aligner:
-    """Token groups of texts under a byte-level BPE tokenizer file (A) and a sentencepiece model (B)."""
+class Vocabularies:
+    """A byte-level BPE tokenizer file (A) and a sentencepiece model (B), with the bytes of their tokens."""
 
     def __init__(self, first: str, second: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
@@ -66,13 +68,13 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
-        self.sizes = [np.array([*map(len, table)]) for table in (self.a_bytes, self.b_bytes)]
+        self.a_sizes, self.b_sizes = (np.array([*map(len, table)]) for table in (self.a_bytes, self.b_bytes))
         self.width = len(pieces)  # a pair is the number a * width + b
         self.parts: dict[str, tuple | None] = {}
         self.older: dict[str, tuple | None] = {}
 
     def _learn(self, parts: list[str]) -> None:
-        """Align new parts, joined to one text; a part that does not decode to itself has no tokens."""
+        """Encode new parts, joined to one text; a part that does not decode to itself has no tokens."""
         joined = "".join(parts)
         raw = joined.encode()
         a = self.a.encode_batch_fast([joined], add_special_tokens=False)[0].ids
@@ -84,31 +86,18 @@ class Aligner:
                 self._learn(parts[:len(parts) // 2])
                 self._learn(parts[len(parts) // 2:])
             return
-        ends = [np.cumsum(size[ids]) for size, ids in zip(self.sizes, (a, b))]
-        shared = np.intersect1d(*ends, assume_unique=True)
-        stops = [np.searchsorted(e, shared, side="right") for e in ends]  # tokens up to each group's end
-        a_size, b_size = (np.diff(s, prepend=0) for s in stops)
-        # Every A token is repeated once for each B token of its group.
-        times = np.repeat(b_size, a_size)
-        first = np.repeat(np.repeat(stops[1] - b_size, a_size) - np.cumsum(times) + times, times)
-        links = np.repeat(np.array(a, np.int64), times) * self.width + np.array(b, np.int64)[first + np.arange(len(first))]
-        shown = [f"{a[i - 1]}|{b[j - 1]}" for i, j in zip(*(s.tolist() for s in stops))]
-        for k in np.flatnonzero((a_size > 1) | (b_size > 1)).tolist():
-            i, j = stops[0][k], stops[1][k]
-            shown[k] = f"{','.join(map(str, a[i - a_size[k]:i]))}|{','.join(map(str, b[j - b_size[k]:j]))}"
-
-        groups = np.searchsorted(shared, np.cumsum([len(p.encode()) for p in parts]), side="right")
-        raw_links, at = links.tobytes(), np.cumsum(a_size * b_size)[groups - 1] * 8
-        of_part = [np.diff(x, prepend=0).tolist() for x in (stops[0][groups - 1], stops[1][groups - 1], groups)]
-        start = begin = 0
-        for part, stop, end, *counts in zip(parts, groups.tolist(), at.tolist(), *of_part):
-            self.parts[part] = (";".join(shown[start:stop]), raw_links[begin:end], *counts)
-            start, begin = stop, end
-
-    def align(self, text: str | None) -> tuple[str, np.ndarray, int, int, int] | None:
-        """(groups as text, linked pairs, tokens of A, tokens of B, groups), or None for a text without tokens."""
+        bounds = np.cumsum([len(p.encode()) for p in parts])
+        found = []
+        for ids, sizes in ((np.array(a, "<u4"), self.a_sizes), (np.array(b, "<u4"), self.b_sizes)):
+            ends = (np.searchsorted(np.cumsum(sizes[ids]), bounds, side="right") * 4).tolist()
+            ids = ids.tobytes()
+            found.append([ids[i:j] for i, j in zip([0, *ends], ends)])
+        self.parts.update(zip(parts, zip(*found)))
+
+    def encode(self, text: str | None) -> tuple[bytes, bytes]:
+        """Ids of A and B as little-endian 32-bit numbers; none for a text that does not decode to itself."""
         if not text:
-            return None
+            return b"", b""
         parts = _PART.split(" " + text)
         new = [p for p in dict.fromkeys(parts) if p not in self.parts]
         if new:
@@ -125,16 +114,80 @@ class Aligner:
                 if some:
                     self._learn(some)
         found = [*map(self.parts.__getitem__, parts)]
-        if None in found:
-            return None
-        shown, links, *counts = zip(*found)
-        return ";".join(shown), np.frombuffer(b"".join(links), np.int64), *map(sum, counts)
+        return (b"", b"") if None in found else tuple(map(b"".join, zip(*found)))
+
+
+def _vocabularies(files: tuple[str, str]) -> Vocabularies:
+    if files not in _loaded:
+        _loaded[files] = Vocabularies(*files)
+    return _loaded[files]
+
+
+@cache
+def _decimals(n: int) -> np.ndarray:
+    """Digits of the numbers below n, after zero bytes and before room for a sign."""
+    scales = 10 ** np.arange(len(str(n)) - 1, -1, -1)
+    numbers = np.arange(n)[:, None]
+    digits = np.where((numbers >= scales) | (scales == 1), numbers // scales % 10 + ord("0"), 0)
+    return np.column_stack((digits, np.zeros(n))).astype(np.uint8)
+
+
+class Alignment:
+    """Token groups of several texts; ``a`` and ``b`` hold the ids of each text as bytes.
+
+    ``links[i]:links[i + 1]`` are the places of text i in ``pairs``, and likewise for ``groups``,
+    ``a_docs`` and ``b_docs``.
+    """
+
+    def __init__(self, a: list[bytes], b: list[bytes], a_sizes: np.ndarray, b_sizes: np.ndarray):
+        self.sizes = a_sizes, b_sizes
+        self.a, self.b = (np.frombuffer(b"".join(x), "<u4").astype(np.int64) for x in (a, b))
+        self.a_docs, self.b_docs = (np.cumsum([0, *map(len, x)]) // 4 for x in (a, b))
+        ends = np.cumsum(a_sizes[self.a])
+        shared = np.intersect1d(ends, b_ends := np.cumsum(b_sizes[self.b]), assume_unique=True)
+        self.a_stops, self.b_stops = (np.searchsorted(e, shared, side="right") for e in (ends, b_ends))
+        self.a_size, self.b_size = np.diff(self.a_stops, prepend=0), np.diff(self.b_stops, prepend=0)
+        self.groups = np.searchsorted(shared, np.append(0, ends)[self.a_docs], side="right")
+        # Every A token is repeated once for each B token of its group.
+        times = np.repeat(self.b_size, self.a_size)
+        first = np.repeat(np.repeat(self.b_stops - self.b_size, self.a_size) - np.cumsum(times) + times, times)
+        self.pairs = np.repeat(self.a, times) * len(b_sizes) + self.b[first + np.arange(len(first))]
+        self.links = np.append(0, np.cumsum(self.a_size * self.b_size))[self.groups]
+
+    def digests(self) -> list[str]:
+        """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``."""
+        # Tokens in the order of the text, A before B in every group, each followed by a sign.
+        ids = np.empty(len(self.a) + len(self.b), np.int64)
+        signs = np.full(len(ids), ord(","), np.uint8)
+        ids[np.arange(len(self.a)) + np.repeat(self.b_stops - self.b_size, self.a_size)] = self.a
+        ids[np.arange(len(self.b)) + np.repeat(self.a_stops, self.b_size)] = self.b
+        signs[self.a_stops + self.b_stops - self.b_size - 1] = ord("|")
+        signs[self.a_stops + self.b_stops - 1] = ord(";")
+        text = _decimals(max(len(self.sizes[0]), len(self.sizes[1])))[ids]
+        text[:, -1] = signs
+        shown = text > 0
+        ends = np.append(0, np.cumsum(np.count_nonzero(shown, axis=1)))[self.a_docs + self.b_docs].tolist()
+        text = text[shown].tobytes()
+        return [hashlib.sha256(text[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
+
+
+def _encode(files: tuple[str, str]):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabularies = _vocabularies(files)
+        for batch in batches:
+            texts = text_column(batch.column(2))
+            for first, stop in text_slices(texts, 1 << 22):
+                ids = [vocabularies.encode(t) for t in texts[first:stop].to_pylist()]
+                yield pa.RecordBatch.from_arrays([*(batch.column(k)[first:stop] for k in (0, 1)),
+                                                  *(pa.array(x, pa.binary()) for x in zip(*ids))], names=["doc_id", "version", "a", "b"])
+    return encode
 
 
-def _aligner(files: tuple[str, str]) -> Aligner:
-    if files not in _aligners:
-        _aligners[files] = Aligner(*files)
-    return _aligners[files]
+def _aligned(batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Iterator[tuple[int, int, Alignment]]:
+    """Row ranges of the columns ``a`` and ``b``, with their alignment."""
+    a, b = batch.column("a"), batch.column("b")
+    for first, stop in text_slices(a):
+        yield first, stop, Alignment(a[first:stop].to_pylist(), b[first:stop].to_pylist(), a_sizes, b_sizes)
 
 
 class PerfectHash:
@@ -181,23 +234,23 @@ def _binary(arrays) -> pa.Array:
     return pa.array([a.tobytes() for a in arrays], pa.binary())
 
 
-def _task_counts(files: tuple[str, str]):
+def _task_counts(a_sizes: np.ndarray, b_sizes: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def merged():
             pairs, at = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
             return pairs, np.bincount(at, weights=np.concatenate([n for _, n in held]), minlength=len(pairs)).astype(np.int64)
 
-        aligner, held, size, limit = _aligner(files), [], 0, 4_000_000
+        held, size, limit = [], 0, 4_000_000
         for batch in batches:
-            for text in text_column(batch.column(0)):
-                if found := aligner.align(text.as_py()):
-                    pairs = np.unique(found[1])
-                    held.append((pairs, np.ones(len(pairs), np.int64)))
-                    size += len(pairs)
-                    if size > limit:
-                        held = [merged()]
-                        size = len(held[0][0])
-                        limit = 2 * size + 4_000_000
+            for _, _, found in _aligned(batch, a_sizes, b_sizes):
+                doc = np.repeat(np.arange(len(found.links) - 1), np.diff(found.links))
+                once = np.unique(doc << 40 | found.pairs) & ((1 << 40) - 1)  # a document counts a pair once
+                held.append(np.unique(once, return_counts=True))
+                size += len(held[-1][0])
+                if size > limit:
+                    held = [merged()]
+                    size = len(held[0][0])
+                    limit = 2 * size + 4_000_000
         if held:
             pairs, n = merged()
             order = np.argsort(_block(pairs), kind="stable")
@@ -259,9 +312,9 @@ def _vector(block: int, total: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), _binary([total])], names=["block", "counts"])
 
 
-def pair_counts(docs: DataFrame, files: tuple[str, str], text: str, folder: str) -> DataFrame:
+def pair_counts(encoded: DataFrame, a_sizes: np.ndarray, b_sizes: np.ndarray, folder: str) -> DataFrame:
     """How many documents link each id pair: (block, keys, counts), int64 arrays in perfect-hash order."""
-    counted = stored(map_batches(docs.select(F.col(text).alias("text")), _task_counts(files), "block long, pairs binary, n binary"),
+    counted = stored(map_batches(encoded.select("a", "b"), _task_counts(a_sizes, b_sizes), "block long, pairs binary, n binary"),
                      f"{folder}/counted")
     keys = stored(map_batches(counted.select("block", "pairs").repartition("block").sortWithinPartitions("block"), _hash_blocks,
                               "block long, keys binary"), f"{folder}/keys")
@@ -306,27 +359,17 @@ class PairTable:
         return counts
 
 
-def _look_up(files: tuple[str, str], table, best):
+def _look_up(a_sizes: np.ndarray, b_sizes: np.ndarray, table, best):
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(files)
         for batch in batches:
-            texts = text_column(batch.column(2))
-            for first, stop in text_slices(texts):
-                found = [aligner.align(t) for t in texts[first:stop].to_pylist()]
-                links = [f[1] for f in found if f]
-                pairs, at = np.unique(np.concatenate(links or [np.zeros(0, np.int64)]), return_inverse=True)
+            for first, stop, found in _aligned(batch, a_sizes, b_sizes):
+                pairs, at = np.unique(found.pairs, return_inverse=True)
                 counts = table.value(pairs)
-                is_best = (counts == best.value[pairs // aligner.width]) & (counts > 0)
-                rows, start = [], 0
-                for f in found:
-                    mine = at[start:start + len(f[1])] if f else at[:0]
-                    start += len(mine)
-                    rows.append((*(f[2:] if f else (0, 0, 0)), len(mine), int(is_best[mine].sum()), int(counts[mine].sum()),
-                                 hashlib.sha256(f[0].encode()).hexdigest() if f else ""))
-                kinds = [pa.int64()] * 6 + [pa.string()]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(k)[first:stop] for k in (0, 1)), *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))],
-                    names=["doc_id", "version", *_RESULT])
+                is_best = (counts == best.value[pairs // len(b_sizes)]) & (counts > 0)
+                sums = [np.diff(np.append(0, np.cumsum(x[at], dtype=np.int64))[found.links]) for x in (is_best, counts)]
+                numbers = *map(np.diff, (found.a_docs, found.b_docs, found.groups, found.links)), *sums
+                yield pa.RecordBatch.from_arrays([*(batch.column(k)[first:stop] for k in (0, 1)), *map(pa.array, numbers),
+                                                  pa.array(found.digests(), pa.string())], names=["doc_id", "version", *_RESULT])
     return look_up
 
 
@@ -344,11 +387,13 @@ def align_tokens(docs: DataFrame, first: str, second: str, doc_id: str = "doc_id
     other columns are ignored.
     """
     spark, files = docs.sparkSession, (first, second)
-    ship_package(spark)
-    counts = pair_counts(docs, files, text, new_run_dir(spark, "token-alignment"))
-    aligner = _aligner(files)
-    best = np.zeros(len(aligner.a_bytes), np.int64)
-    found = map_batches(counts.select(F.lit(aligner.width).alias("width"), "keys", "counts"), _best_counts, "id long, best long")
+    folder, vocabularies = new_run_dir(spark, "token-alignment"), _vocabularies(files)
+    sizes, kind = (vocabularies.a_sizes, vocabularies.b_sizes), docs.schema[doc_id].dataType.simpleString()
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    encoded = stored(map_batches(source, _encode(files), f"doc_id {kind}, version long, a binary, b binary"), f"{folder}/encoded")
+    counts = pair_counts(encoded, *sizes, folder)
+    best = np.zeros(len(sizes[0]), np.int64)
+    found = map_batches(counts.select(F.lit(vocabularies.width).alias("width"), "keys", "counts"), _best_counts, "id long, best long")
     for row in found.groupBy("id").agg(F.max("best").alias("best")).collect():  # one row per id of A at most
         best[row.id] = row.best
     rounds, room = [[]], looked_up
@@ -359,10 +404,9 @@ def align_tokens(docs: DataFrame, first: str, second: str, doc_id: str = "doc_id
         rounds[-1].append(block)
         room -= size
 
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     share = spark.sparkContext.broadcast
-    results = [map_batches(source, _look_up(files, share(PairTable(counts.where(F.col("block").isin(blocks)).collect())), share(best)),
-                           f"doc_id {docs.schema[doc_id].dataType.simpleString()}, version long, " + ", ".join(f"{c} {t}" for c, t in _RESULT.items()))
+    schema = f"doc_id {kind}, version long, " + ", ".join(f"{c} {t}" for c, t in _RESULT.items())
+    results = [map_batches(encoded, _look_up(*sizes, share(PairTable(counts.where(F.col("block").isin(blocks)).collect())), share(best)), schema)
                for blocks in rounds]
     result = results[0]
     for k, more in enumerate(results[1:]):  # a text's counts add up over the rounds
