@@ -333,7 +333,7 @@ def _best_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = np.frombuffer(keys.as_buffer(), np.int64) // width
             counts = np.frombuffer(counts.as_buffer(), np.int64)
             order = np.lexsort((counts, ids))
-            last = np.append(np.flatnonzero(np.diff(ids[order])), len(order) - 1)
+            last = np.flatnonzero(np.diff(ids[order], append=-1))
             yield pa.RecordBatch.from_arrays([pa.array(ids[order][last]), pa.array(counts[order][last])], names=["id", "best"])
 
 
