@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions import dates as D
@@ -63,8 +64,10 @@ def test_date_dimension_has_35_attributes(spark):
 
 def test_fiscal_years_have_52_or_53_weeks_ending_near_december(spark):
     days = calendars.date_spine(spark, "day", "2014-01-01", "2024-01-01")
-    fy = calendars.fiscal_year_dates(calendars.date_dimension(days))
-    per_year = fy.groupBy("fiscal_year_number", "fiscal_year_start_date", "fiscal_year_end_date").agg(
+    fy = calendars.fiscal_year_dates(days)
+    assert fy.count() == days.count()
+    whole = fy.where("fiscal_year_start_date >= '2014-01-01' and fiscal_year_end_date < '2024-01-01'")
+    per_year = whole.groupBy("fiscal_year_number", "fiscal_year_start_date", "fiscal_year_end_date").agg(
         F.count("*").alias("days"), F.max("fiscal_week_of_year").alias("weeks")).orderBy("fiscal_year_number").collect()
     assert per_year
     for y in per_year:
@@ -138,6 +141,22 @@ def test_date_dimension_job_against_python_dates(spark, small_dir):
                                                                         dt.date(d.year, 12, 31))
 
 
+@pytest.mark.parametrize("month", [1, 6, 12])
+@pytest.mark.parametrize("week_start", [1, 4, 7])
+def test_fiscal_years_close_nearest_the_month_end(spark, month, week_start):
+    days = calendars.date_spine(spark, "day", "2015-01-01", "2022-01-01")
+    closings = set()
+    for year in range(2013, 2024):
+        end = (dt.date(year, month, 28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+        near = [end + dt.timedelta(days=k) for k in range(-6, 7)]
+        closings.add(min((d for d in near if (d + dt.timedelta(days=1)).isoweekday() == week_start), key=lambda d: abs((d - end).days)))
+    for r in calendars.fiscal_year_dates(days, month, week_start).collect():
+        assert r.fiscal_year_end_date == min(d for d in closings if d >= r.date_day)
+        assert r.fiscal_year_start_date == max(d for d in closings if d < r.date_day) + dt.timedelta(days=1)
+        assert r.week_start_date.isoweekday() == week_start and 0 <= (r.date_day - r.week_start_date).days < 7
+        assert r.fiscal_week_of_year == (r.date_day - r.fiscal_year_start_date).days // 7 + 1
+
+
 def test_fiscal_jobs_cover_each_request_day_once(spark, small_dir):
     from vitrine.plans import calendar_jobs
     spine = {r.date_day for r in calendar_jobs.request_day_spine(spark, small_dir).collect()}

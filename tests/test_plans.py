@@ -6,7 +6,7 @@ import pytest
 from vitrine.plans import calendar_jobs, catalogue, ingest, models, quality
 
 # Jobs whose un-partitioned windows run over one row per day, page or year, not over raw rows.
-BOUNDED_GLOBAL_WINDOWS = {"check_daily_request_anomalies", "fiscal_year_dates", "fiscal_periods"}
+BOUNDED_GLOBAL_WINDOWS = {"check_daily_request_anomalies"}
 # Jobs that write tables or run streams when called; they are exercised in other tests.
 EFFECTFUL = {"load_departments", "objects_full_refresh", "upsert_objects", "collection_refresh_run",
              "fetch_outcomes", "parse_object_responses", "object_quality_suite"}

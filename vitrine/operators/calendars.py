@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import dates as D
@@ -115,46 +115,32 @@ def date_dimension(days: DataFrame, date_col: str = "date_day") -> DataFrame:
     )
 
 
-def fiscal_year_dates(dim: DataFrame, year_end_month: int = 12, week_start_day: int = 1,
+def fiscal_year_dates(days: DataFrame, year_end_month: int = 12, week_start_day: int = 1,
                       shift_year: int = 1) -> DataFrame:
-    """52/53-week fiscal years over a date dimension.
+    """The 52/53-week fiscal year and its week for every ``date_day``.
 
-    Among the weeks (starting on ISO weekday ``week_start_day``) that start in
-    ``year_end_month``, the one whose last day is nearest that month's end closes
-    the fiscal year, numbered calendar year - ``shift_year``.  A year starts the day
-    after the previous year's end, so the first year in the dimension has no start
-    and is dropped.  Weeks are numbered from the fiscal year start.
+    Weeks start on ISO weekday ``week_start_day``.  A year closes with the week that ends nearest the last
+    day of ``year_end_month`` and is numbered calendar year - ``shift_year``; the next day starts a new one.
     """
-    days = dim.select("date_day", "year_number", "month_of_year", "day_of_week")
-    weeks = (days.where(F.col("day_of_week") == week_start_day)
-             .select("year_number", "month_of_year", F.col("date_day").alias("week_start_date"),
-                     F.date_add("date_day", 6).alias("week_end_date")))
-    month_end = F.last_day(F.make_date(F.col("year_number"), F.lit(year_end_month), F.lit(1)))
-    candidates = (weeks.where(F.col("month_of_year") == year_end_month)
-                  .select((F.col("year_number") - shift_year).alias("fiscal_year_number"), "week_end_date",
-                          F.abs(F.datediff("week_end_date", month_end)).alias("_dist")))
-    year_ends = (candidates.groupBy("fiscal_year_number")
-                 .agg(F.min_by("week_end_date", F.struct("_dist", "week_end_date")).alias("fiscal_year_end_date")))
-    # Consecutive year ends: one row per fiscal year, so this window is over a handful of rows.
-    w = Window.orderBy("fiscal_year_end_date")
-    ranges = (year_ends.withColumn("fiscal_year_start_date",
-                                   F.date_add(F.lag("fiscal_year_end_date").over(w), 1))
-              .where(F.col("fiscal_year_start_date").isNotNull()))
-    in_range = (F.col("d.date_day") >= F.col("r.fiscal_year_start_date")) & \
-               (F.col("d.date_day") <= F.col("r.fiscal_year_end_date"))
-    joined = days.alias("d").join(F.broadcast(ranges.alias("r")), in_range)
-    back = (D.day_of_week_iso(F.col("d.date_day")) - F.lit(week_start_day) + 7) % 7
-    week_start = F.date_sub(F.col("d.date_day"), back)
-    return joined.select(
-        F.col("d.date_day").alias("date_day"),
-        F.col("r.fiscal_year_number").alias("fiscal_year_number"),
-        F.col("r.fiscal_year_start_date").alias("fiscal_year_start_date"),
-        F.col("r.fiscal_year_end_date").alias("fiscal_year_end_date"),
-        week_start.alias("week_start_date"),
-        F.date_add(week_start, 6).alias("week_end_date"),
-        (F.floor(F.datediff(week_start, F.col("r.fiscal_year_start_date")) / 7) + 1).cast("int")
-        .alias("fiscal_week_of_year"),
-    )
+    day, year = F.col("date_day"), F.year("date_day")
+
+    def week_start(date: Column) -> Column:
+        return F.date_sub(date, F.pmod(F.weekday(date) + 1 - week_start_day, F.lit(7)))
+
+    def closing_day(of_year: Column) -> Column:
+        # A week that holds the third day before the month's end ends at most three days from it.
+        month_end = F.last_day(F.make_date(of_year, F.lit(year_end_month), F.lit(1)))
+        return F.date_add(week_start(F.date_sub(month_end, 3)), 6)
+
+    closing_year = (F.when(closing_day(year - 1) >= day, year - 1).when(closing_day(year) >= day, year).otherwise(year + 1))
+    return days.select("date_day", closing_year.alias("_year")).select(
+        "date_day",
+        (F.col("_year") - shift_year).alias("fiscal_year_number"),
+        F.date_add(closing_day(F.col("_year") - 1), 1).alias("fiscal_year_start_date"),
+        closing_day(F.col("_year")).alias("fiscal_year_end_date"),
+        week_start(day).alias("week_start_date"),
+        F.date_add(week_start(day), 6).alias("week_end_date"),
+    ).withColumn("fiscal_week_of_year", (F.floor(F.datediff("date_day", "fiscal_year_start_date") / 7) + 1).cast("int"))
 
 
 def fiscal_periods(fiscal_dates: DataFrame, weeks_per_period: tuple[int, ...] = (4, 5, 4)) -> DataFrame:

@@ -44,37 +44,16 @@ def date_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendars.date_dimension(request_day_spine(spark, base_dir))
 
 
-def _year_padded_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Date dimension over whole calendar years around the request span.
-
-    Fiscal years need the neighbouring year ends, so the dimension covers the year
-    before the first request through the year after the last one.
-    """
-    b = _request_bounds(spark, base_dir).select(
-        F.make_date(F.year("start") - 1, F.lit(1), F.lit(1)).alias("start"),
-        F.make_date(F.year("end") + 2, F.lit(1), F.lit(1)).alias("end"))
-    return calendars.date_dimension(calendars.date_spine_between(b, "start", "end", "day"))
-
-
-def _in_request_span(spark: SparkSession, base_dir: str, df: DataFrame) -> DataFrame:
-    span = request_day_spine(spark, base_dir)
-    return df.join(span, "date_day", "left_semi")
-
-
 def fiscal_year_dates(spark: SparkSession, base_dir: str, year_end_month: int = 12,
                       week_start_day: int = 1, shift_year: int = 1) -> DataFrame:
     """52/53-week fiscal year, bounds and week number for each day of the request span."""
-    fy = calendars.fiscal_year_dates(_year_padded_dimension(spark, base_dir), year_end_month,
-                                     week_start_day, shift_year)
-    return _in_request_span(spark, base_dir, fy)
+    return calendars.fiscal_year_dates(request_day_spine(spark, base_dir), year_end_month, week_start_day, shift_year)
 
 
 def fiscal_periods(spark: SparkSession, base_dir: str, year_end_month: int = 12,
                    week_start_day: int = 1, shift_year: int = 1) -> DataFrame:
     """4-5-4 retail periods for each day of the request span."""
-    fy = calendars.fiscal_year_dates(_year_padded_dimension(spark, base_dir), year_end_month,
-                                     week_start_day, shift_year)
-    return _in_request_span(spark, base_dir, calendars.fiscal_periods(fy))
+    return calendars.fiscal_periods(fiscal_year_dates(spark, base_dir, year_end_month, week_start_day, shift_year))
 
 
 def request_date_parts(spark: SparkSession, base_dir: str) -> DataFrame:
