@@ -18,6 +18,22 @@ def is_json_object(c: str | Column) -> Column:
     return F.coalesce(F.json_object_keys(_c(c)).isNotNull(), F.lit(False))
 
 
+def is_one_json_value(c: str | Column) -> Column:
+    """True when the text is exactly one valid JSON value; False for any other text, NULL for NULL.
+
+    Spark's JSON functions ignore whatever follows the first value.  A text that is valid both as the
+    only element of an array and as the only value of an object has nothing after it.
+    """
+    col = _c(c)
+    return F.when(col.isNotNull(), F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}"))).isNotNull()
+                  & F.coalesce(F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1, F.lit(False)))
+
+
+def is_one_json_object(c: str | Column) -> Column:
+    """True when the text is exactly one JSON object with nothing after it; False otherwise, NULL included."""
+    return F.coalesce(_c(c).rlike(r"^\s*\{") & is_one_json_value(c), F.lit(False))
+
+
 def is_json_array(c: str | Column) -> Column:
     """True when the text is a JSON array (possibly empty); False otherwise, NULL included."""
     return F.coalesce(F.json_array_length(_c(c)).isNotNull(), F.lit(False))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitrine.operators.reshape import deduplicate, series_to
 from vitrine.plans import models
 from vitrine.session import new_run_dir, work_root
-from vitrine.sources import listing, responses, sinks
+from vitrine.sources import listing, responses, sinks, versions
 from vitrine.sources.departments import clean_departments
 from vitrine.functions.dates import parse_metadata_ts
 from vitrine.schemas import OBJECT_COLUMNS
@@ -178,10 +178,13 @@ def objects_full_refresh(spark: SparkSession, base_dir: str, run_id: int | None
 
 
 def dedupe_versions(objects: DataFrame) -> DataFrame:
-    """One row per objectID: the version with the latest readable ``metadataDate``."""
+    """One row per objectID: the version with the latest readable ``metadataDate``.
+
+    Among versions of one time a hash of the whole row decides, so the order of the rows does not matter.
+    """
     ts = parse_metadata_ts("metadataDate")
-    return deduplicate(objects.withColumn("_ts", ts), ["objectID"], [F.col("_ts").desc_nulls_last()]) \
-        .drop("_ts")
+    return deduplicate(objects.withColumns({"_ts": ts, "_row": F.xxhash64(*objects.columns)}), ["objectID"],
+                       [F.col("_ts").desc_nulls_last(), F.col("_row")]).drop("_ts", "_row")
 
 
 def merged_objects(objects: DataFrame, resp: DataFrame) -> DataFrame:
@@ -198,6 +201,44 @@ def upsert_objects(spark: SparkSession, base_dir: str, target: str | None = None
     return sinks.full_refresh(merged, path=path)
 
 
+def refreshed_objects(objects: DataFrame, resp: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row per listed object: its newest OK response, else its loaded row, if it has either."""
+    newest = responses.parse_records(responses.latest_ok_responses(resp), keep=("object_id",))
+    fetched = newest.join(listed, "object_id", "left_semi")
+    loaded = dedupe_versions(objects).select(F.col("objectID").alias("object_id"), *OBJECT_COLUMNS).join(listed, "object_id", "left_semi")
+    return fetched.unionByName(loaded.join(newest.select("object_id"), "object_id", "left_anti")).select(*OBJECT_COLUMNS)
+
+
+def refresh_actions(objects: DataFrame, resp: DataFrame, listed: DataFrame) -> DataFrame:
+    """What a refresh does with each listed or loaded object: (object_id, action)."""
+    fetched = responses.ok_responses(resp.select("object_id", "http_status", "body"))
+    sources = {"listed": listed, "fetched": fetched, "loaded": objects.select(F.col("objectID").alias("object_id"))}
+    marked = [rows.select("object_id", *[F.lit(name == other).alias(other) for other in sources]) for name, rows in sources.items()]
+    found = marked[0].union(marked[1]).union(marked[2]).groupBy("object_id").agg(*[F.max(name).alias(name) for name in sources])
+    action = (F.when(~F.col("listed"), "removed")
+              .when(F.col("fetched"), F.when(F.col("loaded"), "updated").otherwise("added"))
+              .otherwise(F.when(F.col("loaded"), "kept").otherwise("missing")))
+    return found.where("listed or loaded").select("object_id", action.alias("action"))
+
+
+def incremental_refresh_run(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the loaded objects in line with the latest complete listing and report what happened to each.
+
+    Objects are added or updated from their newest OK response, kept if they have none, and removed when
+    they are no longer listed.  The result becomes the new version of the table at ``target`` (default:
+    ``objects_refreshed`` in the catalogue folder, see :mod:`vitrine.sources.versions`); a run that stops
+    leaves the old version in place.  Without a complete listing the table stays as it is.
+    """
+    pages = read_table(spark, base_dir, "listing_pages")
+    objects, resp = read_table(spark, base_dir, "objects"), read_table(spark, base_dir, "api_responses")
+    latest = listing.complete_listings(pages).where("complete").agg(F.max("listing_id")).first()[0]
+    listed = listing.complete_id_sets(pages, [latest]).select("object_id")
+    if latest is None:
+        return refresh_actions(objects, resp, listed).limit(0)
+    versions.publish(refreshed_objects(objects, resp, listed), target or f"{catalogue_dir(spark, base_dir)}/objects_refreshed")
+    return refresh_actions(objects, resp, listed)
+
+
 def collection_refresh_run(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """End-to-end refresh of the catalogue, reporting the models' key tests.
 

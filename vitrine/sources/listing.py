@@ -72,6 +72,21 @@ def page_summary(pages: DataFrame) -> DataFrame:
                    .getField("col2"), F.lit(0)).alias("n"))
 
 
+def complete_listings(pages: DataFrame) -> DataFrame:
+    """One row per listing: (listing_id, complete), complete if every page has a successful fetch."""
+    good = F.coalesce((F.col("http_status") == 200) & F.col("object_ids").isNotNull(), F.lit(False))
+    fetched = pages.groupBy("listing_id", "page_no").agg(F.max(good).alias("good"))
+    return fetched.groupBy("listing_id").agg(F.min("good").alias("complete"))
+
+
+def complete_id_sets(pages: DataFrame, listing_ids: list[int]) -> DataFrame:
+    """Distinct (listing_id, object_id) of each page's latest successful fetch, of all fetches tied for it."""
+    good = pages.where(F.col("listing_id").isin(listing_ids) & (F.col("http_status") == 200) & F.col("object_ids").isNotNull())
+    latest = good.groupBy("listing_id", "page_no").agg(F.max("fetched_at").alias("fetched_at"))
+    return (good.join(latest, ["listing_id", "page_no", "fetched_at"], "left_semi")
+            .select("listing_id", F.explode("object_ids").alias("object_id")).where("object_id is not null").distinct())
+
+
 def listing_positions(pages: DataFrame, reject_invalid: bool = True,
                       listing_id: int | None = None, limit: int | None = None) -> DataFrame:
     """One row per listed position: (listing_id, pos, object_id).

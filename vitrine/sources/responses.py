@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.jsontext import (RECORD_PARSE_SCHEMA, is_json_object, object_record_struct,
+from vitrine.functions.jsontext import (RECORD_PARSE_SCHEMA, is_one_json_object, object_record_struct,
                                        typed_record_fields)
 from vitrine.schemas import OBJECT_COLUMNS, OBJECT_FIELDS
 
@@ -31,14 +31,14 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def is_ok(status: str | Column = "http_status", body: str | Column = "body") -> Column:
     status = F.col(status) if isinstance(status, str) else status
-    return F.coalesce((status == 200) & is_json_object(body), F.lit(False))
+    return F.coalesce((status == 200) & is_one_json_object(body), F.lit(False))
 
 
 def outcome(status: str = "http_status", body: str = "body") -> Column:
     """Outcome class of one logged request."""
     s = F.col(status)
     return (F.when(s.isNull(), "transport_error")
-            .when((s == 200) & is_json_object(body), "ok")
+            .when((s == 200) & is_one_json_object(body), "ok")
             .when(s == 200, "invalid_body")
             .when(s == 404, "not_found")
             .otherwise("http_error"))
