@@ -40,9 +40,9 @@ def test_union_relations_fills_missing_columns_and_keeps_first_type(spark):
         reshape.union_relations([a, b], include=["id"], exclude=["name"])
 
 
-def test_pivot_counts_with_zero_and_slugified_names(spark):
+def test_pivot_counts_with_zero_and_given_names(spark):
     df = spark.createDataFrame([("S", "red"), ("S", "blue's"), ("M", "red"), ("L", None)], "size string, color string")
-    out = reshape.pivot(df, ["size"], "color", ["red", "blue's"], quote_identifiers=False)
+    out = reshape.pivot(df, ["size"], "color", ["red", "blue's"], names=["red", "blues"])
     assert out.columns == ["size", "red", "blues"]
     assert rows(out) == [("L", 0, 0), ("M", 1, 0), ("S", 1, 1)]
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from itertools import groupby
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -114,25 +113,13 @@ def union_tables_by_pattern(spark: SparkSession, schema_pattern: str, table_patt
 
 # ----------------------------------------------------------------------------- pivot / unpivot
 
-def slugify(text: str) -> str:
-    """A column name that needs no quotes: lower-case letters, digits and underscores.
-
-    A gap of spaces or dashes becomes one underscore, other signs go, and a name does not
-    start with a digit.
-    """
-    name = ""
-    for is_gap, signs in groupby(text.lower(), key=" -".__contains__):
-        name += "_" if is_gap else "".join(c for c in signs if c == "_" or c.isascii() and c.isalnum())
-    return "_" + name if name[:1].isdigit() else name
-
-
 def pivot(df: DataFrame, group_by: Sequence[str], column: str, values: Sequence, agg: str = "sum",
           cmp: str = "=", prefix: str = "", suffix: str = "", then_value=1, else_value=0,
-          quote_identifiers: bool = True, distinct: bool = False) -> DataFrame:
+          names: Sequence[str] | None = None, distinct: bool = False) -> DataFrame:
     """One conditional aggregate per value: ``agg(CASE WHEN column cmp value THEN then ELSE else)``.
 
     With the defaults a group with no match gets 0 (``DataFrame.pivot`` would give NULL).
-    Column names are prefix + value + suffix, slugified when not quoting identifiers.
+    Columns are called prefix + value + suffix, or by ``names`` in the order of the values.
     """
     fn = {"sum": F.sum, "max": F.max, "min": F.min, "avg": F.avg, "count": F.count}[agg]
     ops = {"=": lambda a, b: a == b, "!=": lambda a, b: a != b, "<>": lambda a, b: a != b,
@@ -141,7 +128,7 @@ def pivot(df: DataFrame, group_by: Sequence[str], column: str, values: Sequence,
     if cmp not in ops:
         raise ValueError(f"unsupported comparison {cmp!r}")
     aggs = []
-    for v in values:
+    for v, name in zip(values, names or [f"{prefix}{v}{suffix}" for v in values], strict=True):
         expr = F.when(ops[cmp](F.col(column), F.lit(v)), F.lit(then_value)).otherwise(F.lit(else_value))
         if distinct:
             once = {"count": F.count_distinct(expr), "sum": F.sum_distinct(expr),
@@ -149,8 +136,7 @@ def pivot(df: DataFrame, group_by: Sequence[str], column: str, values: Sequence,
             expr = once.get(agg, fn(expr))
         else:
             expr = fn(expr)
-        name = f"{prefix}{v}{suffix}"
-        aggs.append(expr.alias(name if quote_identifiers else slugify(name)))
+        aggs.append(expr.alias(name))
     return df.groupBy(*group_by).agg(*aggs)
 
 
@@ -199,6 +185,25 @@ def column_value_counts(df: DataFrame, column: str, max_records: int | None = No
     return out.limit(max_records) if max_records else out
 
 
+def ranked_column_values(df: DataFrame, columns: Sequence[str], key: str, order_by: Sequence[Column] | None = None,
+                         default: str | None = None) -> DataFrame:
+    """The distinct values of several text columns in a chosen order: (column_name, value, n, rank).
+
+    ``n`` counts the distinct ``key``s that have the value in any row; NULL and '' are no values.
+    ``order_by`` may use ``value`` and ``n``: most frequent first by default, then by value.  A column
+    without values gives one row with the value ``default`` and n = 0, or none without a default.
+    """
+    order = list(order_by or (F.col("n").desc(), F.col("value")))
+    pairs = df.select(F.col(key).alias("_key"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.nullif(F.col(c), F.lit("")).alias("value")) for c in columns])))
+    counts = pairs.where("value is not null").groupBy("column_name", "value").agg(F.count_distinct("_key").alias("n"))
+    if default is not None:
+        names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+        empty = names.join(counts.select("column_name").distinct(), "column_name", "left_anti")
+        counts = counts.union(empty.select("column_name", F.lit(default), F.lit(0).cast("long")))
+    return counts.withColumn("rank", F.row_number().over(Window.partitionBy("column_name").orderBy(*order)).cast("long"))
+
+
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     """``generated_number`` 1..n; n <= 0 is an error."""
     if upper_bound is None or upper_bound <= 0:

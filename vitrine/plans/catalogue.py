@@ -113,8 +113,29 @@ def classification_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return reshape.column_value_counts(_objects(spark, base_dir), "classification")
 
 
+FACETS = ("classification", "culture", "period", "dynasty", "country")
+
+
+def catalogue_facets(spark: SparkSession, base_dir: str, order_by: list | None = None, default: str = "(none)") -> DataFrame:
+    """The filter lists of a catalogue browser: each facet's values with their objects, most objects first."""
+    values = reshape.ranked_column_values(_objects(spark, base_dir), FACETS, "objectID", order_by, default)
+    return values.select(F.col("column_name").alias("facet"), "value", F.col("n").alias("objects"), "rank")
+
+
 # ----------------------------------------------------------------------------- enrichment
 
+def image_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every full-size image once, with the objects that show it: the work list for a mirror of the images."""
+    objects = _objects(spark, base_dir).select("objectID", "primaryImage", "additionalImages")
+    elements = F.try_variant_get(F.try_parse_json("additionalImages"), F.lit("$"), "array<variant>")
+    others = F.transform(F.filter(elements, lambda e: F.schema_of_variant(e) == "STRING"), lambda e: F.try_variant_get(e, F.lit("$"), "string"))
+    image = lambda url, primary: F.struct(url.alias("image_url"), F.lit(primary).alias("is_primary"))
+    images = F.concat(F.array(image(F.col("primaryImage"), True)),
+                      F.transform(F.coalesce(others, F.array().cast("array<string>")), lambda u: image(u, False)))
+    return (objects.select("objectID", F.inline(images)).where("image_url != ''").groupBy("image_url").agg(
+        F.min("objectID").alias("object_id"), F.count_distinct("objectID").alias("objects"), F.max("is_primary").alias("is_primary")))
+
+
 def measurement_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aspect ratio (height / width) and summed dimensions per measured element."""
     m = build_object_measurements(_objects(spark, base_dir))
@@ -322,3 +343,15 @@ def fetch_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("run_id", "status", duration.cast("double").alias("duration_s"),
                          *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                            for c in ("responses", "ok", "late", "objects")])
+
+
+def fetch_rate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per second and share of throttled (429) responses per run and minute of request time."""
+    runs = read_table(spark, base_dir, "fetch_runs").select("run_id", "max_workers")
+    requests = responses.distinct_responses(read_table(spark, base_dir, "api_responses").select(
+        "response_id", "run_id", "requested_at", "http_status"))
+    minutes = requests.groupBy("run_id", F.date_trunc("minute", "requested_at").cast("timestamp_ntz").alias("minute")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("http_status") == 429).alias("throttled"))
+    return minutes.join(runs, "run_id", "left").select(
+        "run_id", "minute", "max_workers", "requests", (F.col("requests") / 60).alias("requests_per_second"), "throttled",
+        (F.col("throttled") / F.col("requests")).alias("throttled_share"))
