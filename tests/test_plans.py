@@ -9,7 +9,8 @@ from vitrine.plans import calendar_jobs, catalogue, ingest, models, quality
 BOUNDED_GLOBAL_WINDOWS = {"check_daily_request_anomalies"}
 # Jobs that write tables or run streams when called; they are exercised in other tests.
 EFFECTFUL = {"load_departments", "objects_full_refresh", "upsert_objects", "collection_refresh_run",
-             "fetch_outcomes", "parse_object_responses", "object_quality_suite"}
+             "fetch_outcomes", "parse_object_responses", "object_quality_suite",
+             "incremental_refresh_run", "publish_models"}
 JOBS = [(m, name) for m in (ingest, models, catalogue, calendar_jobs, quality)
         for name in dir(m) if not name.startswith("_") and callable(getattr(m, name))
         and getattr(getattr(m, name), "__module__", "") == m.__name__
