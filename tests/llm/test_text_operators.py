@@ -242,6 +242,21 @@ def test_leaks_find_every_copy_of_thousands_of_items(spark):
     assert [r.doc_id for r in missed.select("doc_id").collect()] == []
 
 
+def test_leaks_find_paraphrases_among_more_items_than_one_search_takes(spark):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(20_000)]
+    some = lambda n: [words[int(len(words) * rng.random() ** 3)] for _ in range(n)]
+    items = [(i, some(rng.randrange(20, 40)), some(5)) for i in range(benchmark_leaks.ITEMS_PER_SEARCH + 500)]
+    changed = lambda item: [w if rng.random() > 0.25 else f"other{rng.random()}" for w in item]
+    texts = [(i, " ".join([*some(rng.randrange(60)), *changed(item), *answer, *some(60)])) for i, item, answer in items if i % 4 == 0]
+    benchmark = spark.createDataFrame([(i, " ".join(item), " ".join(answer)) for i, item, answer in items], "item_id long, text string, answer string")
+    found = benchmark_leaks.with_leaks(spark.createDataFrame(texts * 2, "doc_id long, text string").repartition(4), benchmark, answer="answer")
+    right = found.where("exists(leaks, x -> x.item_id = doc_id)").count()
+    assert right >= 0.9 * 2 * len(texts)
+    assert found.where("exists(leaks, x -> x.item_id != doc_id)").count() == 0
+    assert found.where("size(leaks) > 1").count() == 0
+
+
 def test_surrogates_are_consistent_distinct_and_of_the_same_form(spark, empty):
     # Made-up personal data.
     rows = [(1, "Mail ann.5@corp1.example.com or ANN.5@CORP1.EXAMPLE.COM, call +1 (212) 555-0101 from 10.1.2.3."),
