@@ -269,7 +269,7 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_form(spark, empty):
     assert re.search(r"call \+1 \(\d{3}\) \d{3}-\d{4} from (\d+\.){3}\d+\.$", one) and "555-0101" not in one and "10.1.2.3" not in one
     card = re.search(r"\d{4} \d{4} \d{4} \d{4}", two)[0].replace(" ", "")
     assert surrogates._check_digit(card[:-1]) == card[-1] and card != "4111111111111111"
-    assert "abc123def" not in two and re.search(r"Mrs (\w+) \w+ left", two)[1] in surrogates.GIVEN_NAMES["f", "latin"]
+    assert "abc123def" not in two and re.search(r"Mrs (\w+) \w+ left", two)[1].endswith(surrogates.ENDINGS["given-f", "latin"])
     assert sorted("-" if r.text is None else r.text for r in found if r.doc_id > 2) == ["", "-", "version 3.0 of 12 items"]
     many = spark.createDataFrame([(i, f"Mr {chr(65 + i % 26)}{chr(97 + i // 26)}x") for i in range(300)], "doc_id long, text string")
     assert surrogates.replace_personal_data(many, key="k").select("text").distinct().count() == 300

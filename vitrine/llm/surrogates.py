@@ -1,142 +1,138 @@
 """Replacing personal data by keyed surrogates of the same type, format, script and gender.
 
 An entity gets the same surrogate wherever it occurs, so texts stay coherent, and different entities
-get different ones, none of which is a real entity of the corpus.  Surrogates are derived from a
-secret key, so only the few entities whose first choice collides need a table; it is found with
-joins over the distinct entities and reaches the documents that hold them.
+get different ones, none of which is a real entity of the corpus.  Addresses, numbers and secrets are
+permuted among all values of their format, which keeps them distinct; names are composed of syllables.
+The few entities whose surrogate is taken all the same try again in a larger space; they are found
+with joins over the distinct entities and reach the documents that hold them in a table.
 """
 
 from __future__ import annotations
 
-import bisect
+import functools
 import hashlib
+import math
 import re
 import secrets
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.personal_data import canonical, find_entities
+from vitrine.llm.storage import stored
 from vitrine.llm.word_hashes import text_column
 from vitrine.llm.workers import map_batches, ship_package
 from vitrine.session import new_run_dir
 from vitrine.tables import table_path
 
-_OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_CAPITAL = "A-ZÀ-ÖØ-ÞА-ЯЁ"
-# Titles that tell the gender of the name after them.
-TITLES = {"m": "Mr|Herr|Señor|Monsieur|Господин", "f": "Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа"}
-# What counts as personal data, in order of precedence; the last group is what gets replaced.
-PATTERNS = {
-    "email": r"(\w[\w.%+-]*@[\w-]+(?:\.[\w-]+)+)",
-    "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)((?=[\w+/-]*\d)[\w+/-]{8,})",
-    "card": r"(?<!\w)(\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4})(?!\w)",
-    "ip": rf"(?<![\w.])((?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.\d)",
-    "ssn": r"(?<![\w-])(\d{3}-\d{2}-\d{4})(?![\w-])",
-    "phone": r"(?<![\w.])((?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4})(?!\w)",
-} | {f"name-{g}": rf"\b(?:{titles})\.?\s+([{_CAPITAL}][\w'’-]+(?:\s[{_CAPITAL}][\w'’-]+)*)" for g, titles in TITLES.items()}
-_COMPILED = {kind: re.compile(p) for kind, p in PATTERNS.items()}
-_NEEDS = {"email": re.compile("@"), "name-m": re.compile(TITLES["m"]), "name-f": re.compile(TITLES["f"]),
-          "secret": re.compile("(?i)token|secret|passw|api")}
-_DIGITS = re.compile(r"\d[\d ().-]{5}")
 NAME_PARTS = ("given-m", "given-f", "family")
-GIVEN_NAMES = {("m", "latin"): ("Adam", "Boris", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan", "Leo", "Martin", "Oscar", "Victor"),
-               ("f", "latin"): ("Alice", "Bella", "Clara", "Diana", "Emma", "Flora", "Irene", "Julia", "Laura", "Marta", "Nora", "Vera"),
-               ("m", "cyrillic"): ("Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Иван", "Лев", "Максим", "Олег", "Павел", "Роман"),
-               ("f", "cyrillic"): ("Алла", "Белла", "Вера", "Дарья", "Елена", "Жанна", "Ирина", "Лариса", "Мария", "Нина", "Ольга", "Софья")}
-_SYLLABLES = {"latin": ("ba", "den", "fer", "gol", "ham", "kar", "lin", "mor", "nel", "ros", "tam", "vik"),
-              "cyrillic": ("ба", "ден", "фер", "гол", "хам", "кар", "лин", "мор", "нел", "рос", "там", "вик")}
-
-
-def _name_parts(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Split names into given and family names, and add the other places where the text has these."""
-    parts, kinds = [], {}
-    for start, end, kind in sorted(found):
-        if not kind.startswith("name"):
-            parts.append((start, end, kind))
-            continue
-        words = list(re.finditer(r"\S+", text[start:end]))
-        for i, match in enumerate(words):
-            word, part = re.sub("['’]s?$", "", match[0]), "family" if i == len(words) - 1 else f"given-{kind[-1]}"
-            parts.append((start + match.start(), start + match.start() + len(word), part))
-            kinds.setdefault(word, part)
-            kinds.setdefault(word.upper(), part)
-    taken = sorted(parts)
-    starts = [a for a, _, _ in taken]
-    for match in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(kinds, key=len, reverse=True)))})(?!\w)", text):
-        at = bisect.bisect_left(starts, match.end())  # entities before it start ahead of the match's end
-        if not at or taken[at - 1][1] <= match.start():
-            parts.append((*match.span(), kinds[match[0]]))
-    return parts
-
-
-def find_entities(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of all entities, in order and without overlaps."""
-    found: list[tuple[int, int, str]] = []
-    numbers = _DIGITS.search(text) is not None
-    for kind, pattern in _COMPILED.items():
-        if not (_NEEDS[kind].search(text) if kind in _NEEDS else numbers):
-            continue
-        for match in pattern.finditer(text):
-            start, end = match.span(1)
-            if all(end <= a or start >= b for a, b, _ in found):
-                found.append((start, end, kind))
-    return sorted(_name_parts(text, found) if any(kind.startswith("name") for _, _, kind in found) else found)
-
-
-def canonical(kind: str, value: str) -> str:
-    """The form in which mentions of one entity are equal, whatever their case and separators."""
-    if kind in ("card", "phone", "ssn"):
-        return re.sub(r"\D", "", value)
-    return " ".join(value.lower().split())
-
-
-class _Draw:
-    """A stream of numbers that depends on the key and the entity."""
-
-    def __init__(self, key: str, *parts: object):
-        self.key, self.parts, self.pool, self.block = key.encode(), repr(parts).encode(), b"", 0
-
-    def below(self, n: int) -> int:
-        if len(self.pool) < 4:
-            self.pool = hashlib.blake2b(self.parts + self.block.to_bytes(4, "big"), key=self.key[:64]).digest()
-            self.block += 1
-        value, self.pool = int.from_bytes(self.pool[:4], "big"), self.pool[4:]
-        return value % n
-
-
-def _like(text: str, draw: _Draw) -> str:
-    """Digits for digits, letters for letters (hexadecimal ones in hexadecimal text), the rest kept."""
-    letters = "abcdef" if re.fullmatch(r"[0-9a-f]{16,}", text) else "abcdefghijklmnopqrstuvwxyz"
-    return "".join(str(draw.below(10)) if c.isdigit() else letters[draw.below(len(letters))] if c.isalpha() else c for c in text)
+# Consonants and vowels that names are composed of, and how given and family names end.
+SOUNDS = {"latin": ("bdfghklmnprstv", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу"), "greek": ("βγδζθκλμνπρστ", "αειου")}
+ENDINGS = {
+    ("given-m", "latin"): ("n", "r", "s", "rt", "ld", "k"), ("given-f", "latin"): ("na", "la", "ra", "ssa", "da", "ta"),
+    ("given-m", "cyrillic"): ("н", "р", "й", "м", "слав"), ("given-f", "cyrillic"): ("на", "ра", "ла", "са", "я"),
+    ("given-m", "greek"): ("νης", "ρης", "λος", "νος"), ("given-f", "greek"): ("να", "ρα", "νη", "λη"),
+    ("family", "latin"): ("n", "ll", "rd", "son", "man", "ck"),
+    ("family", "cyrillic"): ("нов", "рин", "лев", "ков"), ("family-f", "cyrillic"): ("нова", "рина", "лева", "кова"),
+    ("family", "greek"): ("κης", "λος", "δης"), ("family-f", "greek"): ("κου", "λου", "δου"),
+}
+# From this attempt on, numbers and secrets get longer too: all values of their own length may be taken.
+LENGTHEN_AFTER = 6
+_CHUNK = 32
+
+
+def _digest(key: str, *parts: object) -> int:
+    return int.from_bytes(hashlib.blake2b(repr(parts).encode(), key=key.encode()[:64]).digest(), "big")
+
+
+def permuted(key: str, index: int, size: int, *context: object) -> int:
+    """A keyed permutation of the numbers below ``size``: a Feistel network, repeated until the result is in range."""
+    half = max((size - 1).bit_length() + 1, 2) // 2
+    mask = (1 << half) - 1
+    while size > 1:
+        left, right = index >> half, index & mask
+        for step in range(6):
+            left, right = right, left ^ (_digest(key, context, step, right) & mask)
+        index = left << half | right
+        if index < size:
+            break
+    return index
+
+
+@functools.lru_cache(4096)
+def _alike(char: str) -> str:
+    """What may stand for a character: digits for digits, letters for letters of the same script and case, else itself."""
+    for group in (string.digits, string.ascii_lowercase, string.ascii_uppercase):
+        if char in group:
+            return group
+    block = map(chr, range(ord(char) // 64 * 64, ord(char) // 64 * 64 + 64))
+    return "".join(c for c in block if c.isalpha() and c.islower() == char.islower()) if char.isalpha() else char
+
+
+def _replaced(key: str, values: Sequence, choices: Sequence[Sequence], *context: object) -> list:
+    """Each value replaced by one of its choices; different values give different results."""
+    result, before = [], ""
+    for at in range(0, len(values), _CHUNK):  # numbers of bounded size, also for very long values
+        part, options = values[at:at + _CHUNK], choices[at:at + _CHUNK]
+        index = 0
+        for value, some in zip(part, options):
+            index = index * len(some) + some.index(value)
+        index = permuted(key, index, math.prod(map(len, options)), context, len(values), [some[0] for some in options], before)
+        new = []
+        for some in reversed(options):
+            index, place = divmod(index, len(some))
+            new.append(some[place])
+        result += reversed(new)
+        before = hashlib.blake2b(repr((before, part)).encode()).hexdigest()
+    return result
+
+
+def _like(key: str, text: str, *context: object, first: str = "") -> str:
+    """A text of the same format; its first character stays within or outside of ``first``."""
+    choices = [_alike(c) for c in text]
+    if re.fullmatch(r"[0-9a-f]{16,}", text):
+        choices = [c if c == string.digits else "abcdef" for c in choices]
+    if first and text:
+        choices[0] = first if text[0] in first else "".join(c for c in choices[0] if c not in first)
+    return "".join(_replaced(key, text, choices, *context))
+
+
+def _name(key: str, part: str, value: str, attempt: int) -> str:
+    """A name of the same script and gender; every attempt adds a syllable."""
+    script = "cyrillic" if re.search("[а-яё]", value) else "greek" if re.search("[α-ωά-ώ]", value) else "latin"
+    feminine = part == "family" and script != "latin" and value.endswith(("а", "я", "ου"))
+    consonants, vowels = SOUNDS[script]
+    endings, number = ENDINGS["family-f" if feminine else part, script], _digest(key, part, value, attempt)
+    number, ending = divmod(number, len(endings))
+    name = ""
+    for _ in range(2 + attempt):
+        number, sound = divmod(number, len(consonants) * len(vowels))
+        name += consonants[sound % len(consonants)] + vowels[sound // len(consonants)]
+    return name + endings[ending]
 
 
 def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
-    """The canonical surrogate of a canonical entity; never the entity itself."""
-    for again in range(1000):
-        draw = _Draw(key, kind, value, attempt, again)
-        if kind == "ip":
-            new = ".".join(str(1 + draw.below(254)) for _ in range(4))
-        elif kind == "card":
-            body = str(3 + draw.below(3)) + _like(value[2:], draw)
-            new = body + (_check_digit(body) if _check_digit(value[:-1]) == value[-1] else str(draw.below(10)))
-        elif kind == "phone":
-            code = max(len(value) - 10, 0)  # the country code stays
-            new = value[:code] + str(2 + draw.below(8)) + _like(value[code + 1:], draw)
-        elif kind == "email":
-            local, _, domain = value.rpartition("@")
-            host, _, top = domain.rpartition(".")
-            new = f"{_like(local, draw)}@{_like(host, _Draw(key, 'domain', host))}.{top}"
-        elif kind in NAME_PARTS:
-            script = "cyrillic" if re.search("[а-яё]", value) else "latin"
-            given = "" if kind == "family" else GIVEN_NAMES[kind[-1], script][draw.below(12)].lower()
-            new = given + "".join(_SYLLABLES[script][draw.below(12)] for _ in range(attempt + 3 * (not given)))
-        else:
-            new = _like(value, draw)
-        if new != value:
-            return new
-    raise ValueError(f"no surrogate for a value of kind {kind}")
+    """The canonical surrogate of a canonical entity."""
+    longer = "0" * max(attempt - LENGTHEN_AFTER, 0)
+    if kind in NAME_PARTS:
+        return _name(key, kind, value, attempt)
+    if kind == "email":
+        local, _, domain = value.rpartition("@")
+        host, _, top = domain.rpartition(".")
+        return f"{_like(key, local + 'a' * attempt, kind, attempt)}@{_like(key, host, 'domain')}.{top}"
+    if kind == "ip":
+        return ".".join(map(str, _replaced(key, [int(octet) for octet in value.split(".")], [range(256)] * 4, kind, attempt)))
+    if kind == "card":
+        body = _like(key, value[:-1] + longer, kind, attempt, first="3456")
+        # As far from the valid last digit as before: valid numbers stay valid.
+        return body + str((int(value[-1]) - int(_check_digit(value[:-1])) + int(_check_digit(body))) % 10)
+    if kind == "phone":
+        code = max(len(value) - 10, 0)  # the country code stays
+        return value[:code] + _like(key, value[code:] + longer, kind, attempt, first="23456789")
+    return _like(key, value + longer, kind, attempt)
 
 
 def _check_digit(body: str) -> str:
@@ -149,8 +145,8 @@ def _shown(kind: str, new: str, mention: str) -> str:
     """The surrogate in the mention's own case and separators."""
     if kind in ("card", "phone", "ssn"):
         digits = iter(new)
-        return "".join(next(digits) if c.isdigit() else c for c in mention)
-    if mention.isupper():
+        return "".join(next(digits) if c.isdigit() else c for c in mention) + "".join(digits)
+    if kind != "secret" and mention.isupper():
         return new.upper()
     return new.title() if kind in NAME_PARTS else new
 
@@ -175,23 +171,25 @@ def _surrogate_rows(key: str):
 def colliding_entities(entities: DataFrame, key: str, folder: str) -> DataFrame:
     """(kind, value, attempt) of the entities whose first surrogate was taken.
 
-    A surrogate is taken if another entity of the kind holds it or if it is an entity itself.  Of the
-    entities that want one surrogate, the one with the fewest attempts keeps it; the others try on.
+    A surrogate is taken if it is an entity itself, if an entity settled on it before, or if an entity
+    of smaller value wants it at the same time.  Only entities without a surrogate go on, each time in a
+    larger space.
     """
-    spark = entities.sparkSession
-    schema = "kind string, value string, attempt int, new string"
-    current, step = entities.select("kind", "value").distinct().withColumn("attempt", F.lit(0)), 0
-    while True:
-        map_batches(current, _surrogate_rows(key), schema).write.parquet(f"{folder}/attempt-{step}")
-        chosen = spark.read.parquet(f"{folder}/attempt-{step}")
-        holders = chosen.groupBy("kind", "new").agg(F.min(F.struct("attempt", "value")).alias("holder"))
-        real = chosen.select("kind", F.col("value").alias("new"), F.lit(True).alias("real"))
-        judged = (chosen.join(holders, ["kind", "new"]).join(real, ["kind", "new"], "left")
-                  .withColumn("taken", F.col("real").isNotNull() | (F.col("holder.value") != F.col("value"))))
-        if not judged.where("taken").limit(1).count():
-            return chosen.where("attempt > 0").select("kind", "value", "attempt")
-        current = judged.select("kind", "value", (F.col("attempt") + F.col("taken").cast("int")).alias("attempt"))
+    known = stored(entities.select("kind", "value").distinct(), f"{folder}/known")
+    taken = known.select("kind", F.col("value").alias("new"))
+    current, retried, step = known, known.select("kind", "value", F.lit(0).alias("attempt")).limit(0), 0
+    while not current.isEmpty():
+        tried = current.select("kind", "value", F.lit(step).alias("attempt"))
+        drawn = stored(map_batches(tried, _surrogate_rows(key), "kind string, value string, attempt int, new string"),
+                       f"{folder}/drawn-{step}")
+        settled = stored(drawn.groupBy("kind", "new").agg(F.min("value").alias("value")).join(taken, ["kind", "new"], "left_anti"),
+                         f"{folder}/settled-{step}")
+        if step:
+            retried = retried.union(settled.select("kind", "value", F.lit(step).alias("attempt")))
+        taken = taken.union(settled.select("kind", "new"))
+        current = drawn.join(settled, ["kind", "value"], "left_anti").select("kind", "value")
         step += 1
+    return retried
 
 
 def _replace_udf(key: str):
@@ -219,12 +217,13 @@ def replace_personal_data(docs: DataFrame, key: str | None = None, text: str = "
     """Replace every detected entity in ``text`` by its surrogate and add the number of replacements.
 
     Detected are e-mail addresses, secrets assigned to a name, card numbers, IPv4 addresses, US social
-    security numbers, phone numbers, and names after a title.  Given and family names are replaced one by one,
-    also where the same text has them without a title.  The same ``key`` gives the same
-    surrogates in every run; without one a random key is drawn, so nobody can undo the replacement.
+    security numbers, phone numbers, and names after a title or a phrase such as "my name is".  Given and
+    family names are replaced one by one, also where the same text has them without a title, unless an
+    ordinary word is more likely there.  The same ``key`` gives the same surrogates in every run; without
+    one a random key is drawn, so nobody can undo the replacement.
 
-    NULL and empty texts stay as they are.  All other columns and repeated rows are kept; an existing
-    column named ``count`` is replaced.
+    NULL and empty texts stay as they are, and so does an empty table; texts are searched whole, however
+    long.  All other columns and repeated rows are kept; an existing column named ``count`` is replaced.
     """
     spark, key = docs.sparkSession, key or secrets.token_hex(16)
     ship_package(spark)
@@ -233,13 +232,14 @@ def replace_personal_data(docs: DataFrame, key: str | None = None, text: str = "
     map_batches(versions, _entity_rows, "version long, kind string, value string").write.parquet(f"{folder}/entities")
     entities = spark.read.parquet(f"{folder}/entities")
     retried = colliding_entities(entities, key, folder)
-    (entities.distinct().join(retried, ["kind", "value"]).groupBy("version")
-     .agg(F.collect_list(F.struct("kind", "value", "attempt")).alias("_tries")).write.parquet(f"{folder}/retried"))
-    tries = spark.read.parquet(f"{folder}/retried").withColumnRenamed("version", "_version")
-    joined = docs.join(tries, F.xxhash64(docs[text]) == F.col("_version"), "left")
-    replaced = joined.withColumn("_replaced", _replace_udf(key)(F.col(text), F.col("_tries")))
-    columns = [F.col("_replaced.text").alias(text) if c == text else F.col(c) for c in docs.columns if c != count]
-    return replaced.select(*columns, F.col("_replaced.n").alias(count))
+    tries = stored(entities.distinct().join(retried, ["kind", "value"]).groupBy("version")
+                   .agg(F.collect_list(F.struct("kind", "value", "attempt")).alias("tries")), f"{folder}/retried")
+    joined = docs.join(tries, F.xxhash64(docs[text]) == tries["version"], "left")
+    replaced = _replace_udf(key)(docs[text], tries["tries"])
+    columns = [docs[c] for c in docs.columns if c not in (text, count)]
+    new = joined.select(F.struct(*columns).alias("row"), replaced.alias("replaced"))
+    return new.select(*(F.col("replaced.text").alias(text) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != count),
+                      F.col("replaced.n").alias(count))
 
 
 def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:
