@@ -15,8 +15,8 @@ JOBS = [(m, name) for m in (ingest, models, catalogue, calendar_jobs, quality)
         for name in dir(m) if not name.startswith("_") and callable(getattr(m, name))
         and getattr(getattr(m, name), "__module__", "") == m.__name__
         and getattr(m, name).__code__.co_varnames[:2] == ("spark", "base_dir")
-        and name not in EFFECTFUL and name not in ("related_object_groups", "check_listing_increasing",
-                                                   "check_run_overlaps", "union_tables_by_pattern", "catalogue_dir")]
+        and name not in EFFECTFUL and name not in ("related_object_groups", "check_run_overlaps",
+                                                   "union_tables_by_pattern", "catalogue_dir")]
 
 
 def plan_text(df):

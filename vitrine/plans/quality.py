@@ -18,7 +18,6 @@ from vitrine.checks.core import bounds, group_violations
 from vitrine.checks.schema_audit import audit_json_records
 from vitrine.checks.suite import CheckSuite, FrameCheck, RowCheck, Severity
 from vitrine.functions.jsontext import is_json_array
-from vitrine.operators.ordered import with_previous
 from vitrine.plans.models import build_objects_base
 from vitrine.schemas import NESTED_JSON_COLUMNS, OBJECT_FIELDS
 from vitrine.sources import listing, responses
@@ -351,11 +350,7 @@ def check_page_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_listing_increasing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing positions whose id is not greater than the id at the previous position."""
-    pos = listing.listing_positions(read_table(spark, base_dir, "listing_pages"))
-    prev = with_previous(pos, ["listing_id", "pos"], ["listing_id", "object_id"])
-    same = F.col("prev_listing_id") == F.col("listing_id")
-    return (prev.where(same & (F.col("object_id") <= F.col("prev_object_id")))
-            .select("listing_id", "pos", "object_id", F.col("prev_object_id").alias("previous_object_id")))
+    return listing.order_breaks(read_table(spark, base_dir, "listing_pages"))
 
 
 def check_run_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:

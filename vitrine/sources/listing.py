@@ -87,6 +87,32 @@ def complete_id_sets(pages: DataFrame, listing_ids: list[int]) -> DataFrame:
             .select("listing_id", F.explode("object_ids").alias("object_id")).where("object_id is not null").distinct())
 
 
+def order_breaks(pages: DataFrame) -> DataFrame:
+    """(listing_id, pos, object_id, previous_object_id) where an id is not greater than the one before it.
+
+    Positions are those of :func:`listing_positions`.  Ids are compared inside their page's array; only
+    the last id of the page before is needed besides, so no id is sorted or shuffled on its own.
+    """
+    ids = F.col("object_ids")
+    neighbours = F.transform(ids, lambda x, i: F.struct(i.alias("i"), x.alias("object_id"), F.get(ids, i - 1).alias("previous")))
+    per_page = page_summary(pages).select(
+        "listing_id", "page_no", "n", "ok", F.get(ids, F.lit(0)).alias("first"),
+        F.when(F.col("n") > 0, F.struct(F.get(ids, F.col("n") - 1).alias("id"))).alias("last"),
+        F.filter(neighbours, lambda x: x["object_id"] <= x["previous"]).alias("inside"))
+    earlier = (Window.partitionBy("listing_id").orderBy("page_no")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    placed = per_page.select(
+        "listing_id", "first", "inside", F.min("ok").over(Window.partitionBy("listing_id")).alias("valid"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
+        F.last("last", ignorenulls=True).over(earlier)["id"].alias("before"))
+    across = F.when(F.col("first") <= F.col("before"),
+                    F.struct(F.lit(0).alias("i"), F.col("first").alias("object_id"), F.col("before").alias("previous")))
+    breaks = F.concat(F.array_compact(F.array(across)), F.col("inside"))
+    return (placed.where("valid = 1").select("listing_id", "offset", F.explode(breaks).alias("b"))
+            .select("listing_id", (F.col("offset") + F.col("b.i")).alias("pos"), "b.object_id",
+                    F.col("b.previous").alias("previous_object_id")))
+
+
 def listing_positions(pages: DataFrame, reject_invalid: bool = True,
                       listing_id: int | None = None, limit: int | None = None) -> DataFrame:
     """One row per listed position: (listing_id, pos, object_id).
