@@ -67,6 +67,13 @@ def test_repeated_bytes_match_brute_force(docs, texts, shard_bytes):
     assert by_id(repeated_bytes.remove_repeated_bytes(docs, shard_bytes=shard_bytes)) == without_repeats(texts)
 
 
+def test_repeated_bytes_keep_only_ranges_between_rounds(docs, texts, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeated_bytes, "new_run_dir", lambda spark, name: str(tmp_path / name))
+    found = repeated_bytes.remove_repeated_bytes(docs, rounds=3, round_anchors=1)
+    assert sorted(p.name for p in (tmp_path / "repeated-bytes").iterdir() if p.is_dir()) == ["ranges-0", "ranges-1", "ranges-2"]
+    assert by_id(found) == without_repeats(texts)
+
+
 def test_repeated_bytes_of_repeated_and_unnamed_rows(spark, empty):
     text = "a passage of more than fifty bytes that several rows hold alike"
     rows = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text)], "doc_id long, text string")
