@@ -174,6 +174,22 @@ def test_connected_components_converge_fast_on_a_chain(spark):
     assert len(got) == n and all(r.group_id == 1 and r.group_size == n for r in got)
 
 
+def test_connected_components_broadcast_nothing(spark, monkeypatch):
+    plans = []
+    checkpoint = type(spark.range(1)).checkpoint
+
+    def recorded(self, *args):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", recorded)
+    nodes = spark.range(1, 50).withColumnRenamed("id", "node")
+    groups = connected_components(nodes, nodes.withColumn("via", F.col("node") % 7))
+    assert groups.count() == 49 and groups.select("group_id").distinct().count() == 7
+    plans.append(groups._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_nested_measurement_cases(spark):
     data = [(1, '[{"elementName":"Overall","elementDescription":null,"elementMeasurements":{"Height":10.5,"Width":4}}]'),
             (2, '[{"elementName":"Frame","elementMeasurements":{"Height":3,"Depth":2}},'

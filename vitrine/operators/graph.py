@@ -9,6 +9,10 @@ a third of all items costs one partial row per partition.  After each propagatio
 step every item also takes the label of its label (pointer jumping), which shortens
 long chains geometrically, so chains converge in about log2(n) rounds rather than n.
 Lineage is cut with reliable checkpoints.
+
+Labels grow with the graph, so no join may broadcast them: all joins are merge joins.  A hub's or a large
+component's key is on many rows of one side only.  The other side is checkpointed first, so that both are
+plain shuffles and adaptive execution can split such a key over several tasks.
 """
 
 from __future__ import annotations
@@ -31,20 +35,20 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
         F.col("n").isNotNull() & F.col("v").isNotNull()).distinct().checkpoint()
     labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()
     while True:
-        via_label = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
-        proposed = edges.join(via_label, "v").groupBy("n").agg(F.min("vlabel").alias("proposed"))
-        stepped = (labels.join(proposed, "n", "left")
+        via_label = edges.join(labels.hint("merge"), "n").groupBy("v").agg(F.min("label").alias("vlabel")).checkpoint()
+        proposed = edges.join(via_label.hint("merge"), "v").groupBy("n").agg(F.min("vlabel").alias("proposed"))
+        stepped = (labels.join(proposed.hint("merge"), "n", "left")
                    .select("n", F.col("label").alias("_old"),
                            F.least("label", F.coalesce("proposed", "label")).alias("label")).checkpoint())
         # Pointer jumping: a label is itself a node of the same component; take its label.
         hop = stepped.select(F.col("n").alias("_l"), F.col("label").alias("_ll"))
-        updated = (stepped.join(hop, stepped["label"] == hop["_l"], "left")
+        updated = (stepped.join(hop.hint("merge"), stepped["label"] == hop["_l"], "left")
                    .select("n", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
                    .withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint())
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(F.col("n").alias(node), F.col("label").alias("group_id"),
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).checkpoint()
+    return labels.join(sizes.hint("merge"), "label").select(F.col("n").alias(node), F.col("label").alias("group_id"),
                                               "group_size")
