@@ -6,8 +6,10 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,3 +185,19 @@ def test_perfect_hash_numbers_every_key_once():
     number = token_alignment.PerfectHash(keys)
     assert sorted(number(keys).tolist()) == list(range(len(keys)))
     assert number(keys[::-1]).tolist() == number(keys).tolist()[::-1]
+
+
+def test_pair_counts_are_looked_up_for_many_texts_at_once():
+    ids = np.arange(1000, dtype="<u4").tobytes()
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(200), "version": range(200), "a": [ids] * 200, "b": [ids] * 200})
+    calls = []
+
+    def counts(pairs):
+        calls.append(len(pairs))
+        return np.full(len(pairs), 7)
+
+    sizes = np.ones(1000, np.int64)
+    look_up = token_alignment._look_up(sizes, sizes, SimpleNamespace(value=counts), SimpleNamespace(value=np.full(1000, 7)))
+    found = pa.Table.from_batches(look_up(iter([batch])))
+    assert found["count_sum"].to_pylist() == [7000] * 200 and found["n_best"].to_pylist() == [1000] * 200
+    assert calls == [1000]

@@ -30,13 +30,14 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.storage import stored
 from vitrine.llm.tokens import tokenizer_file
-from vitrine.llm.word_hashes import mix, text_column, text_slices
+from vitrine.llm.word_hashes import SLICE_BYTES, mix, text_column, text_slices
 from vitrine.llm.workers import map_batches
 from vitrine.session import new_run_dir
 from vitrine.tables import table_path
 
 BLOCKS = 256
 LOOKED_UP = 16_000_000  # pairs broadcast at a time, 16 bytes each; more are looked up in several rounds
+LOOKUP_BYTES = 1 << 20  # ids looked up at a time; every block is searched once for them
 _LEAVES = 8             # branches of the tree that sums the tasks' counts
 _PART = re.compile(r"(?s)(?<=[\w!-~])(?= .)")
 _KEPT_PARTS = 250_000   # encoded parts in each of the two generations that a worker process remembers
@@ -183,10 +184,10 @@ def _encode(files: tuple[str, str]):
     return encode
 
 
-def _aligned(batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Iterator[tuple[int, int, Alignment]]:
+def _aligned(batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, Alignment]]:
     """Row ranges of the columns ``a`` and ``b``, with their alignment."""
     a, b = batch.column("a"), batch.column("b")
-    for first, stop in text_slices(a):
+    for first, stop in text_slices(a, slice_bytes):
         yield first, stop, Alignment(a[first:stop].to_pylist(), b[first:stop].to_pylist(), a_sizes, b_sizes)
 
 
@@ -362,7 +363,7 @@ class PairTable:
 def _look_up(a_sizes: np.ndarray, b_sizes: np.ndarray, table, best):
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, stop, found in _aligned(batch, a_sizes, b_sizes):
+            for first, stop, found in _aligned(batch, a_sizes, b_sizes, LOOKUP_BYTES):
                 pairs, at = np.unique(found.pairs, return_inverse=True)
                 counts = table.value(pairs)
                 is_best = (counts == best.value[pairs // len(b_sizes)]) & (counts > 0)
