@@ -8,12 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm import (benchmark_leaks, chat_format, language_model, near_duplicates, packing, quality,
                          repeated_passages, surrogates, token_files, url_filter)
-from vitrine.llm.tokens import text_encoder, tokenizer_file
+from vitrine.llm.tokens import TextEncoder, text_encoder, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Columns whose names the operators use inside; they must not disturb them.
@@ -170,6 +171,23 @@ def test_token_files_hold_every_text(spark, docs, texts, empty):
         empty, token_files.new_run_dir(spark, "files-test"), tokenizer_file(), 1)).count() == 0
 
 
+def test_words_are_encoded_once_whatever_their_case_and_following_signs():
+    encoder = TextEncoder(tokenizer_file())
+    encoder.encode("Fjord fjord fjord, FJORD. Fjord, fjord.")
+    assert set(encoder.words) == {"fjord", ",", "."}
+
+
+def test_encoder_equals_the_tokenizer_on_odd_texts():
+    encoder, rng = TextEncoder(tokenizer_file(), max_words=3000), random.Random(3)
+    # Made-up mixtures of letters, signs, accents, white space and the tokenizer's own control strings.
+    signs = [*"abAB'',.;<|>019stremvld  \t\n\x0b\x1c\x85\xa0\u0338\u0301\u0307éÉßİıΣςǅ…²٣中각한ʰ_^`{~\x00ŉﬁΩ", "<|endoftext|>", "'re", "'S", "don't"]
+    odd = ["", " ", None, *("".join(rng.choices(signs, k=rng.randrange(60))) for _ in range(3000))]
+    column = pa.array(["sliced off", *odd])[1:]
+    for text, ids in zip(odd, encoder.encode_column(column), strict=True):
+        assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert [encoder.encode(t).tolist() for t in ("", " ", None)] == [[]] * 3
+
+
 def test_elias_fano_gives_every_value_back():
     for seed, top in ((1, 10), (2, 10_000), (3, 1 << 40)):
         values = np.sort(np.random.default_rng(seed).integers(0, top, 2000))

@@ -110,8 +110,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, do
         encoder, end = text_encoder(tokenizer), end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(value.as_py()).tobytes() + end
+            for key, ids in zip(batch.column(0).to_pylist(), encoder.encode_column(batch.column(1))):
+                ids = ids.tobytes() + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
                     rows.append((key, piece, start // 4, len(part) // 4, zlib.crc32(part)))
