@@ -135,12 +135,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         lengths, keys, part = [], [], 0
         for batch in batches:
-            for part, key, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            for part, key, ids in zip(*(batch.column(k).to_pylist() for k in (0, 1)), encoder.encode_column(batch.column(2))):
                 if out is None:
                     store, name = _store(f"{folder}/tokens-{part:06d}-{uuid.uuid4().hex}.bin")
                     store.create_dir(name.rpartition("/")[0])
                     out = store.open_output_stream(name)
-                ids = np.append(encoder.encode(value.as_py()), np.uint32(end_id)).astype(f"<u{width}")
+                ids = np.append(ids, np.uint32(end_id)).astype(f"<u{width}")
                 out.write(ids.tobytes())
                 lengths.append(len(ids))
                 keys.append(key)
