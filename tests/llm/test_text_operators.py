@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.llm import (benchmark_leaks, chat_format, language_model, near_duplicates, packing, quality,
                          repeated_passages, surrogates, token_files, url_filter)
 from vitrine.llm.tokens import TextEncoder, text_encoder, tokenizer_file
+from vitrine.llm.workers import small_batches
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Columns whose names the operators use inside; they must not disturb them.
@@ -188,6 +189,31 @@ def test_encoder_equals_the_tokenizer_on_odd_texts():
     assert [encoder.encode(t).tolist() for t in ("", " ", None)] == [[]] * 3
 
 
+def test_idle_workers_hold_no_words(spark, docs):
+    def held(batches):
+        from vitrine.llm.tokens import _encoders
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(len(e.words) for e in _encoders.values())]})
+
+    for encode in (lambda: packing.pack_documents(docs, tokenizer_file()),
+                   lambda: token_files.write_token_files(docs, token_files.new_run_dir(spark, "files-test"), tokenizer_file(), 1)):
+        encode()
+        assert {r.n for r in spark.range(0, 80, 1, 8).mapInArrow(held, "n long").collect()} == {0}
+
+
+def test_small_batches_bound_the_bytes_of_long_texts(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows], "size": [batch.nbytes]})
+
+    long_texts = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("ab "), 100_000).alias("text"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with small_batches(spark):
+        found = long_texts.mapInArrow(sizes, "n long, size long").collect()
+    assert sum(r.n for r in found) == 60 and max(r.size for r in found) < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_elias_fano_gives_every_value_back():
     for seed, top in ((1, 10), (2, 10_000), (3, 1 << 40)):
         values = np.sort(np.random.default_rng(seed).integers(0, top, 2000))

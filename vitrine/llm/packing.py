@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitrine.llm.tokens import text_encoder, tokenizer_file
-from vitrine.llm.workers import map_batches
+from vitrine.llm.workers import map_batches, small_batches
 from vitrine.session import new_run_dir
 from vitrine.tables import table_path
 
@@ -119,6 +119,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, do
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                              names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        encoder.forget_words()
 
     return map_batches(docs.select(F.col(doc_id).cast("long"), F.col(text)), encode, _PIECES)
 
@@ -160,7 +161,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     """
     spark = docs.sparkSession
     stored = new_run_dir(spark, "token-pieces")
-    token_pieces(docs, tokenizer, capacity, end_id, doc_id, text).write.parquet(stored)
+    with small_batches(spark):
+        token_pieces(docs, tokenizer, capacity, end_id, doc_id, text).write.parquet(stored)
     return place_pieces(spark.read.parquet(stored), capacity)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitrine.llm.tokens import text_encoder, tokenizer_file
-from vitrine.llm.workers import map_batches
+from vitrine.llm.workers import map_batches, small_batches
 from vitrine.session import new_run_dir
 from vitrine.tables import table_path
 
@@ -144,6 +144,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                 out.write(ids.tobytes())
                 lengths.append(len(ids))
                 keys.append(key)
+        encoder.forget_words()
         if out is None:
             return
         nulls = sum(k is None for k in keys)
@@ -168,8 +169,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ordered = (docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id")
                .select(F.spark_partition_id().alias("part"), "id", "text"))
-    (map_batches(ordered, write, "part int, file string, n_docs long, n_tokens long")
-     .write.parquet(f"{folder}/manifest"))
+    with small_batches(spark):
+        (map_batches(ordered, write, "part int, file string, n_docs long, n_tokens long")
+         .write.parquet(f"{folder}/manifest"))
     manifest = spark.read.parquet(f"{folder}/manifest")
     before = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")  # one row per file
     return manifest.withColumn("start", before)

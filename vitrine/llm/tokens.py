@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from vitrine.llm.word_hashes import text_column, text_slices
 
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 # A letter before an ASCII sign or digit.  U+0130 is left out: its small form ends in an accent.
 _CUT = r"([A-Za-zÀ-ÖØ-öø-įı-ɏ])([!-@\[-`{-~])"
@@ -25,14 +25,14 @@ class TextEncoder:
     """Token ids of whole texts by the ``tokenizers`` library.
 
     Tokenizers that drop white space encode a text as the concatenation of its words, so each
-    distinct word is encoded once per worker process and looked up afterwards.  Many of them also
+    distinct word is encoded once per task and looked up afterwards.  Many of them also
     end a token between a letter and a following sign, and ignore case; then words that differ in
     these only share an entry.  Whether a tokenizer is of these kinds is tested when it is loaded;
-    others encode whole texts.  The word table is emptied when it holds ``max_words`` entries, which
-    bounds its memory and changes no result.
+    others encode whole texts.  When the word table would hold more than ``max_words`` entries, only
+    those of the texts at hand are kept, which bounds its memory and changes no result.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
@@ -113,8 +113,7 @@ class TextEncoder:
             if None in found:
                 new = [w for w, ids in zip(distinct, found) if ids is None]
                 if len(self.words) + len(new) > self.max_words:
-                    self.words.clear()
-                    new = distinct
+                    self.words = {w: ids for w, ids in zip(distinct, found) if ids is not None}
                 self._learn(new)
                 found = [*map(self.words.__getitem__, distinct)]
             ids = pa.array(found, pa.large_binary()).take(coded.indices)
@@ -123,6 +122,14 @@ class TextEncoder:
             data = np.frombuffer(ids.buffers()[2] or b"", "<u4", count=bounds[-1])
             yield from (data[i:j] for i, j in zip(bounds, bounds[1:]))
 
+    def forget_words(self) -> None:
+        """Free the word table.
+
+        Tasks end with this: an executor keeps several idle workers, whose tables would add up.
+        """
+        self.words = {}
+        pa.default_memory_pool().release_unused()
+
     def encode(self, text: str | None) -> np.ndarray:
         """uint32 ids of one text."""
         return next(self.encode_column(pa.array([text], pa.string())))
