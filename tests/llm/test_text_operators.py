@@ -160,6 +160,35 @@ def test_language_model_scores_do_not_depend_on_what_is_broadcast(docs):
             assert other.score == pytest.approx(r.score) and other.base_score == pytest.approx(r.base_score) and other.n_known == r.n_known
 
 
+def test_language_model_matches_plain_katz_whatever_the_chunks_and_blocks(docs, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK", 400)  # many blocks
+    found = by_id(language_model.score_texts(docs.repartition(3).withColumn("train", F.coalesce(F.col("doc_id") % 4 != 0, F.lit(False))), share=2e-3))
+    tokens = [["\n", *WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "\n"] for t in texts]
+    words = Counter(w for i, t in enumerate(tokens) if i % 4 for w in t[1:])
+    pairs = Counter(p for i, t in enumerate(tokens) if i % 4 for p in zip(t, t[1:]))
+    factors = [language_model.discounts(Counter(c.values())) for c in (words, pairs)]
+    kept_words, kept_pairs = ({k: n * (f[n] if n <= 5 else 1) for k, n in c.items()} for c, f in zip((words, pairs), factors))
+    n = sum(words.values())
+    total = n + (sum(kept_words.values()) >= n)
+    alone = lambda w: kept_words[w] / total if w in words else 1 - sum(kept_words.values()) / total
+    given, lower = Counter(), Counter()
+    for (context, word), kept in kept_pairs.items():
+        given[context] += kept
+        lower[context] += alone(word)
+    room = {c: words[c] + (given[c] > words[c] - 1e-9) for c in given}
+    chance = lambda c, w: (kept_pairs[c, w] / room[c] if (c, w) in pairs else
+                           alone(w) * ((1 - given[c] / room[c]) / (1 - lower[c]) if c in room else 1))
+    for i, t in enumerate(tokens):
+        assert found[i].score == pytest.approx(sum(math.log10(chance(c, w)) for c, w in zip(t, t[1:]))), i
+
+
+def test_language_model_sends_small_numbers_in_few_bytes():
+    numbers = np.minimum(np.random.default_rng(3).pareto(0.6, 100_000) * 10, 1e6).astype(np.int64)
+    for some in (numbers, numbers[:1], numbers[:0], -numbers, numbers << 40):
+        assert np.array_equal(language_model._unpacked(language_model._packed(some)), some)
+    assert len(language_model._packed(numbers)) < 2 * len(numbers)
+
+
 def test_token_files_hold_every_text(spark, docs, texts, empty):
     encoder = text_encoder(tokenizer_file())
     manifest = token_files.write_token_files(docs, token_files.new_run_dir(spark, "files-test"), tokenizer_file(), 1)

@@ -1,16 +1,17 @@
 """A word bigram model with Katz backoff, learned from and applied to whole corpora.
 
-Counts are stored as tables partitioned by order.  Good-Turing discounting takes mass from counts
-of up to five, and backoff weights are set so that every context's probabilities add up to 1 over
-the vocabulary, the end of text and one unknown word.
-
-A word's share of all tokens bounds how many words can be as frequent: at most 1 / ``share``.
-Words and pairs of at least that share form tables of bounded size that every task receives.
-All others are looked up by a join.
-
-Every token is the context of one token of its text, END being that of the first.  So a text's score is
-the sum of its tokens' own log probabilities and backoff weights, corrected for each pair seen in
-training.  Lookups return such corrections; what they don't find was not seen.
+Good-Turing discounting takes mass from counts of up to five, and backoff weights are set so that every
+context's probabilities add up to 1 over the vocabulary, the end of text and one unknown word.
+
+1. Texts are stored in chunks as word numbers, with the distinct words of each chunk.
+2. A chunk's distinct words are dealt into blocks by their hashes.  A block sums up the counts of all
+   chunks, numbers its words and answers each chunk in the order in which it asked.
+3. Distinct word pairs are counted in the same way, so every pair crosses the network once per chunk,
+   in a few bytes each way.  Pairs with one context meet in one block.
+4. Every chunk scores its texts from the answers.
+
+Only contexts of at least a ``share`` of all tokens are spread over several blocks.  There are at most
+1 / ``share`` of them, so their totals are summed up apart and sent to every task.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from vitrine.llm.word_hashes import Words, text_column, text_slices
+from vitrine.llm.storage import stored
+from vitrine.llm.word_hashes import Words, mix, text_column, text_slices
 from vitrine.llm.workers import map_batches
 from vitrine.session import new_run_dir
 from vitrine.tables import table_path
@@ -31,51 +34,123 @@ from vitrine.tables import table_path
 SHARE = 2e-6
 DISCOUNTED = 5  # counts above this are taken as they are
 END = np.uint64(0x5851F42D4C957F2D)
-_CHUNK = 1 << 21
+CHUNK = 1 << 21  # tokens of a chunk; one longer text is a chunk of its own
+_TOLD_APART = DISCOUNTED + 3  # counts 0 .. DISCOUNTED + 1, and all higher ones
+_LOW = [f"low_{r}" for r in range(1, DISCOUNTED + 1)]
+_CHUNKS = "chunk long, size long, id array<long>, held_out array<boolean>, sizes binary, tokens binary, words binary, seen binary"
+_WORD_ANSWERS = "chunk long, block int, n binary, numbers binary, found array<long>"
+_PAIRS = "block int, chunk long, contexts binary, times binary, runs binary, words binary, n binary, alone binary, size int"
+_PAIR_ANSWERS = ("chunk long, block int, n binary, low binary, lower binary, "
+                 f"often array<struct<context:long,n:long,lower:double,{','.join(f'{c}:long' for c in _LOW)}>>, "
+                 "pairs array<struct<context:long,word:long,n:long>>, found array<long>")
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers in few bytes: the first bytes of all, then the second ones, and so on, compressed."""
+    planes = np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<i8").ravel()
+
 
+def _joined(column: pa.ChunkedArray, read: Callable = _unpacked) -> np.ndarray:
+    return np.concatenate([read(x) for x in column.to_pylist()])
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, token hashes, text bounds) per slice, A-Z lower-cased; each text closes with END."""
-    for first, stop in text_slices(texts):
-        words = Words(texts[first:stop], lower=True)
-        yield first, np.insert(words.hashes, words.docs[1:], END), words.docs + np.arange(stop - first + 1)
 
+def _hashes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint64)
 
-def _before(tokens: np.ndarray) -> np.ndarray:
-    """The context of each token; a text starts after an END."""
-    return np.concatenate(([END], tokens[:-1]))
 
+def _block(hashes: np.ndarray, blocks: int) -> np.ndarray:
+    """Blocks of evenly spread hashes, in ascending order for ascending hashes."""
+    return ((hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
 
-def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (context << np.uint64(1) | context >> np.uint64(63)) ^ word
 
+def _ranked(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each count's rank, the highest one's being 0, and the places in this order."""
+    order = np.argsort(-counts, kind="stable")
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    return ranks, order
 
-def _pair_key_column() -> Column:
-    """``_pair_keys`` of the columns context and word."""
-    context = F.col("context")
-    return F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)).bitwiseXOR(F.col("word"))
 
+def _first_row(rows: int, *columns: np.ndarray, names: list[str]) -> pa.Array:
+    """A column of ``rows`` lists of structs, all but the first one empty."""
+    values = pa.StructArray.from_arrays([pa.array(c) for c in columns], names=names)
+    return pa.ListArray.from_arrays(pa.array([0] + [len(values)] * rows, pa.int32()), values)
 
-def _counts(pairs: bool) -> Callable:
-    """Map texts to (word, n) or (word, context, n), summed over large chunks before they are shuffled."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
 
-        def summed() -> pa.RecordBatch:
-            columns = [np.concatenate(c) for c in zip(*waiting)]
-            _, first, n = np.unique(_pair_keys(columns[1], columns[0]) if pairs else columns[0], return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([*(pa.array(c[first].view(np.int64)) for c in columns), pa.array(n)],
-                                              names=["word", *["context"] * pairs, "n"])
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of texts (id, held_out, text), A-Z lower-cased; each text closes with END.
 
+    ``words`` are the hashes of a chunk's distinct words, frequent ones first, ``tokens`` are places among
+    them, and ``seen`` counts each word in the texts that are not held out.
+    """
+    waiting, size, made = [], 0, TaskContext.get().partitionId() << 32
+
+    def chunk() -> pa.RecordBatch:
+        ids, held_out, tokens, sizes = zip(*waiting)
+        words, tokens, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+        ranks, order = _ranked(counts)
+        words, tokens = words[order], ranks[tokens]
+        held_out, sizes = np.concatenate(held_out), np.concatenate(sizes)
+        seen = np.bincount(tokens[np.repeat(~held_out, sizes)], minlength=len(words))
+        row = (made, size, sum(ids, []), held_out.tolist(), _packed(sizes), _packed(tokens), words.tobytes(), _packed(seen))
+        kinds = pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), *[pa.binary()] * 4
+        return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)],
+                                          names=["chunk", "size", "id", "held_out", "sizes", "tokens", "words", "seen"])
+
+    for batch in batches:
+        texts = text_column(batch.column(2))
+        for first, stop in text_slices(texts):
+            words = Words(texts[first:stop], lower=True)
+            tokens = np.insert(words.hashes, words.docs[1:], END)
+            waiting.append((batch.column(0)[first:stop].to_pylist(), batch.column(1)[first:stop].to_numpy(zero_copy_only=False),
+                            tokens, words.counts + 1))
+            size += len(tokens)
+            if size > CHUNK:
+                yield chunk()
+                waiting, size, made = [], 0, made + 1
+    if waiting:
+        yield chunk()
+
+
+def _deal_words(blocks: int) -> Callable:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, tokens, _ in _tokens(text_column(batch.column(0))):
-                waiting.append((tokens, _before(tokens)) if pairs else (tokens,))
-                size += len(tokens)
-                if size > _CHUNK:
-                    yield summed()
-                    waiting, size = [], 0
-        if waiting:
-            yield summed()
+            for chunk, words, seen in zip(*(c.to_pylist() for c in batch.columns)):
+                order = np.argsort(words := _hashes(words))
+                cuts = np.searchsorted(_block(words[order], blocks), np.arange(1, blocks))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(blocks, dtype=np.int32)), pa.array([chunk] * blocks, pa.int64()),
+                     pa.array([w.tobytes() for w in np.split(words[order], cuts)], pa.binary()),
+                     pa.array([_packed(n) for n in np.split(_unpacked(seen)[order], cuts)], pa.binary())], names=["block", "chunk", "words", "n"])
+    return deal
+
+
+def _split(values: np.ndarray, sizes: list[int], write: Callable = _packed) -> pa.Array:
+    """One value for each chunk that asked."""
+    return pa.array([write(x) for x in np.split(values, np.cumsum(sizes)[:-1])], pa.binary())
+
+
+def _answers(rows: pa.Table, found: np.ndarray, **columns: pa.Array) -> pa.Table:
+    """Rows for the chunks that asked; the first one also says what the whole block ``found``."""
+    found = pa.array([found.tolist()] + [None] * (len(rows) - 1), pa.list_(pa.int64()))
+    return pa.table({"chunk": rows["chunk"], "block": rows["block"], **columns, "found": found})
+
+
+def _count_words(blocks: int) -> Callable:
+    def count(rows: pa.Table) -> pa.Table:
+        """Training counts of one block's words, and numbers that no other word has, small ones for frequent words."""
+        words, at = np.unique(_joined(rows["words"], _hashes), return_inverse=True)
+        n = np.bincount(at, _joined(rows["n"]), len(words)).astype(np.int64)
+        found = np.append(np.bincount(np.minimum(n, _TOLD_APART - 1), minlength=_TOLD_APART), n.sum())
+        numbers, sizes = _ranked(n)[0] * blocks + rows["block"][0].as_py(), [len(w) // 8 for w in rows["words"].to_pylist()]
+        return _answers(rows, found, n=_split(n[at], sizes), numbers=_split(numbers[at], sizes))
     return count
 
 
@@ -93,132 +168,153 @@ def discounts(count_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
-def _kept(factors: np.ndarray) -> Column:
-    """Column n after discounting."""
-    return F.col("n") * F.element_at(F.array(*(F.lit(float(x)) for x in [*factors[1:], 1])), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
+def _kept(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Counts after discounting."""
+    return counts * np.where(counts <= DISCOUNTED, factors[np.minimum(counts, DISCOUNTED)], 1.0)
 
 
 class KatzModel:
-    """The part of a model that every task holds: frequent words and pairs, and the discounts."""
+    """The part of a model that every task holds: the discounts, and the frequent words as contexts."""
 
-    def __init__(self, tokens: int, types: int, word_counts: dict[int, int], words: tuple[np.ndarray, np.ndarray]):
+    def __init__(self, tokens: int, types: int, word_counts: dict[int, int]):
         self.n, self.types = tokens, types
         self.word_factors, self.pair_factors = discounts(word_counts), discounts({})
-        order = np.argsort(words[0])
-        self.words, self.counts = words[0][order], words[1][order]
         discounted = tokens - sum(r * word_counts.get(r, 0) * (1 - self.word_factors[r]) for r in range(1, DISCOUNTED + 1))
         self.total = max(tokens, 1) if discounted < tokens or not tokens else tokens + 1
         self.unknown = np.log10(max(1 - discounted / self.total, 1e-300))
-        self.pairs, self.pair_log, self.backoff = np.zeros(0, np.int64), np.zeros(0), np.zeros(len(self.words))
 
     def word_log(self, counts: np.ndarray) -> np.ndarray:
         """log10 probability without context of words with these training counts."""
-        kept = counts * np.where(counts <= DISCOUNTED, self.word_factors[np.minimum(counts, DISCOUNTED)], 1.0)
-        return np.where(counts > 0, np.log10(np.maximum(kept, 1e-300) / self.total), self.unknown)
+        return np.where(counts > 0, np.log10(np.maximum(_kept(counts, self.word_factors), 1e-300) / self.total), self.unknown)
 
     def base_log(self, counts: np.ndarray) -> np.ndarray:
         """log10 probability under additive smoothing by 0.1."""
         return np.log10((counts + 0.1) / (self.n + 0.1 * (self.types + 1)))
 
-    def place(self, tokens: np.ndarray) -> np.ndarray:
+    def weigh(self, counts: np.ndarray, low: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Totals and log10 backoff weights of contexts with these training counts.
+
+        ``low[:, r - 1]`` says how many words followed them r times, and ``lower`` is the probability without
+        context of all words that did.
+        """
+        free = low @ (np.arange(1, DISCOUNTED + 1) * (1 - self.pair_factors[1:]))
+        # Where discounting left nothing for unseen words, one more occurrence makes room for them.
+        room = free <= 0
+        return counts + room, np.log10((free + room) / (counts + room) / (1 - lower))
+
+    def set_contexts(self, words: np.ndarray, counts: np.ndarray, low: np.ndarray, lower: np.ndarray) -> None:
+        order = np.argsort(words)
+        self.words, self.counts = words[order], counts[order]
+        self.totals, self.backoff = self.weigh(self.counts, low[order], lower[order])
+
+    def place(self, words: np.ndarray) -> np.ndarray:
         """Index among the frequent words, -1 for others."""
         if not len(self.words):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, -1)
-
-    def set_pairs(self, totals: np.ndarray, backoff: np.ndarray, context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> None:
-        """Take the frequent words' totals and backoff weights as contexts, and the counts of frequent pairs."""
-        self.backoff = backoff
-        context, keys = self.place(context), self.place(context) << 32 | self.place(word)
-        kept = counts * np.where(counts <= DISCOUNTED, self.pair_factors[np.minimum(counts, DISCOUNTED)], 1.0)
-        order = np.argsort(keys)
-        self.pairs, self.pair_log = keys[order], np.log10(kept / totals[context])[order]
-
-    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(part of the text's log10 probability, training count, rare, pair is not frequent) per token.
-
-        Rare tokens and pairs count as unseen here; looking them up gives the corrections.
-        """
-        at, before = self.place(tokens), self.place(_before(tokens))
-        rare = at < 0
-        counts = np.where(rare, 0, self.counts[at] if len(self.counts) else 0)
-        alone, weight = self.word_log(counts), np.append(self.backoff, 0.0)  # -1 finds the 0 at the end
-        scores, other = alone + weight[at], np.ones(len(tokens), bool)
-        if len(self.pairs):
-            keys = np.where(rare | (before < 0), -1, (before << 32) | at)
-            found = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            other = self.pairs[found] != keys
-            scores += np.where(other, 0.0, self.pair_log[found] - weight[before] - alone)
-        return scores, counts, rare, other
-
-
-def _with_word(rows: DataFrame, column: str, words: DataFrame) -> DataFrame:
-    """Join rows with what ``words`` says on the word in ``column``; frequent words are broadcast, so no key is hot."""
-    words = words.withColumnRenamed("key", column)
-    often, seldom = (words.where(c).drop("often") for c in ("often", "not often"))
-    others = rows.join(F.broadcast(often.select(column)), column, "left_anti").join(seldom, column)
-    return rows.join(F.broadcast(often), column).unionByName(others)
+            return np.full(len(words), -1)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, at, -1)
 
+    def set_pairs(self, context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> None:
+        """Take frequent pairs, as ``context << 32 | word`` of the frequent words' places."""
+        context, word = self.place(context), self.place(word)
+        order = np.argsort(keys := context << 32 | word)
+        self.pairs, self.pair_log = keys[order], np.log10(_kept(counts, self.pair_factors) / self.totals[context])[order]
 
-def learn(texts: DataFrame, folder: str, share: float = SHARE) -> KatzModel:
-    """Count the one text column of ``texts`` into ``folder``/order=1 and order=2 and fit a model.
 
-    ``folder``/contexts gets every word's count, total as a context and backoff weight, which leaves each
-    context's probabilities adding up to 1.
+class Chunk:
+    """One row made by ``_encode``, with its words' training counts ``n`` and numbers, and its distinct pairs.
+
+    Pairs are in the order of their blocks, and in each block by context.  ``runs`` are the places where the
+    block or the context changes, ``cuts`` those where the block does, and ``at`` is the pair of each token.
     """
-    spark = texts.sparkSession
-
-    def table(order: int, keys: list[str]) -> tuple[DataFrame, dict[int, int]]:
-        schema = "".join(f"{k} long, " for k in keys) + "n long"
-        map_batches(texts, _counts(order == 2), schema).groupBy(keys).agg(F.sum("n").alias("n")).write.parquet(f"{folder}/order={order}")
-        stored = spark.read.parquet(f"{folder}/order={order}")
-        low = stored.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
-        return stored, {r[0]: r[1] for r in low}
-
-    def arrays(rows: DataFrame, *columns: str) -> list[np.ndarray]:
-        found = rows.select(*columns).toPandas()  # at most 1 / share rows
-        return [found[c].to_numpy() for c in columns]
-
-    words, low = table(1, ["word"])
-    types, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    often = F.col("n") >= share * total
-    keys, counts = arrays(words.where(often), "word", "n")
-    model = KatzModel(total, types, low, (keys.astype(np.int64).view(np.uint64), counts.astype(np.int64)))
-    pairs, low = table(2, ["word", "context"])
-    model.pair_factors = discounts(low)
-
-    following = _with_word(pairs, "word", _word_chances(words.select(F.col("word").alias("key"), "n", often.alias("often")), model))
-    given = following.groupBy("context").agg(F.sum(_kept(model.pair_factors)).alias("given"), F.sum("chance").alias("lower"))
-    # Where discounting left nothing for unseen words, one more occurrence makes room for them.
-    room = F.col("n") + (F.col("given") >= F.col("n")).cast("int")
-    (given.join(words, F.col("context") == F.col("word")).withColumn("total", room)
-     .select(F.col("word").alias("key"), "n", often.alias("often"), "total",
-             F.log10((1 - F.col("given") / F.col("total")) / (1 - F.col("lower"))).alias("backoff")).write.parquet(f"{folder}/contexts"))
-    keys, totals, backoff = arrays(spark.read.parquet(f"{folder}/contexts").where("often"), "key", "total", "backoff")
-    order = np.argsort(keys.astype(np.int64).view(np.uint64))
-    context, word, counts = (x.astype(np.int64) for x in arrays(pairs.where(often), "context", "word", "n"))
-    model.set_pairs(totals[order], backoff[order].astype(float), context.view(np.uint64), word.view(np.uint64), counts)
-    return model
 
+    def __init__(self, row: pa.Table, answers: pa.Table, limit: int, blocks: int):
+        self.row = row.to_pylist()[0]
+        words, self.sizes, self.tokens = _hashes(self.row["words"]), *(_unpacked(self.row[c]) for c in ("sizes", "tokens"))
+        self.n, self.numbers, asked = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), np.argsort(words)
+        self.n[asked], self.numbers[asked] = (_joined(answers.sort_by("block")[c]) for c in ("n", "numbers"))
+        before = np.append(np.flatnonzero(words == END), self.tokens[:-1])  # a text starts after an END
+        pairs, at = np.unique(before << 32 | self.tokens, return_inverse=True)
+        context, word = pairs >> 32, pairs & 0xFFFFFFFF
+        part = self.numbers[word] % (1 + self.n[context] // limit)  # 0 for all but frequent contexts
+        block = _block(mix((self.numbers[context] | part << 32).astype(np.uint64)), blocks)
+        order = np.argsort(block.astype(np.min_scalar_type(blocks)), kind="stable")
+        self.context, self.word, block = context[order], word[order], block[order]
+        self.cuts = np.searchsorted(block, np.arange(1, blocks))
+        self.runs = np.flatnonzero((np.diff(self.context, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.at = place[at]
+
+
+def _deal_pairs(limit: int, blocks: int) -> Callable:
+    def deal(row: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = Chunk(row, answers, limit, blocks)
+        learned = np.repeat(~np.array(chunk.row["held_out"]), chunk.sizes)
+        context, lengths = chunk.context[chunk.runs], np.diff(chunk.runs, append=len(chunk.context))
+        by_run = np.searchsorted(chunk.runs, chunk.cuts)
+        columns = {"contexts": (chunk.numbers[context], by_run), "times": (chunk.n[context], by_run), "runs": (lengths, by_run),
+                   "words": (chunk.numbers[chunk.word], chunk.cuts), "alone": (chunk.n[chunk.word], chunk.cuts),
+                   "n": (np.bincount(chunk.at[learned], minlength=len(chunk.context)), chunk.cuts)}
+        return pa.table({"block": np.arange(blocks, dtype=np.int32), "chunk": np.full(blocks, chunk.row["chunk"]),
+                         "size": np.diff(chunk.cuts, prepend=0, append=len(chunk.context)).astype(np.int32)}
+                        | {name: pa.array([_packed(x) for x in np.split(values, cuts)], pa.binary()) for name, (values, cuts) in columns.items()})
+    return deal
+
+
+def _count_pairs(model: KatzModel, limit: int) -> Callable:
+    def count(rows: pa.Table) -> pa.Table:
+        """Training counts of one block's pairs, and of each rare context ``low`` and ``lower`` as in ``KatzModel.weigh``."""
+        runs = [_unpacked(x) for x in rows["runs"].to_pylist()]
+        contexts, first_run, of = np.unique(_joined(rows["contexts"]), return_index=True, return_inverse=True)
+        context, words = np.repeat(of, np.concatenate(runs)), _joined(rows["words"])
+        _, first, at = np.unique(context << 32 | words, return_index=True, return_inverse=True)
+        n = np.bincount(at, _joined(rows["n"]), len(first)).astype(np.int64)
+        context, words, chances = context[first], words[first], 10 ** model.word_log(_joined(rows["alone"])[first])
+        low = np.bincount(context * _TOLD_APART + np.minimum(n, _TOLD_APART - 1), minlength=len(contexts) * _TOLD_APART).reshape(-1, _TOLD_APART)
+        lower = np.bincount(context, np.where(n > 0, chances, 0.0), len(contexts))
+        found, low, times = low.sum(axis=0), low[:, 1:DISCOUNTED + 1], _joined(rows["times"])[first_run]
+        often, pairs = times >= limit, n >= limit
+        frequent = _first_row(len(rows), contexts[often], times[often], lower[often], *low[often].T, names=["context", "n", "lower", *_LOW])
+        low, lower, lengths = np.where(often, 0, low.T), np.where(often, 0, lower), [*map(len, runs)]
+        return _answers(rows, found, n=_split(n[at], rows["size"].to_pylist()), low=_split(low.T[of], lengths, lambda x: _packed(x.T.ravel())),
+                        lower=_split(lower[of], lengths, np.ndarray.tobytes), often=frequent,
+                        pairs=_first_row(len(rows), contexts[context[pairs]], words[pairs], n[pairs], names=["context", "word", "n"]))
+    return count
 
-def _word_chances(words: DataFrame, model: KatzModel) -> DataFrame:
-    """(key, often, chance): probabilities without context."""
-    return words.select("key", "often", (_kept(model.word_factors) / float(model.total)).alias("chance"))
 
+def _found(answers: DataFrame, size: int) -> np.ndarray:
+    """What all blocks found together; one short row each."""
+    return np.sum([np.zeros(size, np.int64), *(r.found for r in answers.where("found is not null").select("found").collect())], axis=0)
 
-def _corrections(spark: SparkSession, folder: str, model: KatzModel, share: float) -> DataFrame:
-    """(key, known, base, score) to add for each rare word or pair that was seen in training."""
-    contexts = spark.read.parquet(f"{folder}/contexts")
-    unseen = float(model.base_log(np.zeros(1))[0])
-    words = contexts.where("not often").select(
-        "key", F.lit(1).alias("known"), (F.log10((F.col("n") + 0.1) / (model.n + 0.1 * (model.types + 1))) - unseen).alias("base"),
-        (F.log10(_kept(model.word_factors) / float(model.total)) + F.col("backoff") - float(model.unknown)).alias("score"))
-    pairs = spark.read.parquet(f"{folder}/order=2").where(F.col("n") < share * model.n)
-    complete = _with_word(_with_word(pairs, "word", _word_chances(contexts, model)), "context", contexts.drop("n"))
-    return words.union(complete.select(
-        _pair_key_column(), F.lit(0), F.lit(0.0),
-        F.log10(_kept(model.pair_factors) / F.col("total")) - F.col("backoff") - F.log10("chance")))
+
+def _fit(docs: DataFrame, folder: str, share: float) -> tuple[KatzModel, DataFrame, DataFrame, DataFrame, int, int]:
+    """Learn from the rows of (id, held_out, text) that are not held out; all rows' words and pairs are looked up."""
+    chunks = stored(map_batches(docs, _encode, _CHUNKS), f"{folder}/chunks")
+    blocks = 1 + (chunks.agg(F.sum("size")).first()[0] or 0) // CHUNK
+    words = stored(map_batches(chunks.select("chunk", "words", "seen"), _deal_words(blocks), "block int, chunk long, words binary, n binary")
+                   .groupBy("block").applyInArrow(_count_words(blocks), _WORD_ANSWERS), f"{folder}/words")
+    *low, total = _found(words, _TOLD_APART + 1).tolist()
+    model, limit = KatzModel(total, sum(low[1:]), dict(enumerate(low))), max(1, int(np.ceil(share * total)))
+    pairs = stored(chunks.groupBy("chunk").cogroup(words.drop("found").groupBy("chunk")).applyInArrow(_deal_pairs(limit, blocks), _PAIRS)
+                   .groupBy("block").applyInArrow(_count_pairs(model, limit), _PAIR_ANSWERS), f"{folder}/pairs")
+    model.pair_factors = discounts(dict(enumerate(_found(pairs, _TOLD_APART).tolist())))
+    often = (pairs.select(F.inline("often")).groupBy("context")
+             .agg(F.first("n").alias("n"), *(F.sum(c).alias(c) for c in ("lower", *_LOW))).toPandas())  # at most 1 / share rows
+    model.set_contexts(often["context"].to_numpy(np.int64), often["n"].to_numpy(np.int64),
+                       often[_LOW].to_numpy(np.int64), often["lower"].to_numpy(float))
+    return model, chunks, words, pairs, limit, blocks
+
+
+def learn(texts: DataFrame, folder: str, share: float = SHARE) -> KatzModel:
+    """A model of the one text column of ``texts``, with its words and pairs of at least a ``share`` of all tokens.
+
+    ``folder`` gets the counts of all others.
+    """
+    model, _, _, pairs, _, _ = _fit(texts.select(F.lit(None).cast("long"), F.lit(False), texts.columns[0]), folder, share)
+    often = pairs.select(F.inline("pairs")).toPandas()
+    model.set_pairs(*(often[c].to_numpy(np.int64) for c in ("context", "word", "n")))
+    return model
 
 
 def score_texts(docs: DataFrame, train: str = "train", doc_id: str = "doc_id", text: str = "text",
@@ -233,41 +329,34 @@ def score_texts(docs: DataFrame, train: str = "train", doc_id: str = "doc_id", t
     train on, all words are unknown and scores are finite.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    folder = new_run_dir(spark, "language-model")
-    is_train = F.coalesce(F.col(train), F.lit(False))
-    model = learn(docs.where(is_train).select(text), folder, share)
+    rows = docs.select(F.col(doc_id).cast("long").alias("id"), (~F.coalesce(F.col(train), F.lit(False))).alias("held_out"), F.col(text).alias("text"))
+    model, chunks, words, pairs, limit, blocks = _fit(rows, new_run_dir(spark, "language-model"), share)
     sent = spark.sparkContext.broadcast(model)
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(doc_id, text).alias("row"), (~is_train).alias("held_out"),
-                       F.col(text).alias("text"))
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, tokens, bounds in _tokens(text_column(batch.column(3))):
-                scores, counts, _, _ = sent.value.score(tokens)
-                sums = [np.add.reduceat(x, bounds[:-1]) for x in ((counts > 0).astype(np.int64), sent.value.base_log(counts), scores)]
-                n = len(bounds) - 1
-                yield pa.RecordBatch.from_arrays([*(c[first:first + n] for c in batch.columns[:3]), pa.array(np.diff(bounds)), *map(pa.array, sums)],
-                                                 names=["id", "row", "held_out", "n_tokens", "known", "base", "score"])
-
-    def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, tokens, bounds in _tokens(text_column(batch.column(1))):
-                _, _, rare, other = sent.value.score(tokens)
-                keys = np.concatenate([tokens[rare], _pair_keys(_before(tokens), tokens)[other]])
-                row = first + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(np.concatenate([row[rare], row[other]])))],
-                                                 names=["key", "row"])
-
-    whole = map_batches(rows, totals, "id long, row long, held_out boolean, n_tokens long, known long, base double, score double")
-    parts = ("known", "base", "score")
-    found = (map_batches(rows.select("row", "text"), lookups, "key long, row long").join(_corrections(spark, folder, model, share), "key")
-             .groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in parts)))
-    # Repeated rows have one sum of corrections between them.
-    copies = F.count(F.lit(1)).over(Window.partitionBy("row"))
-    joined = whole.withColumn("copies", copies).join(found, "row", "left")
-    total = {c: F.col(c) + F.coalesce(F.col(f"rare_{c}") / F.col("copies"), F.lit(0.0)) for c in parts}
-    return joined.select(F.col("id").alias(doc_id), "held_out", "n_tokens", F.round(total["known"]).cast("long").alias("n_known"),
-                         F.lit(int(model.n)).cast("long").alias("train_tokens"), total["base"].alias("base_score"), total["score"].alias("score"))
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        model, of_words = sent.value, pc.is_valid(answers["numbers"])
+        chunk, of_pairs = Chunk(row, answers.filter(of_words), limit, blocks), answers.filter(pc.invert(of_words)).sort_by("block")
+        low, lower = np.zeros((len(chunk.n), DISCOUNTED), np.int64), np.zeros(len(chunk.n))
+        n, context = _joined(of_pairs["n"]), chunk.context[chunk.runs]
+        low[context] = _joined(of_pairs["low"], lambda x: _unpacked(x).reshape(DISCOUNTED, -1).T)
+        lower[context] = _joined(of_pairs["lower"], np.frombuffer)
+        totals, backoff = model.weigh(chunk.n, low, lower)
+        often = (at := model.place(chunk.numbers)) >= 0
+        totals[often], backoff[often] = model.totals[at[often]], model.backoff[at[often]]
+        scores = np.where(n > 0, np.log10(np.maximum(_kept(n, model.pair_factors), 1e-300) / totals[chunk.context]),
+                          backoff[chunk.context] + model.word_log(chunk.n)[chunk.word])
+        starts = np.cumsum(chunk.sizes) - chunk.sizes
+        known, base, total = (np.add.reduceat(x, starts) for x in (
+            (chunk.n > 0).astype(np.int64)[chunk.tokens], model.base_log(chunk.n)[chunk.tokens], scores[chunk.at]))
+        return pa.table({doc_id: pa.array(chunk.row["id"], pa.int64()), "held_out": pa.array(chunk.row["held_out"], pa.bool_()),
+                         "n_tokens": chunk.sizes, "n_known": known, "train_tokens": np.full(len(known), model.n),
+                         "base_score": base, "score": total})
+
+    none = F.lit(None).cast("binary")
+    answers = (words.select("chunk", "block", "n", "numbers", none.alias("low"), none.alias("lower"))
+               .union(pairs.select("chunk", "block", "n", none, "low", "lower")))
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        score, f"`{doc_id}` long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
