@@ -176,6 +176,18 @@ def test_token_alignment_matches_brute_force(spark, texts, looked_up):
     assert by_id(token_alignment.align_tokens(rows, *map(tokenizer_file, FILES), looked_up=looked_up)) == aligned(some)
 
 
+def test_new_parts_of_many_texts_are_encoded_together(monkeypatch):
+    known, calls = token_alignment.Vocabularies(*map(tokenizer_file, FILES)), []
+    learn = known._learn
+    monkeypatch.setattr(known, "_learn", lambda parts: (calls.append(parts), learn(parts)))
+    texts = [f"word{i} again" for i in range(300)] + ["open end  ", None, ""]
+    found = known.encode(texts)
+    assert len(calls) == 2  # a last part that ends in white space is encoded apart
+    for text, ids in zip(texts, found):
+        whole = (known.a.encode(" " + text, add_special_tokens=False).ids, known.b.encode(text)) if text else ([], [])
+        assert ids == tuple(np.array(x, "<u4").tobytes() for x in whole)
+
+
 def test_token_alignment_of_an_empty_table(empty):
     assert token_alignment.align_tokens(empty, *map(tokenizer_file, FILES)).count() == 0
 

@@ -22,6 +22,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ LOOKED_UP = 16_000_000  # pairs broadcast at a time, 16 bytes each; more are loo
 LOOKUP_BYTES = 1 << 20  # ids looked up at a time; every block is searched once for them
 _LEAVES = 8             # branches of the tree that sums the tasks' counts
 _PART = re.compile(r"(?s)(?<=[\w!-~])(?= .)")
+_CLOSED = re.compile(r"[\w!-~]").match  # what a part ends with, unless it is the last one
 _KEPT_PARTS = 250_000   # encoded parts in each of the two generations that a worker process remembers
 _RESULT = {c: "long" for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")} | {"groups_sha256": "string"}
 _loaded: dict[tuple[str, str], Vocabularies] = {}
@@ -95,27 +97,23 @@ class Vocabularies:
             found.append([ids[i:j] for i, j in zip([0, *ends], ends)])
         self.parts.update(zip(parts, zip(*found)))
 
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """Ids of A and B as little-endian 32-bit numbers; none for a text that does not decode to itself."""
-        if not text:
-            return b"", b""
-        parts = _PART.split(" " + text)
-        new = [p for p in dict.fromkeys(parts) if p not in self.parts]
-        if new:
-            if len(self.parts) + len(new) > _KEPT_PARTS:
-                self.older, self.parts = self.parts, {}
-                new = list(dict.fromkeys(parts))
-            # Parts met again since the last change of generations stay, all others are forgotten.
-            self.parts.update((p, self.older[p]) for p in new if p in self.older)
-            new = [p for p in new if p not in self.parts]
-            # The last part of a text may end in white space, so it is never joined with a following one.
-            tail = [parts[-1]] if parts[-1] in new else []
-            new = [p for p in new if p != parts[-1]]
-            for some in [*(new[i:i + 2000] for i in range(0, len(new), 2000)), tail]:
-                if some:
-                    self._learn(some)
-        found = [*map(self.parts.__getitem__, parts)]
-        return (b"", b"") if None in found else tuple(map(b"".join, zip(*found)))
+    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
+        """Ids of A and B per text as little-endian 32-bit numbers; none for a text that does not decode to itself."""
+        split = [_PART.split(" " + t) if t else [] for t in texts]
+        met = dict.fromkeys(chain.from_iterable(split))
+        new = [p for p in met if p not in self.parts]
+        if len(self.parts) + len(new) > _KEPT_PARTS:
+            self.older, self.parts, new = self.parts, {}, list(met)
+        # Parts met again since the last change of generations stay, all others are forgotten.
+        self.parts.update((p, self.older[p]) for p in new if p in self.older)
+        new = [p for p in new if p not in self.parts]
+        # The last part of a text may end in white space, and is then never joined with a following one.
+        apart = {parts[-1] for parts in split if parts and not _CLOSED(parts[-1][-1])}
+        joined = [p for p in new if p not in apart]
+        for some in [*(joined[i:i + 2000] for i in range(0, len(joined), 2000)), *([p] for p in new if p in apart)]:
+            self._learn(some)
+        found = [[*map(self.parts.__getitem__, parts)] for parts in split]
+        return [(b"", b"") if not f or None in f else tuple(map(b"".join, zip(*f))) for f in found]
 
 
 def _vocabularies(files: tuple[str, str]) -> Vocabularies:
@@ -177,8 +175,8 @@ def _encode(files: tuple[str, str]):
         vocabularies = _vocabularies(files)
         for batch in batches:
             texts = text_column(batch.column(2))
-            for first, stop in text_slices(texts, 1 << 22):
-                ids = [vocabularies.encode(t) for t in texts[first:stop].to_pylist()]
+            for first, stop in text_slices(texts, 1 << 20):
+                ids = vocabularies.encode(texts[first:stop].to_pylist())
                 yield pa.RecordBatch.from_arrays([*(batch.column(k)[first:stop] for k in (0, 1)),
                                                   *(pa.array(x, pa.binary()) for x in zip(*ids))], names=["doc_id", "version", "a", "b"])
     return encode
